@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import logit, sigmoid
 from riskloom.functions.syntax import constant_array, literal, quoted
-from riskloom.operators.frames import aggregate, project, with_columns
+from riskloom.operators.frames import aggregate, computed_summary, project, with_columns
 from riskloom.operators.joins import BROADCAST_ROWS, null_safe_join, salted_left_join
 from riskloom.operators.metrics import score_histogram
 from riskloom.operators.ordered import search_sorted
@@ -19,6 +19,7 @@ from riskloom.session import checkpoint
 
 # Newton's method doubles its correct digits with every step, so a step this small is the last.
 FINAL_STEP = 1e-6
+LONGEST_STEP = 4.0
 MAX_NEWTON_STEPS = 100
 
 
@@ -98,61 +99,56 @@ def fit_platt(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     They minimise the summed log loss plus half the squared slope. All groups take their Newton
     steps together, one aggregation per step, so a large group is shared among tasks like any other.
     """
-    points = project(
-        score_histogram(scores, by), [*by, "positives"], n="positives + negatives", x=logit("score")
-    )
-    sizes = aggregate(points, by, row_count="sum(n)", positives="sum(positives)")
-    fits = checkpoint(
-        project(
-            sizes.where("positives > 0 AND positives < row_count"),
-            by,
-            slope="0D",
-            intercept="ln(positives / (row_count - positives))",
-            slope_step="0D",
-            intercept_step="0D",
-            lowest_loss="double('inf')",
-        )
+    points = project(score_histogram(scores, by), by, hits="positives", n="positives + negatives", x=logit("score"))
+    has_both_classes = "sum(hits) BETWEEN 1 AND sum(n) - 1"
+    fits = aggregate(
+        points,
+        by,
+        row_count="sum(n)",
+        positives="sum(hits)",
+        slope=f"if({has_both_classes}, 1D, NULL)",
+        intercept=f"if({has_both_classes}, 0D, NULL)",
+        slope_step="0D",
+        intercept_step="0D",
+        lowest_loss="double('inf')",
     )
     few_groups = fits.count() <= BROADCAST_ROWS
     still_moving = f"greatest(abs(slope_step), abs(intercept_step)) > {literal(FINAL_STEP)}"
     for _ in range(MAX_NEWTON_STEPS):
         if few_groups:
-            trials = null_safe_join(points, F.broadcast(fits), by)
+            fits = computed_summary(_newton_step(null_safe_join(points, F.broadcast(fits), by), fits.columns))
         else:
-            trials = salted_left_join(points, fits, by, spread=["x"]).where("isnotnull(slope)")
-        fits = checkpoint(_newton_step(trials, by, fits.columns))
+            fits = checkpoint(_newton_step(salted_left_join(points, fits, by, spread=["x"]), fits.columns))
         if fits.where(still_moving).isEmpty():
-            return null_safe_join(sizes, fits.select(*by, "slope", "intercept"), by, "left")
+            return fits.drop("slope_step", "intercept_step", "lowest_loss")
     raise RuntimeError(f"Platt calibration did not settle within {MAX_NEWTON_STEPS} steps.")
 
 
-def _newton_step(trials: DataFrame, by: Sequence[str], state: Sequence[str]) -> DataFrame:
+def _newton_step(trials: DataFrame, state: Sequence[str]) -> DataFrame:
     """Move each group one Newton step on, or half its last step back if that raised the loss."""
     z = "(slope * x + intercept)"
-    terms = with_columns(
-        trials,
-        error=f"n * {sigmoid(z)} - positives",
-        curvature=f"n * {sigmoid(z)} * {sigmoid(f'-{z}')}",
-        loss=f"n * (greatest({z}, 0) + log1p(exp(-abs({z})))) - positives * {z}",
-    )
+    error, curvature = f"(n * {sigmoid(z)} - hits)", f"n * {sigmoid(z)} * {sigmoid(f'-{z}')}"
     sums = aggregate(
-        terms,
+        trials,
         state,
-        loss="sum(loss) + slope * slope / 2",
-        g_slope="sum(error * x) + slope",
-        g_intercept="sum(error)",
-        h_slope="sum(curvature * x * x) + 1",
-        h_mixed="sum(curvature * x)",
-        h_intercept="sum(curvature)",
+        loss=f"sum(n * (greatest({z}, 0) + log1p(exp(-abs({z})))) - hits * {z}) + slope * slope / 2",
+        g_slope=f"sum({error} * x) + slope",
+        g_intercept=f"sum({error})",
+        h_slope=f"sum({curvature} * x * x) + 1",
+        h_mixed=f"sum({curvature} * x)",
+        h_intercept=f"sum({curvature})",
+    )
+    directions = project(
+        sums,
+        [*state, "loss"],
+        slope_pull="h_mixed * g_intercept - h_intercept * g_slope",
+        intercept_pull="h_mixed * g_slope - h_slope * g_intercept",
+        determinant="h_slope * h_intercept - h_mixed * h_mixed",
     )
-    determinant = "(h_slope * h_intercept - h_mixed * h_mixed)"
-    newton = {
-        "slope": f"(h_mixed * g_intercept - h_intercept * g_slope) / {determinant}",
-        "intercept": f"(h_mixed * g_slope - h_slope * g_intercept) / {determinant}",
-    }
+    resistance = f"greatest(determinant, hypot(slope_pull, intercept_pull) / {literal(LONGEST_STEP)})"
     overshot = "loss > lowest_loss * (1 + 1e-9)"
-    moved = {}
-    for name, step in newton.items():
-        moved[name] = f"{name} + if({overshot}, -{name}_step / 2, {step})"
-        moved[f"{name}_step"] = f"if({overshot}, {name}_step / 2, {step})"
-    return project(sums, by, **moved, lowest_loss="least(loss, lowest_loss)")
+    moved = {"lowest_loss": "least(loss, lowest_loss)"}
+    for name in ("slope", "intercept"):
+        moved[name] = f"{name} + if({overshot}, -{name}_step / 2, {name}_pull / {resistance})"
+        moved[f"{name}_step"] = f"if({overshot}, {name}_step / 2, {name}_pull / {resistance})"
+    return project(directions, [], **{name: moved.get(name, quoted(name)) for name in state})

@@ -56,6 +56,12 @@ def filled_batch(medians: Mapping[str, float], arrays: Sequence[pa.Array]) -> Ba
     }
 
 
+def listed_batch(features: Sequence[str], rows: pa.Array) -> Batch:
+    """Name the entries of complete Arrow lists, one list per table row."""
+    matrix = rows.flatten().to_numpy().reshape(len(rows), len(features))
+    return dict(zip(features, np.ascontiguousarray(matrix.T)))
+
+
 def row_lists(matrix: np.ndarray) -> pa.Array:
     """Turn a matrix with one column per table row into an Arrow list per table row."""
     offsets = np.arange(matrix.shape[1] + 1, dtype=np.int32) * matrix.shape[0]
@@ -128,17 +134,19 @@ class Forest:
             if node.feature is None
         )
 
-    def first(self, rounds: int) -> Forest:
-        """Keep the trees of the first boosting rounds."""
-        return Forest(self.trees[:rounds], self.base_margin)
+    def leaf_values(self, batch: Batch) -> Iterator[np.ndarray]:
+        """The value of the leaf that every row reaches, tree by tree."""
+        for tree in self.trees:
+            values = np.array([node.leaf_value or 0.0 for node in tree])
+            yield np.broadcast_to(values.take(_leaf_reached(tree, batch)), _row_count(batch))
 
     def margins(self, batch: Batch) -> np.ndarray:
         """The log-odds of every row."""
-        return sum(self._steps(batch), self._start(batch))
+        return sum(self.leaf_values(batch), self._start(batch))
 
     def margins_by_round(self, batch: Batch) -> np.ndarray:
         """The log-odds of every row after each boosting round, one matrix row per round."""
-        return np.array(list(accumulate(self._steps(batch), initial=self._start(batch))))[1:]
+        return np.array(list(accumulate(self.leaf_values(batch), initial=self._start(batch))))[1:]
 
     def shapley_values(self, batch: Batch, features: Sequence[str]) -> np.ndarray:
         """Exact path-dependent Shapley values in log-odds, one matrix row per feature."""
@@ -159,7 +167,3 @@ class Forest:
 
     def _start(self, batch: Batch) -> np.ndarray:
         return np.full(_row_count(batch), self.base_margin)
-
-    def _steps(self, batch: Batch) -> Iterator[np.ndarray]:
-        for tree in self.trees:
-            yield np.array([node.leaf_value or 0.0 for node in tree]).take(_leaf_reached(tree, batch))

@@ -57,6 +57,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def computed_summary(df: DataFrame) -> DataFrame:
+    """Compute a result of bounded size once, and keep it in the plan instead of on storage."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], needed_by: str) -> None:
     """Fail before any work is done if ``df`` lacks some of ``columns``."""
     present = set(df.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.syntax import quoted
-from riskloom.operators.frames import aggregate, project, with_columns
+from riskloom.operators.frames import aggregate, computed_summary, project
 from riskloom.session import checkpoint
 
 # The most rows of a narrow table that are sent to every executor.
@@ -49,17 +49,16 @@ def salted_left_join(
     Rows are dealt by input partition and by the ``spread`` columns that their side has, so a
     retried task deals them the same way. The result equals that of :func:`null_safe_join`.
     """
-    hot_keys = _hot_keys(left, right, on).toArrow()
-    if hot_keys.num_rows == 0:
+    hot_keys = computed_summary(_hot_keys(left, right, on))
+    if hot_keys.isEmpty():
         return null_safe_join(left, right, on, "left")
-    salts = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
 
     def salted(df: DataFrame, side: str, other: str) -> DataFrame:
         dealt_by = ["spark_partition_id()", *(quoted(c) for c in spread if c in df.columns)]
         own_salt = f"int(pmod(xxhash64({', '.join(dealt_by)}), coalesce(_{side}_salts, 1)))"
         every_other_salt = f"explode(sequence(0, coalesce(_{other}_salts, 1) - 1))"
         return (
-            null_safe_join(df, salts, on, "left")
+            null_safe_join(df, F.broadcast(hot_keys), on, "left")
             .selectExpr("*", f"{own_salt} AS _salt_{side}")
             .selectExpr("*", f"{every_other_salt} AS _salt_{other}")
         )

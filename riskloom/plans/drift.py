@@ -21,10 +21,10 @@ from riskloom.models.bundle import ModelBundle, load_model
 from riskloom.models.scoring import score
 from riskloom.operators.cleaning import drop_redeliveries, filter_split
 from riskloom.operators.drift import compare_tables, drift_verdict, prediction_drift
-from riskloom.operators.frames import small_table, with_columns
+from riskloom.operators.frames import computed_summary, small_table, with_columns
 from riskloom.operators.sampling import bootstrap
 from riskloom.operators.stress import stress_table
-from riskloom.session import checkpoint, concurrently, stage
+from riskloom.session import concurrently, stage
 from riskloom.sources.tables import OutputFolder, read_table, report_name
 
 CONTROL_BATCH_ROWS = 1500
@@ -49,7 +49,7 @@ class _Populations:
 def _feature_reports(populations: _Populations, features: Sequence[str], out: OutputFolder) -> DataFrame:
     batches = populations.batches()
     compared = compare_tables(populations.train, batches, features)
-    drift = checkpoint(compared.select("batch", "feature", "psi", "ks_stat", "ks_pvalue", "status"))
+    drift = computed_summary(compared.select("batch", "feature", "psi", "ks_stat", "ks_pvalue", "status"))
     drift = with_columns(drift, ks_pvalue=round_half_even("ks_pvalue", 6))
 
     def write(batch: str) -> None:

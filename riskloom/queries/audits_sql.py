@@ -34,8 +34,8 @@ SELECT column_name,
             WHEN starts_with(column_name, 'current_') THEN 'excluded' ELSE 'feature' END AS role,
        abs_corr, coalesce(abs_corr > 0.9, false) AS high_corr,
        starts_with(column_name, 'current_') AS structural_leak,
-       column_name ~ '(change|growth)_.*' AS needs_review,
-       column_name ~ '.*(risk_score|prob|future).*' AND column_name <> 'future_target' AS suspicious_name
+       column_name SIMILAR TO '(change|growth)_.*' AS needs_review,
+       column_name SIMILAR TO '.*(risk_score|prob|future).*' AND column_name <> 'future_target' AS suspicious_name
 FROM (DESCRIBE training_cohort)
 LEFT JOIN (SELECT feature AS column_name, nullif(abs(corr(x, future_target)), 'nan') AS abs_corr
            FROM {cells("training_cohort", "future_target", _NUMERIC_COHORT_COLUMNS)} GROUP BY ALL)

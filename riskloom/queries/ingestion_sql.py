@@ -14,9 +14,9 @@ fields AS (
 records AS (
     SELECT file_id, line_no, map(list(column_name), list(text)) AS record,
            bool_or(NOT CASE column_type
-               WHEN 'BIGINT' THEN text ~ '-?\d+(\.0)?'
-               WHEN 'INTEGER' THEN text ~ '-?\d+(\.0)?'
-               WHEN 'DOUBLE' THEN text ~ '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|-?inf|nan'
+               WHEN 'BIGINT' THEN text SIMILAR TO '-?\d+(\.0)?'
+               WHEN 'INTEGER' THEN text SIMILAR TO '-?\d+(\.0)?'
+               WHEN 'DOUBLE' THEN text SIMILAR TO '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|-?inf|nan'
                WHEN 'DATE' THEN text = coalesce(try_cast(text AS DATE)::VARCHAR, '') END) AS has_bad_value
     FROM fields LEFT JOIN (DESCRIBE patient_snapshots) USING (column_name) GROUP BY ALL),
 parsed AS (

@@ -45,9 +45,9 @@ FROM log
 
 COMPOSITE_RISK_INDEXES = f"""
 SELECT row_id,
-       avg(rank) FILTER (feature ~ 'current_(encounter|inpatient|ed_visit|outpatient).*') AS utilization_index,
-       avg(rank) FILTER (feature ~ 'current_(condition|chronic|clinical_burden).*') AS deterioration_index,
-       avg(rank) FILTER (feature ~ 'current_(medication|procedure|healthcare).*') AS escalation_index
+       avg(rank) FILTER (feature SIMILAR TO 'current_(encounter|inpatient|ed_visit|outpatient).*') AS utilization_index,
+       avg(rank) FILTER (feature SIMILAR TO 'current_(condition|chronic|clinical_burden).*') AS deterioration_index,
+       avg(rank) FILTER (feature SIMILAR TO 'current_(medication|procedure|healthcare).*') AS escalation_index
 FROM (SELECT *, {percentile_rank("x", "feature")} AS rank
       FROM {cells("patient_snapshots", "row_id", map(current, MEASURES))})
 GROUP BY row_id

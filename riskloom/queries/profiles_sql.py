@@ -6,19 +6,20 @@ _LEVELS_AND_PROFILE = f"""{level("current_risk_probability", 100)} AS current_ri
     {level("future_risk_probability", 100)} AS future_risk_level,
     {profile("current_risk_probability >= 60", "future_risk_probability >= 50")} AS risk_profile"""
 
+_FUTURE_PERCENT = "if(isnan(future_target_calibrated_percent), NULL, future_target_calibrated_percent)"
 _DATED = "log WHERE patient_id IS NOT NULL AND snapshot_date IS NOT NULL AND future_prob IS NOT NULL"
 _IS_LATEST = "row_number() OVER (PARTITION BY patient_id ORDER BY snapshot_date DESC, row_id DESC) = 1"
 
 RISK_ENGINE_PROFILES = f"""
-SELECT f.patient_id, nullif(current_risk_calibrated_percent, 'nan') AS current_risk_probability,
-       nullif(future_target_calibrated_percent, 'nan') AS future_risk_probability, {_LEVELS_AND_PROFILE}
+SELECT f.patient_id,
+       if(isnan(current_risk_calibrated_percent), NULL, current_risk_calibrated_percent) AS current_risk_probability,
+       {_FUTURE_PERCENT} AS future_risk_probability, {_LEVELS_AND_PROFILE}
 FROM future_predictions f LEFT JOIN current_predictions c ON f.patient_id IS NOT DISTINCT FROM c.patient_id
 """
 
 RISK_ENGINE_FUTURE_ONLY = f"""
 SELECT {_LEVELS_AND_PROFILE}, count(*) AS row_count, count(DISTINCT patient_id) AS patients
-FROM (SELECT patient_id, 0 AS current_risk_probability,
-             nullif(future_target_calibrated_percent, 'nan') AS future_risk_probability
+FROM (SELECT patient_id, 0 AS current_risk_probability, {_FUTURE_PERCENT} AS future_risk_probability
       FROM future_predictions)
 GROUP BY ALL
 """

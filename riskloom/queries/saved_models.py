@@ -9,7 +9,7 @@ from riskloom.functions.syntax import literal
 from riskloom.models.bundle import ModelBundle, load_model, load_models
 from riskloom.models.explain import strongest_pushes, tree_shap
 from riskloom.models.scoring import score
-from riskloom.models.stopping import auc_by_round, early_stopping
+from riskloom.models.stopping import stopping_report
 from riskloom.operators.alerts import AlertRules
 from riskloom.operators.cleaning import drop_redeliveries, filter_split
 from riskloom.operators.frames import aggregate, project, union_all, with_columns
@@ -50,7 +50,7 @@ def calibrate_future_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_boosting_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each saved model's validation ROC AUC tree by tree, and mark where boosting would stop."""
     validation = filter_split(load(spark, data_dir, "training_cohort"), "validation")
-    return early_stopping(auc_by_round(validation, load_models(spark, data_dir)))
+    return stopping_report(validation, load_models(spark, data_dir))
 
 
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,12 @@ JOINED = """joined AS (
     LEFT JOIN (SELECT *, true AS is_matched FROM risk_labels) r
       ON s.patient_id IS NOT DISTINCT FROM r.patient_id)"""
 
+# Parquet statistics ignore NaN, so DuckDB may skip a range check that would have excluded it.
 LOG = """log AS (
     SELECT * REPLACE (
-        CASE WHEN current_risk_prob BETWEEN 0 AND 1 THEN current_risk_prob END AS current_risk_prob,
-        CASE WHEN future_prob BETWEEN 0 AND 1 THEN future_prob END AS future_prob)
+        if(isfinite(current_risk_prob) AND current_risk_prob BETWEEN 0 AND 1, current_risk_prob, NULL)
+            AS current_risk_prob,
+        if(isfinite(future_prob) AND future_prob BETWEEN 0 AND 1, future_prob, NULL) AS future_prob)
     FROM scored_snapshots)"""
 
 USABLE = f"""{LOG},

@@ -68,6 +68,9 @@ class KeyedTable:
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self._changes = BatchLog(spark, f"{path}/changes", change_schema)
 
+    def has(self, batch: int) -> bool:
+        return self._snapshots.has(batch) or self._changes.has(batch)
+
     def last_batch(self) -> int | None:
         """The number of the last complete batch, if there is any."""
         return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
@@ -80,7 +83,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int, removed: str = "false") -> None:
         """Insert or replace ``rows``, one per key; those that meet ``removed`` take their key out."""
-        if self._snapshots.has(batch) or self._changes.has(batch):
+        if self.has(batch):
             return
         snapshot, changes = self._parts(batch)
         tagged = project(rows, self.columns, _batch=f"{batch}L", _removed=f"({removed}) IS TRUE")

@@ -23,7 +23,15 @@ from riskloom.operators.frames import project
 from riskloom.sources.batches import KeyedTable
 from riskloom.sources.schemas import feed_types
 from riskloom.sources.tables import read_table
-from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob, append_to_table, read_stream, stream_writer
+from riskloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    StreamJob,
+    append_to_table,
+    read_stream,
+    stream_writer,
+    upsert_stateful,
+)
 
 IDENTITY = ("row_id", "patient_id", "snapshot_date")
 DRIFT_SCHEMA = "quarter_start date, feature string, value_count bigint, psi double, status string"
@@ -79,7 +87,7 @@ def track_feature_drift(
     )
 
     def publish(counts: DataFrame, batch: int) -> None:
-        table.upsert(bins.rate(counts, ["quarter_start"]), batch)
+        upsert_stateful(table, bins.rate(counts, ["quarter_start"]), batch)
 
     writer = stream_writer(tally, output_dir, "feature_drift", pace).outputMode("complete")
     return StreamJob(writer.foreachBatch(publish).start(), table.read)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,20 @@ def append_to_table(rows: DataFrame, output_dir: str, name: str, pace: Pace) ->
     return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def upsert_to_table(
-    aggregated: DataFrame, keys: Sequence[str], output_dir: str, name: str, pace: Pace
-) -> StreamJob:
+def upsert_to_table(aggregated: DataFrame, keys: Sequence[str], output_dir: str, name: str, pace: Pace) -> StreamJob:
     """Keep a streaming aggregation in a keyed table, writing only the groups that a batch changed."""
     table = KeyedTable(aggregated.sparkSession, f"{output_dir}/{name}", aggregated.schema, keys)
     writer = stream_writer(aggregated, output_dir, name, pace).outputMode("update")
-    return StreamJob(writer.foreachBatch(table.upsert).start(), table.read)
+    return StreamJob(writer.foreachBatch(partial(upsert_stateful, table)).start(), table.read)
+
+
+def upsert_stateful(table: KeyedTable, rows: DataFrame, batch: int) -> None:
+    """Upsert the output of a stateful stream.
+
+    A batch that Spark replays may be in the table already, but must still be computed, because that
+    is what commits the stream's state.
+    """
+    if table.has(batch):
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.upsert(rows, batch)

@@ -2,11 +2,12 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 import riskloom.queries
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 
 def _queries_with_sql():
@@ -24,6 +25,7 @@ QUERIES_WITH_SQL = list(_queries_with_sql())
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
 def test_on_the_standard_tables(spark, data_dir, query, sql):
-    expected = run_sql(sql, data_dir)
+    result, expected = query(spark, data_dir), run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
