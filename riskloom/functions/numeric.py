@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from riskloom.functions.syntax import literal
+from riskloom.functions.syntax import array_of, literal
 
 
 def is_finite(value: str) -> str:
@@ -37,9 +37,8 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
 
 def mean_of_present(values: list[str]) -> str:
     """Average the non-null values of one row; null if there is none."""
-    total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-    present = " + ".join(f"int(isnotnull({value}))" for value in values)
-    return f"try_divide({total}, {present})"
+    present = f"array_compact({array_of(values)})"
+    return f"try_divide(aggregate({present}, 0D, (_sum, _value) -> _sum + _value), size({present}))"
 
 
 def sigmoid(log_odds: str) -> str:

@@ -33,6 +33,11 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def double_array(columns: Iterable[str]) -> str:
+    """Gather numeric columns in one array of doubles."""
+    return f"cast({array_of(f'double({quoted(name)})' for name in columns)} AS array<double>)"
+
+
 def constant_array(values: Iterable[object], element_type: str) -> str:
     """Spell a list as one array constant, which stays cheap to plan however long it is."""
     return f"from_json({literal(json.dumps(list(values)))}, {literal(f'array<{element_type}>')})"

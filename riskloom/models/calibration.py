@@ -32,7 +32,10 @@ class IsotonicMap:
 
     @classmethod
     def fit(cls, scores: DataFrame) -> IsotonicMap:
-        """Fit by least squares, with tied probabilities pooled first. No rows give no knots."""
+        """Fit by least squares, with tied probabilities pooled first. No rows give no knots.
+
+        Only the ends of level stretches become knots; their number grows like the cube root of the rows.
+        """
         points = project(
             score_histogram(scores),
             ["score"],

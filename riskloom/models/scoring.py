@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.syntax import quoted
+from riskloom.functions.syntax import double_array, quoted
 from riskloom.models.bundle import ModelBundle
-from riskloom.models.trees import Batch, filled_batch
+from riskloom.models.trees import Batch, named_batch
 from riskloom.operators.frames import require_columns, stack, with_columns
 
 # The scores of a model, and the ending of the column that holds each.
@@ -29,12 +29,12 @@ def model_column(
     used = bundle.forest.used_features or set(bundle.features[:1])
     medians = {name: median for name, median in bundle.imputer.medians.items() if name in used}
 
-    def apply_model(*arrays: pa.Array) -> pa.Array:
-        return evaluate(filled_batch(medians, arrays))
+    def apply_model(rows: pa.Array) -> pa.Array:
+        return evaluate(named_batch(rows, list(medians), list(medians.values())))
 
     # Spark would otherwise evaluate the trees once more for every filter on their result.
     once = F.arrow_udf(apply_model, result_type).asNondeterministic()
-    return once(*map(quoted, medians))
+    return once(F.expr(double_array(medians)))
 
 
 def _scores(df: DataFrame, bundle: ModelBundle) -> Column:

@@ -47,19 +47,10 @@ class _Condition(NamedTuple):
     share: float = 1.0
 
 
-def filled_batch(medians: Mapping[str, float], arrays: Sequence[pa.Array]) -> Batch:
-    """Name Arrow columns after the keys of ``medians`` and replace their missing values."""
-    columns = (np.asarray(array.to_numpy(zero_copy_only=False), dtype=np.float64) for array in arrays)
-    return {
-        name: np.where(np.isfinite(values), values, median)
-        for (name, median), values in zip(medians.items(), columns)
-    }
-
-
-def listed_batch(features: Sequence[str], rows: pa.Array) -> Batch:
-    """Name the entries of complete Arrow lists, one list per table row."""
-    matrix = rows.flatten().to_numpy().reshape(len(rows), len(features))
-    return dict(zip(features, np.ascontiguousarray(matrix.T)))
+def named_batch(rows: pa.Array, features: Sequence[str], fill_values: Sequence[float] | float = 0.0) -> Batch:
+    """Turn an Arrow list per table row into named columns, and fill their missing values."""
+    matrix = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(features))
+    return dict(zip(features, np.ascontiguousarray(np.where(np.isfinite(matrix), matrix, fill_values).T)))
 
 
 def row_lists(matrix: np.ndarray) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from riskloom.columns import OUTCOME_LABELS, row_keys
 from riskloom.functions.dates import day_nulls_last
 from riskloom.functions.numeric import one_decimal
-from riskloom.functions.syntax import literal, quoted
+from riskloom.functions.syntax import array_of, literal, quoted
 from riskloom.operators.baselines import FeatureBaseline
 from riskloom.operators.frames import aggregate, project, stack, with_columns
 from riskloom.operators.ordered import with_previous
@@ -88,17 +88,17 @@ def flag_outliers(
     df: DataFrame, baseline: Sequence[FeatureBaseline], rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """Add ``is_outlier``, ``outlier_details`` and ``outlier_count``."""
-    findings = [
-        (
-            f"abs({stats.z_score}) > {literal(rules.z_score)}",
-            f"concat({literal(f'{stats.feature}=')}, {quoted(stats.feature)}, "
-            f"' (Z=', {one_decimal(stats.z_score)}, ')')",
-        )
-        for stats in baseline
-        if stats.feature in df.columns
-    ]
-    count = " + ".join(["0", *(f"if({condition}, 1, 0)" for condition, _ in findings)])
-    return with_columns(_flag(df, "is_outlier", "; ", findings), outlier_count=count)
+    watched = [stats for stats in baseline if stats.feature in df.columns]
+    limit = literal(rules.z_score)
+    z_scores = f"cast({array_of(stats.z_score for stats in watched)} AS array<double>)"
+    readings = array_of(f"concat({literal(f'{stats.feature}=')}, {quoted(stats.feature)})" for stats in watched)
+    finding = f"if(abs(_z) > {limit}, concat({readings}[_i], ' (Z=', {one_decimal('_z')}, ')'), NULL)"
+    return with_columns(
+        df,
+        is_outlier=f"({' OR '.join(['false', *(f'abs({s.z_score}) > {limit}' for s in watched)])}) IS TRUE",
+        outlier_details=f"array_join(transform({z_scores}, (_z, _i) -> {finding}), '; ')",
+        outlier_count=f"size(filter({z_scores}, _z -> abs(_z) > {limit}))",
+    )
 
 
 def with_previous_scores(scored: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
@@ -176,7 +176,7 @@ def alert_summary(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def alert_yield(flagged: DataFrame, label: str) -> DataFrame:
-    """Give each combination of flags its rate of the outcome, and its lift over all rows."""
+    """Give each of the eight combinations of flags its rate of the outcome, and its lift over all rows."""
     combinations = aggregate(
         flagged,
         FLAGS,

@@ -242,26 +242,27 @@ def key_multiplicity(df: DataFrame, key: str, weight: str = "1L") -> DataFrame:
 
 def trend_provenance(df: DataFrame, measures: Iterable[str] = TREND_MEASURES) -> DataFrame:
     """Count the rows whose halves, change or growth do not follow from the earlier year alone."""
-    cases = {}
-    for measure in measures:
-        first, second = f"past_a_{measure}", f"past_b_{measure}"
-        inputs = (first, second, past(measure), f"change_{measure}", f"growth_{measure}")
-        change, growth = change_and_growth(measure)
-        cases[measure] = {
-            "checked": f"({' AND '.join(map(is_finite, inputs))}) IS TRUE",
-            "sum_holds": f"{first} + {second} = {past(measure)}",
-            "change_holds": f"change_{measure} = {change}",
-            "growth_holds": f"abs(growth_{measure} - {growth}) <= {literal(GROWTH_TOLERANCE)}",
+    cases = {
+        measure: {
+            "a": f"past_a_{measure}",
+            "b": f"past_b_{measure}",
+            "total": past(measure),
+            "change": f"change_{measure}",
+            "growth": f"growth_{measure}",
         }
+        for measure in measures
+    }
+    is_complete = " AND ".join(map(is_finite, ("a", "b", "total", "change", "growth")))
+    change, growth = change_and_growth("a", "b")
+    growth_holds = f"abs(growth - {growth}) <= {literal(GROWTH_TOLERANCE)}"
     return aggregate(
-        stack(df, [], "measure", cases),
+        with_columns(stack(df, [], "measure", cases), checked=f"({is_complete}) IS TRUE"),
         ["measure"],
         checked_rows="count_if(checked)",
         skipped_rows="count_if(NOT checked)",
-        **{
-            f"{rule}_mismatches": f"count_if(checked AND {rule}_holds IS NOT TRUE)"
-            for rule in ("sum", "change", "growth")
-        },
+        sum_mismatches="count_if(checked AND a + b <> total)",
+        change_mismatches=f"count_if(checked AND change <> {change})",
+        growth_mismatches=f"count_if(checked AND ({growth_holds}) IS NOT TRUE)",
     )
 
 

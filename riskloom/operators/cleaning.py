@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import OUTCOME_LABELS, row_keys
 from riskloom.functions.numeric import finite, is_finite, probability
-from riskloom.functions.syntax import constant_array, literal, quoted
+from riskloom.functions.syntax import constant_array, double_array, literal, quoted
 from riskloom.operators.distributions import cell_column, cells, medians
 from riskloom.operators.frames import project, require_columns, small_table, with_columns
 
@@ -23,10 +23,19 @@ def filter_split(
     return df.where(f"{split} IN ({', '.join(wanted)})")
 
 
-def drop_redeliveries(feed: DataFrame) -> DataFrame:
-    """Keep each row of an at-least-once feed once; rows with the same key are exact copies."""
-    require_columns(feed, ["row_id"], "Dropping redelivered rows")
-    return feed.dropDuplicates(row_keys(feed))
+def drop_redeliveries(feed: DataFrame, features: Sequence[str] = ()) -> DataFrame:
+    """Keep each row of an at-least-once feed once; rows with the same key are exact copies.
+
+    The ``features`` cross the shuffle as one array, which for dozens of them is much cheaper than as
+    separate columns, and come back as doubles.
+    """
+    require_columns(feed, ["row_id", *features], "Dropping redelivered rows")
+    if not features:
+        return feed.dropDuplicates(row_keys(feed))
+    others = [name for name in feed.columns if name not in features]
+    packed = project(feed, others, _features=double_array(features)).dropDuplicates(row_keys(feed))
+    unpacked = {name: f"_features[{i}]" for i, name in enumerate(features)}
+    return project(packed, [], **{name: unpacked.get(name, quoted(name)) for name in feed.columns})
 
 
 def _usable_values(df: DataFrame, columns: Iterable[str]) -> dict[str, str]:

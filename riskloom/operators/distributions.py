@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import ROW_KEYS
 from riskloom.functions.numeric import finite, is_finite
-from riskloom.functions.syntax import array_of, constant_array, literal, quoted
+from riskloom.functions.syntax import array_of, constant_array, double_array, literal, quoted
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.operators.joins import BROADCAST_ROWS, salted_left_join
 from riskloom.operators.ordered import running_totals
@@ -25,8 +25,7 @@ EACH_ROW_ONCE: Mapping[str, str] = {"n": "1L"}
 
 def cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Repeat each row for each of ``columns``, with the column's ``_position`` and its ``_value``."""
-    values = array_of(f"double({quoted(name)})" for name in columns)
-    return df.selectExpr("*", f"posexplode(cast({values} AS array<double>)) AS (_position, _value)")
+    return df.selectExpr("*", f"posexplode({double_array(columns)}) AS (_position, _value)")
 
 
 def cell_column(columns: Sequence[str]) -> str:

@@ -28,7 +28,7 @@ from riskloom.operators.frames import (
     union_all,
     with_columns,
 )
-from riskloom.operators.joins import broadcast_if_small, null_safe_join
+from riskloom.operators.joins import lookup_join
 
 PSI_BINS = 10
 
@@ -38,19 +38,17 @@ def _inner_edges(cumulated: DataFrame, by: Sequence[str], bins: int, **extra: st
     levels = [min(i * (1 / bins), 1.0) for i in range(bins + 1)]
     distinct = "array_distinct(coalesce(quantiles, array()))"
     inner = f"slice({distinct}, 2, greatest(size({distinct}) - 2, 0))"
-    edges = project(
-        quantiles(cumulated, by, levels, "baseline", **extra), [*by, "feature", *extra], edges=inner
-    )
-    # Without groups there is one row per column, whatever the size of the table.
-    return broadcast_if_small(edges) if by else F.broadcast(edges)
+    return project(quantiles(cumulated, by, levels, "baseline", **extra), [*by, "feature", *extra], edges=inner)
 
 
 def _bin_of(value: str, edges: str, bins: int) -> str:
-    return " + ".join(["0", *(f"if({value} >= get({edges}, {i}), 1, 0)" for i in range(bins - 1))])
+    from_the_top = (f"WHEN {value} >= get({edges}, {i - 1}) THEN {i}" for i in range(bins - 1, 0, -1))
+    return f"CASE {' '.join(from_the_top)} ELSE 0 END"
 
 
 def _binned(histogram: DataFrame, edges: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    joined = null_safe_join(histogram, edges, [*by, "feature"])
+    # Without groups there is one row of edges per column, whatever the size of the table.
+    joined = lookup_join(histogram, edges, [*by, "feature"]) if by else histogram.join(F.broadcast(edges), "feature")
     return with_columns(joined, bin=_bin_of("value", "edges", bins))
 
 

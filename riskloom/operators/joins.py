@@ -22,12 +22,6 @@ MAX_HOT_KEYS = 1024
 PROBE_FRACTION = 0.01
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute ``df`` once, and mark it for broadcast only if it turns out small enough."""
-    stored = checkpoint(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -47,7 +41,8 @@ def salted_left_join(
 
     The rows of a hot key are dealt over several tasks and their partners are copied to each.
     Rows are dealt by input partition and by the ``spread`` columns that their side has, so a
-    retried task deals them the same way. The result equals that of :func:`null_safe_join`.
+    retried task deals them the same way. The result equals that of :func:`null_safe_join`. The keys
+    of both sides are read once more to find the hot ones, so pass scans or checkpoints.
     """
     hot_keys = computed_summary(_hot_keys(left, right, on))
     if hot_keys.isEmpty():
@@ -74,6 +69,14 @@ def salted_left_join(
     )
 
 
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Left-join a derived table: by broadcast if it turns out small, and with salting otherwise."""
+    stored = checkpoint(lookup)
+    if stored.count() <= max_rows:
+        return null_safe_join(df, F.broadcast(stored), on, "left")
+    return salted_left_join(df, stored, on)
+
+
 def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Estimate over how many tasks each side's rows of the most frequent keys should be dealt."""
 

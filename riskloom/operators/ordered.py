@@ -43,7 +43,7 @@ def search_sorted(
     df = with_columns(df, **{output: "0"})
     for depth in reversed(range(len(ascending).bit_length())):
         pivots = constant_array(ascending[2**depth - 1 :: 2 ** (depth + 1)], element_type)
-        step = f"2 * {found} + if(get({pivots}, {found}) {passed} {quoted(column)}, 1, 0)"
+        step = f"shiftleft({found}, 1) | if(get({pivots}, {found}) {passed} {quoted(column)}, 1, 0)"
         # Ending on a generator stops Spark from copying all the steps into a later filter.
         df = with_columns(df, **{output: step if depth else f"explode(array({step}))"})
     return df

@@ -15,7 +15,7 @@ from riskloom.functions.numeric import finite
 from riskloom.functions.syntax import array_of, column_list, constant_array, quoted
 from riskloom.operators.distributions import cell_column
 from riskloom.operators.frames import aggregate, named, project, small_table, with_columns
-from riskloom.operators.joins import broadcast_if_small, null_safe_join
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordered import search_sorted
 
 # KLL sizes, whose rank errors stay below 0.02% and 0.08% with 99% confidence.
@@ -25,6 +25,8 @@ COARSE_SKETCH = 4096
 # Sketches are merged in two steps, so that no task receives one from every input partition.
 MERGE_GROUPS = 256
 
+MAX_BROADCAST_GRIDS = 10_000
+
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
@@ -130,11 +132,9 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str], halvings: int = 8) -> D
     """
     steps = 2**halvings - 1
     grids = quantile_grids(scores.where("label = 0"), ["prob"], _midpoints(steps), by, COARSE_SKETCH)
-    placed = with_columns(
-        null_safe_join(scores, broadcast_if_small(grids.select(*by, "grid"), 10_000), by, "left"), below="0"
-    )
+    placed = with_columns(lookup_join(scores, grids.select(*by, "grid"), by, MAX_BROADCAST_GRIDS), below="0")
     for stride in (2**depth for depth in reversed(range(halvings))):
-        placed = with_columns(placed, below=f"below + if(get(grid, below + {stride - 1}) < prob, {stride}, 0)")
+        placed = with_columns(placed, below=f"below | if(get(grid, below | {stride - 1}) < prob, {stride}, 0)")
     counted = aggregate(
         with_columns(placed, cell="2 * below + if(get(grid, below) = prob, 1, 0)"),
         [*by, "cell"],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import CLINICAL_COLUMNS, ROW_KEYS, current, numeric_columns
 from riskloom.functions.numeric import round_half_even
 from riskloom.operators import audits
-from riskloom.operators.frames import aggregate, small_table, with_columns
+from riskloom.operators.frames import aggregate, project, small_table, with_columns
 from riskloom.operators.labels import binarize_label, weigh_by_labels
 from riskloom.session import concurrently, stage
 from riskloom.sources.tables import OutputFolder, read_table
@@ -64,12 +64,14 @@ def audit_time_structure(
 ) -> DataFrame:
     """Audit labelled snapshots for time structure, repeated patients and label giveaways.
 
-    Writes the reports ``columns``, ``clinical_features``, ``label_separation``,
-    ``label_correlations`` and ``period_change``, and writes and returns the one-row ``headline``.
+    Writes the reports ``columns``, ``clinical_features``, ``label_separation``, ``label_correlations``,
+    ``period_change`` and ``patient_structure``, and writes and returns the one-row ``headline``.
     Absent optional columns are reported as not found.
     """
     out = OutputFolder(output_dir)
-    labelled = stage(labelled_snapshots(spark, snapshots_path, ratings_path))
+    joined = labelled_snapshots(spark, snapshots_path, ratings_path)
+    audited = {*STRUCTURAL_COLUMNS, *numeric_columns(joined)} - set(ROW_KEYS)
+    labelled = stage(project(joined, [name for name in joined.columns if name in audited]))
     clinical = [name for name in CLINICAL_FEATURES if name in labelled.columns]
     profiled = [*STRUCTURAL_COLUMNS, *CLINICAL_FEATURES]
     reports = _write_reports(

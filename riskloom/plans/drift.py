@@ -7,8 +7,9 @@ which should show drift and so proves that the check can detect it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,24 +31,23 @@ from riskloom.sources.tables import OutputFolder, read_table, report_name
 CONTROL_BATCH_ROWS = 1500
 
 
-class _Populations:
-    """The training rows and the two batches that are compared with them."""
+class _Populations(NamedTuple):
+    train: DataFrame
+    test: DataFrame
+    feed: DataFrame
 
-    def __init__(self, spark: SparkSession, cohort_path: str, feed_path: str | None):
-        cohort = read_table(spark, cohort_path)
-        self.train, self._test = filter_split(cohort, "train"), filter_split(cohort, "test")
-        if feed_path is None:
-            resample = bootstrap(self._test, CONTROL_BATCH_ROWS, row_keys(cohort))
-            self._feed = stage(stress_table(resample, Draws(row_keys(resample))))
-        else:
-            self._feed = read_table(spark, feed_path)
 
-    def batches(self, prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> dict[str, DataFrame]:
-        return {"test": prepare(self._test), "drifted": drop_redeliveries(prepare(self._feed))}
+def _read_populations(spark: SparkSession, cohort_path: str, feed_path: str | None) -> _Populations:
+    cohort = read_table(spark, cohort_path)
+    train, test = filter_split(cohort, "train"), filter_split(cohort, "test")
+    if feed_path is not None:
+        return _Populations(train, test, read_table(spark, feed_path))
+    resample = bootstrap(test, CONTROL_BATCH_ROWS, row_keys(cohort))
+    return _Populations(train, test, stage(stress_table(resample, Draws(row_keys(resample)))))
 
 
 def _feature_reports(populations: _Populations, features: Sequence[str], out: OutputFolder) -> DataFrame:
-    batches = populations.batches()
+    batches = {"test": populations.test, "drifted": drop_redeliveries(populations.feed, features)}
     compared = compare_tables(populations.train, batches, features)
     drift = computed_summary(compared.select("batch", "feature", "psi", "ks_stat", "ks_pvalue", "status"))
     drift = with_columns(drift, ks_pvalue=round_half_even("ks_pvalue", 6))
@@ -62,9 +62,9 @@ def _feature_reports(populations: _Populations, features: Sequence[str], out: Ou
 
 
 def _prediction_report(populations: _Populations, bundle: ModelBundle, out: OutputFolder) -> DataFrame:
-    scored = partial(score, bundles=[bundle])
-    batches = populations.batches(scored)
-    compared = compare_tables(scored(populations.train), batches, [f"{bundle.outcome}_prob"])
+    train, test, feed = (score(rows, [bundle]) for rows in populations)
+    batches = {"test": test, "drifted": drop_redeliveries(feed)}
+    compared = compare_tables(train, batches, [f"{bundle.outcome}_prob"])
     return out.write_report("prediction_drift_summary", prediction_drift(compared, list(batches)))
 
 
@@ -76,7 +76,7 @@ def report_feature_drift(
     Writes the reports ``feature_drift_<batch>``, largest PSI first and at four decimals, and
     returns them together with PSI and KS statistic unrounded.
     """
-    populations = _Populations(spark, cohort_path, feed_path)
+    populations = _read_populations(spark, cohort_path, feed_path)
     return _feature_reports(populations, COHORT_ROLES.features(populations.train), OutputFolder(output_dir))
 
 
@@ -92,7 +92,7 @@ def report_prediction_drift(
 
     Writes and returns the report ``prediction_drift_summary``.
     """
-    populations = _Populations(spark, cohort_path, feed_path)
+    populations = _read_populations(spark, cohort_path, feed_path)
     return _prediction_report(populations, load_model(spark, model_dir, outcome), OutputFolder(output_dir))
 
 
@@ -110,13 +110,13 @@ def check_drift(
     ``drift_verdict`` with a row per batch.
     """
     out, bundle = OutputFolder(output_dir), load_model(spark, model_dir, outcome)
-    populations = _Populations(spark, cohort_path, feed_path)
+    populations = _read_populations(spark, cohort_path, feed_path)
     drift, _, sizes = concurrently(
         spark,
         [
             lambda: _feature_reports(populations, bundle.features, out),
             lambda: _prediction_report(populations, bundle, out),
-            lambda: [(name, rows.count()) for name, rows in populations.batches().items()],
+            lambda: [("test", populations.test.count()), ("drifted", drop_redeliveries(populations.feed).count())],
         ],
     )
     batches = small_table(spark, sizes, "batch string, batch_rows bigint")

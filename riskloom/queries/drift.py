@@ -79,7 +79,8 @@ def ks_two_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every feature's PSI month by month, and name the month it first became critical."""
     train = filter_split(load(spark, data_dir, "training_cohort"), "train")
-    bins = drift.BaselineBins.fit(train, COHORT_ROLES.features(train))
-    monthly = bins.rate(bins.tally(feed_by_month(spark, data_dir), ["month_start"]), ["month_start"])
+    features = COHORT_ROLES.features(train)
+    bins = drift.BaselineBins.fit(train, features)
+    monthly = bins.rate(bins.tally(feed_by_month(spark, data_dir, features), ["month_start"]), ["month_start"])
     first_critical = "min(if(status = 'CRITICAL', month_start, NULL)) OVER (PARTITION BY feature)"
     return with_columns(monthly, first_critical_month=first_critical)

@@ -37,7 +37,8 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every model feature in every month of the feed with an approximate KS statistic."""
     train = filter_split(load(spark, data_dir, "training_cohort"), "train")
-    return sketches.approx_ks(train, feed_by_month(spark, data_dir), COHORT_ROLES.features(train), ["month_start"])
+    features = COHORT_ROLES.features(train)
+    return sketches.approx_ks(train, feed_by_month(spark, data_dir, features), features, ["month_start"])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

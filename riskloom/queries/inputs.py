@@ -24,7 +24,7 @@ def score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_probabilities(load(spark, data_dir, "scored_snapshots"))
 
 
-def feed_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_by_month(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
     """Read each dated row of the feed once, with the first day of its month as ``month_start``."""
     dated = load(spark, data_dir, "monitor_feed").where("isnotnull(snapshot_date)")
-    return with_columns(drop_redeliveries(dated), month_start="trunc(snapshot_date, 'month')")
+    return with_columns(drop_redeliveries(dated, features), month_start="trunc(snapshot_date, 'month')")

@@ -8,8 +8,9 @@ from riskloom.functions.risk import PROBABILITY, risk_band
 from riskloom.functions.syntax import literal
 from riskloom.models.bundle import ModelBundle, load_model, load_models
 from riskloom.models.explain import strongest_pushes, tree_shap
-from riskloom.models.scoring import score
+from riskloom.models.scoring import score, score_by_outcome
 from riskloom.models.stopping import stopping_report
+from riskloom.models.training import model_summary
 from riskloom.operators.alerts import AlertRules
 from riskloom.operators.cleaning import drop_redeliveries, filter_split
 from riskloom.operators.frames import aggregate, project, union_all, with_columns
@@ -35,6 +36,13 @@ def evaluate_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_model(spark, cohort_path, data_dir, "current_risk", output_dir)
 
 
+def saved_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all test metrics of the saved models side by side, with their calibration and size."""
+    bundles = load_models(spark, data_dir)
+    test = filter_split(load(spark, data_dir, "training_cohort"), "test")
+    return model_summary(score_by_outcome(test, bundles, []), bundles)
+
+
 def calibrate_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platt-calibrate the saved current-risk model, and give its calibrated test predictions."""
     cohort_path, output_dir = table_path(data_dir, "training_cohort"), fresh_folder(spark, "calibration")
@@ -70,7 +78,9 @@ def critical_alert_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = load_model(spark, data_dir, "future")
     critical = score(load(spark, data_dir, "monitor_feed"), [bundle]).where(AlertRules(["future"]).is_critical)
     keep = ["row_id", "patient_id", "future_prob"]
-    pushes = strongest_pushes(drop_redeliveries(critical), bundle, keep, FEATURES_PER_ALERT, "driver_rank")
+    pushes = strongest_pushes(
+        drop_redeliveries(critical, bundle.features), bundle, keep, FEATURES_PER_ALERT, "driver_rank"
+    )
     return pushes.select("row_id", "driver_rank", *keep[1:], "feature", "feature_value", "attribution")
 
 

@@ -26,6 +26,14 @@ SELECT outcome AS target, row_count AS test_rows, accuracy, precision, recall, f
 FROM {_TEST_QUALITY} WHERE outcome = 'current_risk'
 """
 
+SAVED_MODEL_SUMMARY = f"""
+WITH RECURSIVE {_COHORT}
+SELECT outcome, target_column AS target, accuracy, precision, recall, f1, roc_auc, pr_auc, brier,
+       use_calibrated AS used_calibration, best_round
+FROM model_bundles JOIN {_TEST_QUALITY} USING (outcome)
+JOIN (SELECT outcome, max(round_no) AS best_round FROM model_trees GROUP BY ALL) USING (outcome)
+"""
+
 CALIBRATE_CURRENT_MODEL = f"""
 WITH RECURSIVE {_CALIBRATED}
 SELECT row_id, patient_id, p AS current_risk_original_prob, q AS current_risk_calibrated_prob,

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.checkpoint.compress": "true",
+    # The JVM never compiles longer methods, which whole-stage code for a wide table can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _checkpoint_setup = threading.Lock()

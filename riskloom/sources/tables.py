@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import aggregate, project, require_columns
-from riskloom.operators.joins import broadcast_if_small
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordered import running_totals
 from riskloom.session import checkpoint, stage
 from riskloom.sources import files
@@ -101,9 +101,9 @@ def with_file_position(
     block = ["_file", "_block"]
     sizes = checkpoint(aggregate(located, block, n="count(*)", first="min(_serial)"))
     counted = running_totals(sizes, ["_file"] if file_column else [], block, {"n": "n"})
-    shifts = broadcast_if_small(project(counted, block, _shift="n_running - n + 1 - first"))
+    shifts = project(counted, block, _shift="n_running - n + 1 - first")
     added = {output: "_serial + _shift"} | ({file_column: "_file"} if file_column else {})
-    return project(located.join(shifts, block), keep, **added)
+    return project(lookup_join(located, shifts, block), keep, **added)
 
 
 def report_name(*words: str) -> str:

@@ -7,7 +7,7 @@ feed that needs the RocksDB state store, which ``build_session`` selects.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,7 +16,7 @@ from riskloom.columns import KEY_FEATURES
 from riskloom.models.bundle import load_models
 from riskloom.models.scoring import score
 from riskloom.operators.alerts import DEFAULT_RULES, AlertRules, flag_outliers
-from riskloom.operators.baselines import baseline_stats
+from riskloom.operators.baselines import FeatureBaseline, baseline_stats
 from riskloom.operators.cleaning import drop_redeliveries, filter_split
 from riskloom.operators.drift import BaselineBins
 from riskloom.operators.frames import project
@@ -28,6 +28,7 @@ from riskloom.streaming.runner import (
     Pace,
     StreamJob,
     append_to_table,
+    pinned,
     read_stream,
     stream_writer,
     upsert_stateful,
@@ -54,6 +55,15 @@ def score_arrivals(
     return append_to_table(drop_redeliveries(scores), output_dir, "scores", pace)
 
 
+def fixed_baseline(spark: SparkSession, cohort_path: str, output_dir: str) -> list[FeatureBaseline]:
+    """The outlier baseline of the cohort's training rows, as it was when the stream first started."""
+
+    def learn() -> list[FeatureBaseline]:
+        return baseline_stats(filter_split(read_table(spark, cohort_path), "train"))
+
+    return [FeatureBaseline(*stats) for stats in pinned(spark, output_dir, "outlier_baseline", learn)]
+
+
 def alert_on_outliers(
     spark: SparkSession,
     feed_path: str,
@@ -63,7 +73,7 @@ def alert_on_outliers(
     pace: Pace = CATCH_UP,
 ) -> StreamJob:
     """Append each snapshot that is far from the training baseline to ``outlier_alerts``, once."""
-    baseline = baseline_stats(filter_split(read_table(spark, cohort_path), "train"))
+    baseline = fixed_baseline(spark, cohort_path, output_dir)
     feed = read_stream(spark, feed_path, feed_types(stats.feature for stats in baseline), pace)
     outliers = flag_outliers(feed, baseline, rules).where("is_outlier")
     alerts = outliers.select(*IDENTITY, "outlier_count", "outlier_details")
@@ -75,10 +85,14 @@ def track_feature_drift(
 ) -> StreamJob:
     """Keep each quarter's PSI of the key features current in ``feature_drift``.
 
-    The bins are fixed from the training rows before the stream starts, so the running totals are a
-    few counts per quarter and feature.
+    The bins are fixed from the training rows when the stream first starts, so the running totals are
+    a few counts per quarter and feature.
     """
-    bins = BaselineBins.fit(filter_split(read_table(spark, cohort_path), "train"), KEY_FEATURES)
+
+    def learn() -> dict:
+        return asdict(BaselineBins.fit(filter_split(read_table(spark, cohort_path), "train"), KEY_FEATURES))
+
+    bins = BaselineBins(**pinned(spark, output_dir, "drift_baseline", learn))
     feed = read_stream(spark, feed_path, feed_types(KEY_FEATURES), pace).where("isnotnull(snapshot_date)")
     dated = project(feed, ["row_id", *KEY_FEATURES], quarter_start="trunc(snapshot_date, 'quarter')")
     tally = bins.tally(drop_redeliveries(dated), ["quarter_start"])

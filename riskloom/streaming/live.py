@@ -20,16 +20,13 @@ from riskloom.operators.alerts import (
     flag_paired,
     history_order,
 )
-from riskloom.operators.baselines import baseline_stats
-from riskloom.operators.cleaning import filter_split
 from riskloom.operators.frames import project, with_columns
 from riskloom.operators.joins import salted_left_join
 from riskloom.operators.ordered import latest_rows, with_previous
 from riskloom.session import checkpoint
 from riskloom.sources.batches import BatchLog, KeyedTable
 from riskloom.sources.schemas import feed_types
-from riskloom.sources.tables import read_table
-from riskloom.streaming.feed import IDENTITY
+from riskloom.streaming.feed import IDENTITY, fixed_baseline
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob, read_stream, stream_writer
 
 SECONDS_PER_DAY = 86_400
@@ -55,7 +52,7 @@ def monitor_live(
     """
     bundles = load_models(spark, *model_dirs)
     rules = replace(rules, outcomes=[bundle.outcome for bundle in bundles])
-    baseline = baseline_stats(filter_split(read_table(spark, cohort_path), "train"))
+    baseline = fixed_baseline(spark, cohort_path, output_dir)
     watched = [stats.feature for stats in baseline]
     features = [*watched, *(name for bundle in bundles for name in bundle.features)]
     scored = score(read_stream(spark, feed_path, feed_types(features), pace), bundles)

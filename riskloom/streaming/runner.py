@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,6 +48,7 @@ def read_stream(spark: SparkSession, path: str, types: Mapping[str, str], pace:
         # Spark reads a declared column that the files lack as null, which would pass for missing.
         require_columns(spark.read.parquet(path), types, f"The stream from {path}")
     if files.is_file(spark, path):
+        # The file source takes a folder or a pattern, so a single file is spelt as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(ddl(types))
@@ -55,6 +57,17 @@ def read_stream(spark: SparkSession, path: str, types: Mapping[str, str], pace:
     return reader.parquet(path)
 
 
+def pinned(spark: SparkSession, output_dir: str, name: str, learn: Callable[[], object]) -> Any:
+    """Learn a small JSON value on a stream's first start, and return that same value on every restart."""
+    path = f"{output_dir}/_progress/{name}.json"
+    try:
+        return json.loads(files.read_note(spark, path))
+    except json.JSONDecodeError:
+        text = json.dumps(learn())
+        files.write_note(spark, path, text)
+        return json.loads(text)
+
+
 def stream_writer(rows: DataFrame, output_dir: str, name: str, pace: Pace) -> DataStreamWriter:
     """Prepare a writer that records the progress of the table ``name`` beside it."""
     writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/_progress/{name}")

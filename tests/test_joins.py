@@ -3,7 +3,7 @@
 import pytest
 
 from riskloom.operators.frames import small_table
-from riskloom.operators.joins import broadcast_if_small, null_safe_join, salted_left_join
+from riskloom.operators.joins import lookup_join, null_safe_join, salted_left_join
 from tests.helpers import assert_same_rows, physical_plan, rows
 
 
@@ -36,5 +36,5 @@ def test_salted_join_equals_the_plain_join_whichever_side_is_hot(spark):
 @pytest.mark.usefixtures("without_automatic_broadcasts")
 def test_only_a_checked_size_is_broadcast(spark):
     left, right = spark.range(100), spark.range(10)
-    assert "BroadcastHashJoin" in physical_plan(left.join(broadcast_if_small(right, max_rows=10), "id"))
-    assert "BroadcastHashJoin" not in physical_plan(left.join(broadcast_if_small(right, max_rows=9), "id"))
+    assert "BroadcastHashJoin" in physical_plan(lookup_join(left, right, ["id"], max_rows=10))
+    assert "BroadcastHashJoin" not in physical_plan(lookup_join(left, right, ["id"], max_rows=9))

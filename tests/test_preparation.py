@@ -163,43 +163,46 @@ def test_stress_leaves_layout_and_other_columns_alone(spark, small_data_dir, tmp
         dataset.build_stressed_cohort(spark, f"{tmp_path}/absent", str(tmp_path))
 
 
-class TestDataset:
-    @pytest.fixture(scope="class")
-    def folder(self, spark, small_data_dir, tmp_path_factory):
-        folder = str(tmp_path_factory.mktemp("dataset"))
-        dataset.build_dataset(spark, *paths(small_data_dir, "patient_snapshots", "risk_labels"), folder)
-        return folder
-
-    def test_development_table_is_split_exactly_and_counted(self, folder):
-        development = read_pandas(folder, "development")
-        assert development.future_target.equals(development.future_high_utilization)
-        for _, splits in development.groupby("future_target").data_split:
-            assert_exact_split(splits)
-        for outcome in FUTURE_OUTCOMES:
-            ranks = development[[f"current_{measure}_12m" for measure in outcome.measures]].rank(pct=True)
-            np.testing.assert_allclose(development[outcome.index], ranks.mean(axis=1))
-            assert development[outcome.probability].equals(development[outcome.probability].round(4))
-        totals = read_report(folder, "development_counts").groupby("topic").total.sum()
-        assert totals.pop("patients") == development.patient_id.nunique()
-        assert set(totals) == {len(development)}
-
-    def test_draws_do_not_depend_on_input_order(self, spark, small_data_dir, folder):
-        shuffled = (load(spark, small_data_dir, name).repartition(5) for name in ("patient_snapshots", "risk_labels"))
-        assert_same_rows(dataset.development_table(*shuffled), load(spark, folder, "development"))
-
-    def test_model_ready_table_is_filled_and_free_of_the_later_year(self, spark, folder):
-        development, ready = (
-            read_pandas(folder, name).sort_values(["row_id", "rating_no"], ignore_index=True)
-            for name in ("development", "model_ready")
-        )
-        assert [name for name in ready if "current" in name or "future" in name] == ["future_target", "current_risk"]
-        assert ready.data_split.equals(development.data_split)
-        features = COHORT_ROLES.features(load(spark, folder, "model_ready"))
-        assert len(features) == 51 + development[["gender", "state", "county"]].nunique().sum()
-        usable = development[features[:51]].replace([inf, -inf], nan)
-        np.testing.assert_allclose(ready[features[:51]], usable.fillna(usable.median()))
-
-    def test_absent_columns_are_named(self, spark, small_data_dir):
-        snapshots = load(spark, small_data_dir, "patient_snapshots").drop("current_ed_visit_count_12m")
-        with pytest.raises(ValueError, match="current_ed_visit_count_12m"):
-            dataset.development_table(snapshots, None)
+@pytest.fixture(scope="module")
+def folder(spark, small_data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("dataset"))
+    dataset.build_dataset(spark, *paths(small_data_dir, "patient_snapshots", "risk_labels"), folder)
+    return folder
+
+
+def test_development_table_is_split_exactly_and_counted(folder):
+    development = read_pandas(folder, "development")
+    assert development.future_target.equals(development.future_high_utilization)
+    for _, splits in development.groupby("future_target").data_split:
+        assert_exact_split(splits)
+    for outcome in FUTURE_OUTCOMES:
+        ranks = development[[f"current_{measure}_12m" for measure in outcome.measures]].rank(pct=True)
+        np.testing.assert_allclose(development[outcome.index], ranks.mean(axis=1))
+        assert development[outcome.probability].equals(development[outcome.probability].round(4))
+    totals = read_report(folder, "development_counts").groupby("topic").total.sum()
+    assert totals.pop("patients") == development.patient_id.nunique()
+    assert set(totals) == {len(development)}
+
+
+def test_draws_do_not_depend_on_input_order(spark, small_data_dir, folder):
+    shuffled = (load(spark, small_data_dir, name).repartition(5) for name in ("patient_snapshots", "risk_labels"))
+    assert_same_rows(dataset.development_table(*shuffled), load(spark, folder, "development"))
+
+
+def test_model_ready_table_is_filled_and_free_of_the_later_year(spark, folder):
+    development, ready = (
+        read_pandas(folder, name).sort_values(["row_id", "rating_no"], ignore_index=True)
+        for name in ("development", "model_ready")
+    )
+    assert [name for name in ready if "current" in name or "future" in name] == ["future_target", "current_risk"]
+    assert ready.data_split.equals(development.data_split)
+    features = COHORT_ROLES.features(load(spark, folder, "model_ready"))
+    assert len(features) == 51 + development[["gender", "state", "county"]].nunique().sum()
+    usable = development[features[:51]].replace([inf, -inf], nan)
+    np.testing.assert_allclose(ready[features[:51]], usable.fillna(usable.median()))
+
+
+def test_absent_columns_are_named(spark, small_data_dir):
+    snapshots = load(spark, small_data_dir, "patient_snapshots").drop("current_ed_visit_count_12m")
+    with pytest.raises(ValueError, match="current_ed_visit_count_12m"):
+        dataset.development_table(snapshots, None)

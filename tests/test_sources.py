@@ -60,7 +60,7 @@ def test_whatever_the_csv_module_writes_is_read_back(spark, records):
 
 
 def test_ingesting_csv_files_twice_replaces_both_outputs(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("﻿PATIENT_ID,COUNTY_FIPS\na,001\nb\n")
+    (tmp_path / "1.csv").write_text("PATIENT_ID,COUNTY_FIPS\na,001\nb\n", encoding="utf-8-sig")
     (tmp_path / "2.csv").write_text("county_fips,patient_id\r\n002,c\r\n")
     for _ in range(2):
         ingestion.ingest_extracts(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out")

@@ -14,7 +14,7 @@ from riskloom.operators.cleaning import MedianImputer
 from riskloom.queries import monitoring_sql, streams, streams_sql
 from riskloom.sources.tables import table_path
 from riskloom.streaming import feed, live, score_log
-from riskloom.streaming.runner import Pace
+from riskloom.streaming.runner import Pace, pinned
 from tests.helpers import assert_same_rows, rows, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -63,6 +63,11 @@ def test_shuffled_arrivals_with_a_crash_end_on_the_batch_answer(spark, small_dat
     assert_same_rows(run(), run_sql(sql, small_data_dir))
 
 
+def test_a_baseline_is_learned_only_on_the_first_start(spark, tmp_path):
+    assert pinned(spark, str(tmp_path), "baseline", lambda: (0.1, None)) == [0.1, None]
+    assert pinned(spark, str(tmp_path), "baseline", lambda: "changed since") == [0.1, None]
+
+
 def test_a_stream_names_the_declared_columns_that_its_files_lack(spark, small_data_dir, tmp_path):
     with pytest.raises(ValueError, match="future_prob"):
         score_log.track_model_quality(spark, table_path(small_data_dir, "monitor_feed"), str(tmp_path))
