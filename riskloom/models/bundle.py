@@ -11,7 +11,7 @@ from riskloom.models.calibration import IsotonicMap
 from riskloom.models.trees import Forest, Node
 from riskloom.operators.cleaning import MedianImputer
 from riskloom.operators.frames import small_table
-from riskloom.sources.tables import require_path, table_path, write_table
+from riskloom.sources.tables import OutputFolder, require_path, table_path
 
 SCHEMAS = {
     "model_bundles": """outcome string, target_column string, features array<string>,
@@ -66,7 +66,7 @@ def save_models(spark: SparkSession, bundles: Sequence[ModelBundle], folder: str
         ],
     }
     for name, rows in tables.items():
-        write_table(small_table(spark, rows, SCHEMAS[name]).coalesce(1), table_path(folder, name))
+        OutputFolder(folder).write_table(name, small_table(spark, rows, SCHEMAS[name]).coalesce(1))
 
 
 def _read_rows(spark: SparkSession, folder: str, name: str) -> list[dict]:

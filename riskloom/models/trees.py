@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -22,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Attributions smaller than this are rounding noise and are reported as 0.
 NEGLIGIBLE_ATTRIBUTION = 1e-12
 
+# Leaves share most of their conditions, so this many are kept evaluated on a batch.
+CACHED_CONDITIONS = 1024
+
 Batch = Mapping[str, np.ndarray]
 
 
@@ -146,10 +150,16 @@ class Forest:
         leaves = [leaf for tree in self.trees for leaf in _leaves(tree, 0, {})]
         longest_path = max((len(path) for _, path in leaves), default=0)
         quadrature = np.polynomial.legendre.leggauss(longest_path // 2 + 1)
+
+        @lru_cache(maxsize=CACHED_CONDITIONS)
+        def meets(feature: str, low: float, high: float) -> np.ndarray:
+            return ((batch[feature] >= low) & (batch[feature] < high)).view(np.uint8)
+
         for leaf_value, path in leaves:
-            met = np.zeros(values.shape[1], dtype=np.intp)
-            for bit, (name, (low, high, _)) in enumerate(path.items()):
-                met += ((batch[name] >= low) & (batch[name] < high)) << bit
+            met = np.zeros(values.shape[1], dtype=np.min_scalar_type(2**longest_path))
+            for name, condition in reversed(path.items()):
+                met += met + meets(name, condition.low, condition.high)
+            met = met.astype(np.intp)
             shares = np.array([condition.share for condition in path.values()])
             for name, by_conditions_met in zip(path, leaf_value * _leaf_shapley(shares, quadrature)):
                 of_feature[name] += by_conditions_met.take(met)

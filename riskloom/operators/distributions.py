@@ -132,11 +132,13 @@ def percentile_rank(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         project(cumulated, ["feature"], _value="value", rank="(n_running - (n - 1) / 2) / n_total")
     )
     distinct_values = dict(ranks.groupBy("feature").count().collect())
-    for column, output in columns.items():
+    ranked, shuffled_before = df, False
+    for column, output in sorted(columns.items(), key=lambda item: -distinct_values.get(item[0], 0)):
         lookup = project(ranks.where(f"feature = {literal(column)}"), ["_value"], **{output: "rank"})
-        keyed = with_columns(df, _value=f"double({quoted(column)})")
+        ranked = with_columns(ranked, _value=f"double({quoted(column)})")
         if distinct_values.get(column, 0) <= BROADCAST_ROWS:
-            df = keyed.join(F.broadcast(lookup), "_value", "left")
+            ranked = ranked.join(F.broadcast(lookup), "_value", "left")
         else:
-            df = checkpoint(salted_left_join(keyed, lookup, ["_value"], spread=ROW_KEYS))
-    return df.drop("_value")
+            ranked = salted_left_join(checkpoint(ranked) if shuffled_before else ranked, lookup, ["_value"], ROW_KEYS)
+            shuffled_before = True
+    return project(ranked, [*df.columns, *columns.values()])

@@ -83,10 +83,10 @@ FROM {cells("joined", "high", CLINICAL_FEATURES)} GROUP BY feature
 """
 
 LABEL_SEPARATION = f"""
-WITH {JOINED}
+WITH {JOINED}, both_labels AS (SELECT * FROM joined UNION ALL BY NAME SELECT unnest([0, 1]) AS high)
 SELECT feature, high AS label, count(x) AS value_count, avg(x) AS mean_value, median(x) AS median_value,
        min(x) AS min_value, max(x) AS max_value
-FROM {cells("joined", "high", CLINICAL_FEATURES)} GROUP BY feature, high
+FROM {cells("both_labels", "high", CLINICAL_FEATURES)} GROUP BY feature, high
 """
 
 CLINICAL_MEANS_BY_RATING = f"""

@@ -46,7 +46,9 @@ measured AS (
 SELECT *, method = CASE WHEN max(validation_brier) FILTER (method = 'isotonic') OVER (PARTITION BY outcome)
                            < max(validation_brier) FILTER (method = 'raw') OVER (PARTITION BY outcome)
                         THEN 'isotonic' ELSE 'raw' END AS is_chosen
-FROM measured
+FROM (SELECT outcome, unnest(['raw', 'isotonic', 'platt']) AS method
+      FROM (SELECT unnest(['current_risk', 'future']) AS outcome))
+LEFT JOIN measured USING (outcome, method)
 """
 
 SCORE_METRICS = f"""

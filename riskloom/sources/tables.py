@@ -45,40 +45,29 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     are inferred. CSV rows without a ``row_id`` are numbered in file order.
     """
     require_path(spark, path)
-    df = _read_foreign_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+    df = _scan_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
+    if is_csv(path) and "row_id" not in df.columns and (columns is None or "row_id" in columns):
+        df = with_file_position(df, df.columns, "row_id")
     if columns is None:
         return df
     require_columns(df, columns, f"Reading {path}")
     return project(df, columns)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write Parquet, or header CSV if the path ends in ``.csv``, and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if _is_csv(path):
-        writer.options(**CSV_OPTIONS).csv(path)
-        return read_csv(df.sparkSession, path, df.schema)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back CSV that :func:`write_table` wrote, line breaks inside fields included."""
-    return spark.read.options(**CSV_OPTIONS, multiLine="true", lineSep="\n").schema(schema).csv(path)
-
-
-def _is_csv(path: str) -> bool:
+def is_csv(path: str) -> bool:
+    """Whether a path names CSV rather than Parquet."""
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def _read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
     types = {}
-    for name, inferred in spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path).dtypes:
-        declared = SNAPSHOT_TYPES.get(name.lower(), inferred) if name.lower() != "label" else inferred
-        holds_fractions = inferred == "double" and declared in ("int", "bigint")
-        types[name.lower()] = inferred if holds_fractions else declared
-    scan = spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(ddl(types)).csv(path)
-    return scan if "row_id" in types else with_file_position(scan, scan.columns, "row_id")
+    for header, inferred in spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path).dtypes:
+        name = header.lower()
+        declared = SNAPSHOT_TYPES.get(name, inferred)
+        # A label may be a rating or 0/1, and a count that was filled with a median may be a fraction.
+        keeps_inferred = name == "label" or (inferred == "double" and declared in ("int", "bigint"))
+        types[name] = inferred if keeps_inferred else declared
+    return spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(ddl(types)).csv(path)
 
 
 def with_file_position(
@@ -120,14 +109,23 @@ class OutputFolder:
     def table_path(self, name: str) -> str:
         return table_path(self.path, name)
 
-    def csv_path(self, name: str) -> str:
-        return f"{self.path}/{name}.csv"
-
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Store a table that grows with the data as Parquet, and return the stored table."""
-        return write_table(df, self.table_path(name))
+        df.write.mode("overwrite").parquet(self.table_path(name))
+        return df.sparkSession.read.schema(df.schema).parquet(self.table_path(name))
+
+    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a table as header CSV, a file per partition, and return the stored table."""
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{self.path}/{name}.csv")
+        return self.read_csv(df.sparkSession, name, df.schema)
 
     def write_report(self, name: str, df: DataFrame, *order: str | Column) -> DataFrame:
         """Store a summary of bounded size as a single CSV file, and return the stored table."""
         report = df.coalesce(1)
-        return write_table(report.sortWithinPartitions(*order) if order else report, self.csv_path(name))
+        return self.write_csv(name, report.sortWithinPartitions(*order) if order else report)
+
+    def read_csv(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
+        """Read CSV that was stored here with its declared schema, line breaks inside fields included."""
+        path = f"{self.path}/{name}.csv"
+        require_path(spark, path)
+        return spark.read.options(**CSV_OPTIONS, multiLine="true", lineSep="\n").schema(schema).csv(path)

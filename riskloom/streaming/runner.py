@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -44,8 +46,9 @@ class StreamJob(NamedTuple):
 def read_stream(spark: SparkSession, path: str, types: Mapping[str, str], pace: Pace) -> DataFrame:
     """Follow a folder of Parquet files, or read a single file, with the declared column types."""
     require_path(spark, path)
-    if spark.read.schema(ddl(types)).parquet(path).inputFiles():
-        # Spark reads a declared column that the files lack as null, which would pass for missing.
+    # Spark reads a declared column that the files lack as null, which would pass for missing.
+    # A folder that is still empty has nothing to check.
+    with suppress(AnalysisException):
         require_columns(spark.read.parquet(path), types, f"The stream from {path}")
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is spelt as a pattern.

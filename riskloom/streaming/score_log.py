@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.functions.dates import utc_date
+from riskloom.functions.dates import day_nulls_last, utc_date
 from riskloom.functions.risk import PROBABILITY, risk_profile
 from riskloom.operators.alerts import DEFAULT_RULES, AlertRules, flag_spikes, history_order
 from riskloom.operators.cleaning import valid_probabilities
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.operators.histories import latest_scores
-from riskloom.operators.joins import salted_left_join
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.metrics import additive_metrics, labelled_scores
-from riskloom.operators.ordered import with_previous
+from riskloom.operators.ordered import latest_rows, with_previous
 from riskloom.session import checkpoint
 from riskloom.sources.batches import BatchLog, KeyedTable
 from riskloom.sources.schemas import SCORE_LOG_TYPES
@@ -96,7 +96,7 @@ def maintain_spike_alerts(
 
     def revise(arrivals: DataFrame, batch: int) -> None:
         history.append(arrivals, batch)
-        rows = _with_earlier_rows(history, batch)
+        rows = _with_possible_neighbours(history, batch)
         paired = with_previous(
             rows, ["patient_id"], history_order(rows), ["row_id", "is_new", *rules.probabilities]
         )
@@ -107,12 +107,19 @@ def maintain_spike_alerts(
     return StreamJob(writer.foreachBatch(revise).start(), alerts.read)
 
 
-def _with_earlier_rows(history: BatchLog, batch: int) -> DataFrame:
-    """Read a batch, marked ``is_new``, together with the earlier rows of its patients."""
+def _with_possible_neighbours(history: BatchLog, batch: int) -> DataFrame:
+    """Read a batch, marked ``is_new``, together with the stored rows that can lie next to its rows.
+
+    Those are a patient's rows from the date of their oldest arrival on, and the last one before it.
+    The rest of a history is reduced away before the shuffle, however long it is.
+    """
     arrivals = with_columns(history.read([batch]), is_new="true")
     earlier = [number for number in history.batches() if number < batch]
     if not earlier:
         return arrivals
-    patients = checkpoint(project(arrivals, ["patient_id"], is_new="false").distinct())
-    joined = salted_left_join(history.read(earlier), patients, ["patient_id"], spread=["row_id"])
-    return checkpoint(arrivals.unionByName(joined.where("isnotnull(is_new)")))
+    day = day_nulls_last("snapshot_date")
+    patients = aggregate(arrivals, ["patient_id"], oldest_arrival=f"min({day})")
+    stored = lookup_join(history.read(earlier), patients, ["patient_id"]).where("isnotnull(oldest_arrival)")
+    slotted = project(stored, history.schema.names, slot=f"if({day} >= oldest_arrival, row_id, NULL)")
+    neighbours = latest_rows(slotted, ["patient_id", "slot"], history_order(slotted))
+    return checkpoint(arrivals.unionByName(project(neighbours, history.schema.names, is_new="false")))

@@ -83,7 +83,8 @@ def test_the_risk_engine_notices_absent_predictions_and_replaces_its_tables(spar
     future_path, current_path = paths(small_data_dir, "future_predictions", "current_predictions")
     profile_risks(spark, future_path, str(tmp_path), current_path)
     profile_risks(spark, future_path, str(tmp_path), f"{tmp_path}/not-made-yet")
-    future, complete = read_pandas(small_data_dir, "future_predictions"), read_pandas(tmp_path, "risk_profiles_complete")
+    future = read_pandas(small_data_dir, "future_predictions")
+    complete = read_pandas(tmp_path, "risk_profiles_complete")
     assert set(future) < set(complete)
     assert set(complete.current_risk_probability) == {0}
     assert read_pandas(tmp_path, "risk_profiles").shape == (len(future), 6)

@@ -23,7 +23,8 @@ def tied_scores():
 def test_metrics_of_a_worked_example_and_of_degenerate_groups(spark):
     cases = [("worked", 0.1, 0), ("worked", 0.4, 0), ("worked", 0.35, 1), ("worked", 0.8, 1)]
     cases += [("no positives", 0.2, 0), ("on the threshold", 0.5, 1), (None, 0.0, 1)]
-    found = {row.model: row for row in metrics.classification_metrics(small_table(spark, cases, SCORES), ["model"]).collect()}
+    measured = metrics.classification_metrics(small_table(spark, cases, SCORES), ["model"])
+    found = {row.model: row for row in measured.collect()}
     names = ("accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc", "brier", "log_loss")
     worked = [0.75, 1, 0.5, 0.666667, 0.75, 0.833333, 0.158125, 0.472288]
     assert [found["worked"][name] for name in names] == pytest.approx(worked, abs=1e-6)

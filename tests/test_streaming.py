@@ -79,7 +79,8 @@ def test_the_live_monitor_treats_a_backlog_like_the_batch_monitor(spark, small_d
 
 
 def test_the_live_monitor_remembers_across_batches_and_forgets_idle_patients(spark, tmp_path):
-    by_visits = [Node("past_visits", 1.0, 1, 2, None, 2.0), *(Node(None, None, None, None, v, 1.0) for v in (-1.0, 1.0))]
+    leaves = [Node(None, None, None, None, value, 1.0) for value in (-1.0, 1.0)]
+    by_visits = [Node("past_visits", 1.0, 1, 2, None, 2.0), *leaves]
     model = ModelBundle("future", "future_target", MedianImputer({"past_visits": 0.0}), Forest([by_visits]))
     save_models(spark, [model], f"{tmp_path}/model")
     pq.write_table(pa.table({"data_split": ["train"]}), tmp_path / "cohort.parquet")
