@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -24,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+MIN_ROWS_PER_FILE = 10_000
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -59,11 +62,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for wide tables that are read by the column."""
+def stage(df: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for wide tables that are read by the column.
+
+    With ``expected_rows``, a table made by few tasks is cut into enough files for all cores to read.
+    """
     spark = df.sparkSession
     path = fresh_folder(spark, "staged")
-    df.write.parquet(path)
+    rows_per_core = max(math.ceil(expected_rows / spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+    df.write.option("maxRecordsPerFile", rows_per_core if expected_rows else 0).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

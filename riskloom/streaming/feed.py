@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,20 @@ IDENTITY = ("row_id", "patient_id", "snapshot_date")
 DRIFT_SCHEMA = "quarter_start date, feature string, value_count bigint, psi double, status string"
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that share an Arrow batch.
+
+    Unlike its batch form, streaming deduplication does not reduce before its shuffle, so a row that
+    is redelivered in bulk would otherwise swamp one task.
+    """
+
+    def first_of_each(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch["row_id"].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def score_arrivals(
     spark: SparkSession,
     feed_path: str,
@@ -52,7 +67,7 @@ def score_arrivals(
     features = [name for bundle in bundles for name in bundle.features]
     scored = score(read_stream(spark, feed_path, feed_types(features), pace), bundles)
     scores = project(scored, [*IDENTITY, *rules.probabilities], is_critical_alert=rules.is_critical)
-    return append_to_table(drop_redeliveries(scores), output_dir, "scores", pace)
+    return append_to_table(drop_redeliveries(thin_copies(scores)), output_dir, "scores", pace)
 
 
 def fixed_baseline(spark: SparkSession, cohort_path: str, output_dir: str) -> list[FeatureBaseline]:
@@ -77,7 +92,7 @@ def alert_on_outliers(
     feed = read_stream(spark, feed_path, feed_types(stats.feature for stats in baseline), pace)
     outliers = flag_outliers(feed, baseline, rules).where("is_outlier")
     alerts = outliers.select(*IDENTITY, "outlier_count", "outlier_details")
-    return append_to_table(drop_redeliveries(alerts), output_dir, "outlier_alerts", pace)
+    return append_to_table(drop_redeliveries(thin_copies(alerts)), output_dir, "outlier_alerts", pace)
 
 
 def track_feature_drift(
@@ -95,7 +110,7 @@ def track_feature_drift(
     bins = BaselineBins(**pinned(spark, output_dir, "drift_baseline", learn))
     feed = read_stream(spark, feed_path, feed_types(KEY_FEATURES), pace).where("isnotnull(snapshot_date)")
     dated = project(feed, ["row_id", *KEY_FEATURES], quarter_start="trunc(snapshot_date, 'quarter')")
-    tally = bins.tally(drop_redeliveries(dated), ["quarter_start"])
+    tally = bins.tally(drop_redeliveries(thin_copies(dated)), ["quarter_start"])
     table = KeyedTable(
         spark, f"{output_dir}/feature_drift", StructType.fromDDL(DRIFT_SCHEMA), ["quarter_start", "feature"]
     )

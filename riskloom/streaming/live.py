@@ -26,7 +26,7 @@ from riskloom.operators.ordered import latest_rows, with_previous
 from riskloom.session import checkpoint
 from riskloom.sources.batches import BatchLog, KeyedTable
 from riskloom.sources.schemas import feed_types
-from riskloom.streaming.feed import IDENTITY, fixed_baseline
+from riskloom.streaming.feed import IDENTITY, fixed_baseline, thin_copies
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob, read_stream, stream_writer
 
 SECONDS_PER_DAY = 86_400
@@ -58,7 +58,7 @@ def monitor_live(
     scored = score(read_stream(spark, feed_path, feed_types(features), pace), bundles)
     remembered = [*IDENTITY, "received_at", *rules.probabilities]
     feed = (
-        scored.select(*remembered, *watched)
+        thin_copies(scored.select(*remembered, *watched))
         .withWatermark("received_at", f"{redelivery_days} days")
         .dropDuplicatesWithinWatermark(["row_id"])
     )

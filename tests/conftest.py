@@ -18,6 +18,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Test jobs are too short to repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # Far from UTC, so that any reliance on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

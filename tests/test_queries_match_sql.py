@@ -3,6 +3,7 @@
 import importlib
 import pkgutil
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,9 +24,24 @@ def _queries_with_sql():
 QUERIES_WITH_SQL = list(_queries_with_sql())
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """Start the selected queries a few at a time, since each mostly waits for its own small jobs."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_on_the_standard_tables(spark, data_dir, query, sql):
-    result, expected = query(spark, data_dir), run_sql(sql, data_dir)
+def test_on_the_standard_tables(outcomes, data_dir, query, sql):
+    expected = run_sql(sql, data_dir)
+    result, plan = outcomes[query].result()
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -63,6 +63,12 @@ def test_shuffled_arrivals_with_a_crash_end_on_the_batch_answer(spark, small_dat
     assert_same_rows(run(), run_sql(sql, small_data_dir))
 
 
+def test_bulk_redeliveries_are_thinned_before_the_shuffle(spark):
+    deliveries = spark.range(0, 9000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS row_id")
+    thinned = feed.thin_copies(deliveries).selectExpr("count_if(row_id = -1)", "count(DISTINCT row_id)")
+    assert tuple(thinned.first()) == (2, 6001)
+
+
 def test_a_baseline_is_learned_only_on_the_first_start(spark, tmp_path):
     assert pinned(spark, str(tmp_path), "baseline", lambda: (0.1, None)) == [0.1, None]
     assert pinned(spark, str(tmp_path), "baseline", lambda: "changed since") == [0.1, None]
