@@ -32,7 +32,10 @@ _checkpoint_setup = threading.Lock()
 
 def build_session(app_name: str = "riskloom") -> SparkSession:
     """Start a session with the recommended settings; ``spark-submit`` supplies the rest."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
