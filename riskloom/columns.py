@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -105,6 +105,10 @@ class ColumnRoles:
     excluded: tuple[str, ...] = ("utilization_index", "deterioration_index", "escalation_index")
     excluded_prefixes: tuple[str, ...] = ("current_", "synthetic_future_")
 
+    def with_target(self, target: str) -> ColumnRoles:
+        """Count one more column as a target, so that a model cannot learn it from itself."""
+        return replace(self, targets=(*self.targets, target.lower()))
+
     def role(self, column: str) -> str:
         """Return ``metadata``, ``target``, ``excluded`` or ``feature``, ignoring letter case."""
         name = column.lower()

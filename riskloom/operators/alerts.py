@@ -70,7 +70,7 @@ def zscore_outliers(
     keep: Sequence[str],
     rules: AlertRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """List each outlying value with the baseline that it was judged against."""
+    """List each outlying value with the baseline that it was measured against."""
     cases = {
         stats.feature: {
             "feature_value": quoted(stats.feature),

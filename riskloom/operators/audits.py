@@ -189,7 +189,7 @@ def leakage_findings(df: DataFrame, target: str, roles: ColumnRoles = COHORT_ROL
         suspicious = name != target.lower() and any(word in name for word in SUSPICIOUS_WORDS)
         return (
             column,
-            roles.role(column),
+            roles.with_target(target).role(column),
             name.startswith(LEAKING_PREFIX),
             name.startswith(PREFIXES_TO_REVIEW),
             suspicious,
