@@ -42,9 +42,14 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
