@@ -35,9 +35,9 @@ class Ragged:
 
     @classmethod
     def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:
-        """Read an array of lists of numbers; a null list is an empty row."""
+        """Read an array of lists of numbers; a null list is an empty row, and a null number is -1."""
         lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-        return cls(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
+        return cls(lists.flatten().fill_null(-1).to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
 
     @classmethod
     def side_by_side(cls, parts: Sequence[Ragged]) -> Ragged:

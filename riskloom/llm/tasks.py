@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
@@ -94,10 +95,10 @@ def computed(
 
 def with_fields(df: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns with the same names."""
-    packed = df.select(F.struct("*").alias("row"), result.alias("result"))
-    added = packed.schema["result"].dataType.names
-    others = (packed["row"][name].alias(name) for name in df.columns if name.lower() not in added)
-    return packed.select(*others, "result.*")
+    unused_name = f"_{uuid.uuid4().hex}"
+    extended = df.withColumn(unused_name, result)
+    added = extended.schema[unused_name].dataType.names
+    return extended.drop(*added).select("*", f"{unused_name}.*").drop(unused_name)
 
 
 def map_slices(
