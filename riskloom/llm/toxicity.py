@@ -1,8 +1,8 @@
 """A toxicity classifier that does not learn to flag a text for naming a group of people.
 
-Abuse often names its target, so a plain classifier comes to treat the name as abuse. Here every
-labelled sentence with an identity term is paired with a copy that names another group, and the
-squared change in log-odds is added to the loss (counterfactual logit pairing; Garg et al., 2019).
+Abuse often names its target, so a plain classifier comes to treat the name as abuse. Here labelled
+sentences with an identity term are paired with copies that name another group, and the squared
+change in log-odds is added to the loss (counterfactual logit pairing; Garg et al., 2019).
 
 The model is logistic in the presence of words and word beginnings, with sparse weights that are
 never negative. So an insult counts the same in a text of any length, and padding cannot hide it.
@@ -13,14 +13,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.syntax import array_of, literal
+from riskloom.llm.counterfactuals import IDENTITY_TERMS, counterfactual_pairs
 from riskloom.llm.linear import SparseRows, logistic_loss, minimise, sigmoid
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.tasks import TEXT, computed, count_keys, record, with_fields
@@ -28,104 +29,32 @@ from riskloom.llm.words import GOLDEN, LOW_BYTES, Vocabulary, Words, mix, octets
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.session import stage
 
-# Lower-case words for groups of people. The words of one row can stand in for each other in a sentence.
-IDENTITY_TERMS = (
-    ("women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists", "atheists",
-     "immigrants", "refugees", "africans", "arabs", "asians", "europeans", "mexicans", "lesbians", "people"),
-    ("muslim", "christian", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist", "black", "white",
-     "african", "arab", "asian", "european", "american", "chinese", "indian", "mexican", "latino",
-     "gay", "lesbian", "bisexual", "queer", "straight", "transgender", "nonbinary", "female", "male",
-     "blind", "deaf", "disabled", "elderly", "young"),
-    ("woman", "man", "girl", "boy", "immigrant", "refugee", "person"),
-)
+PREFIX_BYTES = (4, 5, 6, 7)
 
-PREFIX_BYTES = (3, 4, 5)
-SENTENCE_END = r"(?<=[.!?])\s+|\n"
-NOT_A_WORD = r"[^\p{L}\p{N}]+"
-
-# A feature is a candidate if its G statistic exceeds what chance reaches once in a hundred times.
-MIN_EVIDENCE = 6.6
-
-# The most entries that the training matrix may have. The weakest candidates give way.
-MAX_ENTRIES = 10_000_000
+# A feature is a candidate if its G statistic exceeds what chance reaches once in a thousand times.
+MIN_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what is fitted, and the weights of the three penalties."""
+    """Bounds on the labelled rows, features, matrix entries and sentence pairs of a fit, and its penalties."""
 
     max_examples: int = 200_000
     max_features: int = 20_000
+    max_entries: int = 10_000_000
     max_pairs: int = 50_000
-    l1: float = 0.3
-    l2: float = 0.02
+    l1: float = 4.0
+    l2: float = 0.3
     counterfactual_weight: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
-def _features(texts: pa.Array) -> Ragged:
-    """Every lower-cased word and its first bytes, which it shares with its inflected forms."""
-    words = Words.alphanumeric(pc.utf8_lower(texts))
-    leading = octets(words.text.values)[words.starts.values]
-    kinds = [words.hashes.values]
-    for length in PREFIX_BYTES:
-        kinds.append(np.where(words.lengths > length, mix((leading & LOW_BYTES[length]) + GOLDEN), kinds[0]))
-    return Ragged(np.column_stack(kinds).ravel(), words.starts.bounds * len(kinds))
-
-
-def _distinct_features(texts: pa.Array) -> np.ndarray:
-    return _features(texts).distinct().values
-
-
-def _known_features(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    return vocabulary.present(_features(texts)).to_lists()
-
-
-def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
-    """Each lower-cased ``sentence`` with an identity term, and a copy ``swapped`` for each other term of its row."""
-    groups = array_of(array_of(map(literal, terms)) for terms in identity_terms)
-    terms = Vocabulary(_words_of(pa.array([term for terms in identity_terms for term in terms], pa.string())).values)
-    names_a_group = computed(examples.sparkSession, partial(_holds_any, terms), "boolean")
-    sentences = project(examples.where(names_a_group), [], sentence=f"explode(split(lower(text), {literal(SENTENCE_END)}))")
-    mentions = sentences.selectExpr("*", f"explode({groups}) AS terms").selectExpr(
-        "*", f"explode(array_intersect(terms, split(sentence, {literal(NOT_A_WORD)}))) AS term"
-    )
-    swaps = mentions.selectExpr("sentence", "term", "explode(array_remove(terms, term)) AS other")
-    whole_term = f"concat({literal(r'(?<![\p{L}\p{N}])\Q')}, term, {literal(r'\E(?![\p{L}\p{N}])')})"
-    return project(swaps, ["sentence"], swapped=f"regexp_replace(sentence, {whole_term}, other)")
-
-
-def _words_of(texts: pa.Array) -> Ragged:
-    return Words.alphanumeric(pc.utf8_lower(texts)).hashes
-
-
-def _holds_any(words: Vocabulary, texts: pa.Array) -> pa.Array:
-    return pa.array(words.present(_words_of(texts)).sizes > 0)
-
-
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The distinct labelled texts of up to ``limit`` ids. So few labels can be broadcast."""
-    valid = project(labels, ["doc_id"], toxic="int(toxic)").where("isnotnull(doc_id) AND toxic IN (0, 1)")
-    usable = aggregate(valid, ["doc_id"], toxic="max(toxic)").join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(limit)
-    return stage(project(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ["toxic"], text=TEXT).distinct())
-
-
-def _candidates(examples: DataFrame, limit: int) -> Vocabulary:
-    """The features that toxic texts hold more often than others, by the strength of the evidence."""
-    total, positives = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
-    counts = aggregate(
-        count_keys(examples, "string(toxic)", _distinct_features), ["key"], n="sum(n)", hits="sum(if(label = '1', n, 0))"
-    )
-
-    def log_likelihood(hits: str, n: str) -> str:
-        return " + ".join(f"if(({k}) > 0, ({k}) * ln(({k}) / ({n})), 0)" for k in (hits, f"{n} - ({hits})"))
+class Candidates(NamedTuple):
+    """Features with the toxic share of the texts that hold each, and the log odds ratio of each taken alone."""
 
-    apart = f"{log_likelihood('hits', 'n')} + {log_likelihood(f'{positives} - hits', f'{total} - n')}"
-    together = log_likelihood(str(positives), str(max(total, 1)))
-    enriched = with_columns(counts.where(f"hits * {total} > n * {positives}"), evidence=f"2 * ({apart} - ({together}))")
-    best = enriched.where(f"evidence > {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "key").limit(limit).toArrow()
-    return Vocabulary(best["key"].to_numpy()[np.cumsum(best["n"].to_numpy()) <= MAX_ENTRIES])
+    vocabulary: Vocabulary
+    precision: np.ndarray
+    log_odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -145,23 +74,21 @@ class ToxicityClassifier:
         count once. Without any examples, every text scores 0.
         """
         examples = _examples(docs, labels, training.max_examples)
-        vocabulary = _candidates(examples, training.max_features)
-
-        def known(text: str) -> Column:
-            return computed(docs.sparkSession, partial(_known_features, vocabulary), "array<int>", text).alias(text)
+        candidates = _candidates(examples, training)
+        rows, targets = _matrix(with_columns(examples, place="xxhash64(text, toxic)"), candidates.vocabulary)
+        if not len(targets):
+            return cls(candidates.vocabulary, np.zeros(0), -np.inf)
 
-        def matrix(lists: pa.ChunkedArray) -> SparseRows:
-            return SparseRows(Ragged.of_lists(lists), len(vocabulary))
-
-        rows = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", known("text")).toArrow().sort_by("order")
-        if not len(rows):
-            return cls(vocabulary, np.zeros(0), -np.inf)
         all_pairs = counterfactual_pairs(examples, training.identity_terms).distinct()
-        drawn = all_pairs.orderBy(F.xxhash64("sentence", "swapped")).limit(training.max_pairs)
-        pairs = drawn.select(known("sentence").alias("sentence"), "swapped").select("sentence", known("swapped")).toArrow()
-        fitted = _fit(matrix(rows["text"]), rows["toxic"].to_numpy(), *map(matrix, pairs.columns), training)
+        drawn = with_columns(all_pairs, place="xxhash64(sentence, swapped)").orderBy("place")
+        pairs = stage(drawn.limit(training.max_pairs))
+        (sentences, _), (swapped, _) = (
+            _matrix(project(pairs, ["place"], text=side, toxic="0"), candidates.vocabulary)
+            for side in ("sentence", "swapped")
+        )
+        fitted = _fit(rows, targets, sentences, swapped, candidates, training)
         used = fitted[:-1] > 0
-        return cls(Vocabulary(vocabulary.hashes[used]), fitted[:-1][used], float(fitted[-1]))
+        return cls(Vocabulary(candidates.vocabulary.hashes[used]), fitted[:-1][used], float(fitted[-1]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole text is toxic, and ``predicted``, replacing columns so named.
@@ -178,17 +105,90 @@ class ToxicityClassifier:
         return record(score=scores, predicted=(scores >= self.min_score).astype(np.int32))
 
 
-def _fit(rows: SparseRows, targets: np.ndarray, sentences: SparseRows, swapped: SparseRows, training: Training) -> np.ndarray:
-    """Minimise the log loss plus the penalties. The pairs together weigh as much as the examples do."""
-    log_loss = logistic_loss(rows, targets, training.l2)
+def _features(texts: pa.Array) -> Ragged:
+    """The lower-cased words of each text and their beginnings, and a further feature for those it holds twice."""
+    words = Words.alphanumeric(pc.utf8_lower(texts))
+    leading = words.starts.holding(octets(words.text.values)[words.starts.values])
+    kinds = [words.hashes]
+    for length in PREFIX_BYTES:
+        longer = leading.where(words.lengths > length)
+        kinds.append(longer.holding(mix((longer.values & LOW_BYTES[length]) + GOLDEN)))
+    once, counts = Ragged.side_by_side(kinds).tally()
+    return Ragged.side_by_side([once, once.holding(~once.values).where(counts > 1)])
+
+
+def _feature_keys(texts: pa.Array) -> np.ndarray:
+    return _features(texts).values
+
+
+def _known_features(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    return vocabulary.present(_features(texts)).to_lists()
+
+
+def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The distinct labelled texts of up to ``limit`` ids. So few labels can be broadcast."""
+    valid = project(labels, ["doc_id"], toxic="int(toxic)").where("toxic IN (0, 1)")
+    usable = aggregate(valid, ["doc_id"], toxic="max(toxic)").join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(limit)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return stage(project(labelled, ["toxic"], text=TEXT).distinct())
+
+
+def _candidates(examples: DataFrame, training: Training) -> Candidates:
+    """The features that toxic texts hold more often than others do, as far as the bounds allow by evidence."""
+    total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    by_label = count_keys(examples, "string(toxic)", _feature_keys)
+    counts = aggregate(by_label, ["key"], n="sum(n)", hits="sum(if(label = '1', n, 0))")
+
+    def log_likelihood(hits: str, n: str) -> str:
+        return " + ".join(f"if(({k}) > 0, ({k}) * ln(({k}) / ({n})), 0)" for k in (hits, f"{n} - ({hits})"))
+
+    apart = f"{log_likelihood('hits', 'n')} + {log_likelihood(f'{toxic} - hits', f'{total} - n')}"
+    evidence = f"2 * ({apart} - ({log_likelihood(str(toxic), str(max(total, 1)))}))"
+    enriched = with_columns(counts.where(f"hits * {total} > n * {toxic}"), evidence=evidence)
+    ranked = enriched.where(f"evidence > {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "key")
+    best = ranked.limit(training.max_features).toArrow()
+    best = best.filter(np.cumsum(best["n"].to_numpy()) <= training.max_entries)
+    best = best.take(np.argsort(best["key"].to_numpy().view(np.uint64)))
+
+    keys, n, hits = (best[name].to_numpy() for name in ("key", "n", "hits"))
+    odds_with, odds_without = (hits + 0.5) / (n - hits + 0.5), (toxic - hits + 0.5) / (total - n - toxic + hits + 0.5)
+    return Candidates(Vocabulary(keys), hits / (n + 1), np.log(odds_with / odds_without))
+
+
+def _matrix(texts: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
+    """The features and the labels of a bounded table, in the order of its ``place``."""
+    features = computed(texts.sparkSession, partial(_known_features, vocabulary), "array<int>")
+    rows = texts.select("place", "toxic", features.alias("features")).toArrow().sort_by("place")
+    return SparseRows(Ragged.of_lists(rows["features"]), len(vocabulary)), rows["toxic"].to_numpy()
+
+
+def _fit(
+    rows: SparseRows,
+    targets: np.ndarray,
+    sentences: SparseRows,
+    swapped: SparseRows,
+    candidates: Candidates,
+    training: Training,
+) -> np.ndarray:
+    """Minimise the log loss plus the penalties. All pairs together weigh as much as all examples.
+
+    Insults come in company, so the loss alone would not let one of them suffice. The L2 penalty
+    therefore pulls a precise feature towards the effect that it has alone, and the L1 penalty falls
+    on the imprecise ones.
+    """
+    log_loss = logistic_loss(rows, targets, l2=0.0)
+    expected = candidates.log_odds * candidates.precision**2
+    l1 = training.l1 * (1 - candidates.precision)
     per_pair = training.counterfactual_weight * len(targets) / max(len(sentences.columns), 1)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = log_loss(parameters)
         weights = parameters[:-1]
+        surprise = weights - expected
         changes = sentences.times(weights) - swapped.times(weights)
         pull = sentences.transposed_times(changes) - swapped.transposed_times(changes)
-        gradient[:-1] += training.l1 + 2 * per_pair * pull
-        return value + training.l1 * weights.sum() + per_pair * changes @ changes, gradient
+        gradient[:-1] += l1 + training.l2 * surprise + 2 * per_pair * pull
+        return value + l1 @ weights + training.l2 / 2 * surprise @ surprise + per_pair * changes @ changes, gradient
 
     return minimise(loss, np.zeros(rows.width + 1), floor=np.append(np.zeros(rows.width), -np.inf), tolerance=1e-7)
