@@ -15,12 +15,16 @@ from riskloom.operators.frames import aggregate, computed_summary, project, with
 from riskloom.operators.joins import BROADCAST_ROWS, null_safe_join, salted_left_join
 from riskloom.operators.metrics import score_histogram
 from riskloom.operators.ordered import search_sorted
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, row_count
 
 # Newton's method doubles its correct digits with every step, so a step this small is the last.
 FINAL_STEP = 1e-6
 LONGEST_STEP = 4.0
 MAX_NEWTON_STEPS = 100
+FIRST_GUESS = {"slope": 1.0, "intercept": 0.0, "slope_step": 0.0, "intercept_step": 0.0, "lowest_loss": 1e300}
+
+# Knots become constants of the plan, so a curve may have no more than this.
+MAX_KNOTS = 200_000
 
 
 @dataclass(frozen=True)
@@ -31,21 +35,21 @@ class IsotonicMap:
     knot_y: Sequence[float] = ()
 
     @classmethod
-    def fit(cls, scores: DataFrame) -> IsotonicMap:
+    def fit(cls, scores: DataFrame, max_knots: int = MAX_KNOTS) -> IsotonicMap:
         """Fit by least squares, with tied probabilities pooled first. No rows give no knots.
 
         Only the ends of level stretches become knots; their number grows like the cube root of the rows.
         """
-        points = project(
-            score_histogram(scores),
-            ["score"],
-            weight="double(positives + negatives)",
-            rate="positives / (positives + negatives)",
-        )
-        if points.isEmpty():
+        histogram = score_histogram(scores)
+        if not row_count(histogram):
             return cls()
+        rows = "double(positives + negatives)"
+        points = project(histogram, ["score"], weight=rows, rate=f"positives / {rows}")
         model = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="weight").fit(points)
-        return cls(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
+        knot_x = model.boundaries.toArray().tolist()
+        if len(knot_x) > max_knots:
+            raise ValueError(f"The isotonic curve has {len(knot_x)} knots; round the scores or raise max_knots.")
+        return cls(knot_x, model.predictions.toArray().tolist())
 
     def transform(self, df: DataFrame, column: str, output: str) -> DataFrame:
         """Add the curve's value at ``column``; null for a null value or a curve without knots."""
@@ -80,11 +84,17 @@ class PlattScaling:
 
     @classmethod
     def fit(cls, scores: DataFrame) -> PlattScaling:
-        """Fit one curve to all rows, which must hold both classes."""
-        fitted = fit_platt(with_columns(scores, _everyone="true"), ["_everyone"]).first()
-        if fitted is None or fitted.slope is None:
-            raise ValueError("Platt calibration needs validation rows of both classes.")
-        return cls(fitted.slope, fitted.intercept)
+        """Fit one curve to all rows, which must hold both classes, with one aggregate per Newton step."""
+        points, guess = _points(scores, []), FIRST_GUESS
+        for _ in range(MAX_NEWTON_STEPS):
+            trials = with_columns(points, **{name: literal(value) for name, value in guess.items()})
+            moved = _newton_step(trials, list(guess)).collect()
+            if not moved or moved[0].slope is None:
+                raise ValueError("Platt calibration needs validation rows of both classes.")
+            guess = moved[0].asDict()
+            if max(abs(guess["slope_step"]), abs(guess["intercept_step"])) <= FINAL_STEP:
+                return cls(guess["slope"], guess["intercept"])
+        raise RuntimeError(f"Platt calibration did not settle within {MAX_NEWTON_STEPS} steps.")
 
     def probability(self, raw_prob: str) -> str:
         """SQL for the calibrated probability."""
@@ -102,19 +112,9 @@ def fit_platt(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     They minimise the summed log loss plus half the squared slope. All groups take their Newton
     steps together, one aggregation per step, so a large group is shared among tasks like any other.
     """
-    points = project(score_histogram(scores, by), by, hits="positives", n="positives + negatives", x=logit("score"))
-    has_both_classes = "sum(hits) BETWEEN 1 AND sum(n) - 1"
-    fits = aggregate(
-        points,
-        by,
-        row_count="sum(n)",
-        positives="sum(hits)",
-        slope=f"if({has_both_classes}, 1D, NULL)",
-        intercept=f"if({has_both_classes}, 0D, NULL)",
-        slope_step="0D",
-        intercept_step="0D",
-        lowest_loss="double('inf')",
-    )
+    points = _points(scores, by)
+    first_guess = {name: literal(value) for name, value in FIRST_GUESS.items()}
+    fits = aggregate(points, by, row_count="sum(n)", positives="sum(hits)", **first_guess)
     few_groups = fits.count() <= BROADCAST_ROWS
     still_moving = f"greatest(abs(slope_step), abs(intercept_step)) > {literal(FINAL_STEP)}"
     for _ in range(MAX_NEWTON_STEPS):
@@ -127,8 +127,15 @@ def fit_platt(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     raise RuntimeError(f"Platt calibration did not settle within {MAX_NEWTON_STEPS} steps.")
 
 
+def _points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    return project(score_histogram(scores, by), by, hits="positives", n="positives + negatives", x=logit("score"))
+
+
 def _newton_step(trials: DataFrame, state: Sequence[str]) -> DataFrame:
-    """Move each group one Newton step on, or half its last step back if that raised the loss."""
+    """Move each group one Newton step on, or half its last step back if that raised the loss.
+
+    A group that lacks a class gets nulls.
+    """
     z = "(slope * x + intercept)"
     error, curvature = f"(n * {sigmoid(z)} - hits)", f"n * {sigmoid(z)} * {sigmoid(f'-{z}')}"
     sums = aggregate(
@@ -140,12 +147,13 @@ def _newton_step(trials: DataFrame, state: Sequence[str]) -> DataFrame:
         h_slope=f"sum({curvature} * x * x) + 1",
         h_mixed=f"sum({curvature} * x)",
         h_intercept=f"sum({curvature})",
+        has_both_classes="sum(hits) BETWEEN 1 AND sum(n) - 1",
     )
     directions = project(
         sums,
         [*state, "loss"],
-        slope_pull="h_mixed * g_intercept - h_intercept * g_slope",
-        intercept_pull="h_mixed * g_slope - h_slope * g_intercept",
+        slope_pull="if(has_both_classes, h_mixed * g_intercept - h_intercept * g_slope, NULL)",
+        intercept_pull="if(has_both_classes, h_mixed * g_slope - h_slope * g_intercept, NULL)",
         determinant="h_slope * h_intercept - h_mixed * h_mixed",
     )
     resistance = f"greatest(determinant, hypot(slope_pull, intercept_pull) / {literal(LONGEST_STEP)})"

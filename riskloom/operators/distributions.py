@@ -18,7 +18,7 @@ from riskloom.functions.syntax import array_of, constant_array, double_array, li
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.operators.joins import BROADCAST_ROWS, salted_left_join
 from riskloom.operators.ordered import running_totals
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, row_count
 
 EACH_ROW_ONCE: Mapping[str, str] = {"n": "1L"}
 
@@ -125,20 +125,33 @@ def percentile_rank(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     The rank ascends from 1, is shared by ties as their mean, and is divided by the number of
     non-missing values. A missing value has no rank. Counts have few distinct values and get their
-    ranks by broadcast; a column with more takes a salted shuffle join.
+    ranks from one broadcast; a column with more takes a salted shuffle join.
     """
-    cumulated = cumulate(value_histogram(df, list(columns)))
-    ranks = checkpoint(
-        project(cumulated, ["feature"], _value="value", rank="(n_running - (n - 1) / 2) / n_total")
-    )
+    histogram = value_histogram(df, list(columns))
+    ranks = project(cumulate(histogram), ["feature"], _value="value", rank="(n_running - (n - 1) / 2) / n_total")
+    attach = _ranks_from_one_broadcast if row_count(histogram) <= BROADCAST_ROWS else _ranks_column_by_column
+    return project(attach(df, ranks, columns), [*df.columns, *columns.values()])
+
+
+def _ranks_from_one_broadcast(df: DataFrame, ranks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    in_each_column = array_of(f"max(if(feature = {literal(column)}, rank, NULL))" for column in columns)
+    lookup = F.broadcast(checkpoint(aggregate(ranks, ["_value"], _ranks=in_each_column)))
+    for position, (column, output) in enumerate(columns.items()):
+        joined = with_columns(df, _value=f"double({quoted(column)})").join(lookup, "_value", "left")
+        df = with_columns(joined, **{output: f"_ranks[{position}]"}).drop("_ranks")
+    return df
+
+
+def _ranks_column_by_column(df: DataFrame, ranks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    ranks = checkpoint(ranks)
     distinct_values = dict(ranks.groupBy("feature").count().collect())
-    ranked, shuffled_before = df, False
+    shuffled_before = False
     for column, output in sorted(columns.items(), key=lambda item: -distinct_values.get(item[0], 0)):
         lookup = project(ranks.where(f"feature = {literal(column)}"), ["_value"], **{output: "rank"})
-        ranked = with_columns(ranked, _value=f"double({quoted(column)})")
+        df = with_columns(df, _value=f"double({quoted(column)})")
         if distinct_values.get(column, 0) <= BROADCAST_ROWS:
-            ranked = ranked.join(F.broadcast(lookup), "_value", "left")
+            df = df.join(F.broadcast(lookup), "_value", "left")
         else:
-            ranked = salted_left_join(checkpoint(ranked) if shuffled_before else ranked, lookup, ["_value"], ROW_KEYS)
+            df = salted_left_join(checkpoint(df) if shuffled_before else df, lookup, ["_value"], ROW_KEYS)
             shuffled_before = True
-    return project(ranked, [*df.columns, *columns.values()])
+    return df

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.syntax import quoted
 from riskloom.operators.frames import aggregate, computed_summary, project
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, row_count
 
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -69,12 +69,14 @@ def salted_left_join(
     )
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def lookup_join(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], max_rows: int = BROADCAST_ROWS, spread: Sequence[str] = ()
+) -> DataFrame:
     """Left-join a derived table: by broadcast if it turns out small, and with salting otherwise."""
     stored = checkpoint(lookup)
-    if stored.count() <= max_rows:
+    if row_count(stored) <= max_rows:
         return null_safe_join(df, F.broadcast(stored), on, "left")
-    return salted_left_join(df, stored, on)
+    return salted_left_join(df, stored, on, spread)
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

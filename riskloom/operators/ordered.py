@@ -20,6 +20,7 @@ from riskloom.functions.draws import Draws
 from riskloom.functions.syntax import column_list, constant_array, literal, quoted
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.operators.joins import null_safe_join
+from riskloom.session import row_count
 
 # Tables up to UNCUT_ROWS rows form one segment. Beyond that, the number of segments and their
 # size both grow with the square root of the rows: 10^10 rows give about 3,000 segments.
@@ -64,7 +65,7 @@ class _Cuts:
 def _find_cuts(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts:
     parts = [*map(quoted, by), *order]
     sort_key = f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})"
-    rows = df.count()
+    rows = row_count(df)
     if rows <= UNCUT_ROWS:
         return _Cuts(sort_key, [], "false")
 
@@ -149,9 +150,9 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_<column>`` from the row just before in the same group, in one shuffle.
 
-    ``order`` holds ascending numeric expressions that do not tie inside a group. Every cut is the
-    key of a real row, so that row is also lent to the next segment as its predecessor. ``df`` is
-    read several times, so pass a scan or a checkpoint.
+    ``order`` holds ascending numbers, flags or text; rows of a group that tie in it must agree in
+    ``columns``. Every cut is the key of a real row, so that row is also lent to the next segment as
+    its predecessor. ``df`` is read several times, so pass a scan or a checkpoint.
     """
     cuts = _find_cuts(df, by, order)
     placed = cuts.assign(df)

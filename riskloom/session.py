@@ -6,12 +6,15 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -21,6 +24,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles longer methods, which whole-stage code for a wide table can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -28,6 +32,7 @@ RECOMMENDED_SETTINGS = {
 MIN_ROWS_PER_FILE = 10_000
 
 _checkpoint_setup = threading.Lock()
+_rows_written: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "riskloom") -> SparkSession:
@@ -62,7 +67,25 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it where the loss of an executor cannot take it."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    written = Observation()
+    stored = df.observe(written, F.expr("count(1) AS rows")).checkpoint()
+    _rows_written[stored] = written
+    return stored
+
+
+def row_count(df: DataFrame) -> int:
+    """Count the rows of ``df``. A checkpoint was counted while it was written, and needs no further job."""
+    known = _rows_written[df].get if df in _rows_written else {}
+    return known["rows"] if "rows" in known else df.count()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while it is in use. Its lineage stays, and no files are left behind."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
 
 
 def stage(df: DataFrame, expected_rows: int = 0) -> DataFrame:
