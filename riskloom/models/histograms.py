@@ -1,0 +1,132 @@
+"""The arithmetic of one boosting round: what a shard of rows adds to it, and the tree that the sums imply.
+
+Gradients are rounded to a binary grid, on which sums are exact. So a tree does not depend on how
+the rows are divided into shards, or on the order in which their sums arrive.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GRID = 2.0**-20
+
+# The arrays ``bins`` (a row per example, a column per feature), ``label``, ``weight``, ``key`` and ``margin``.
+Shard = dict[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How a single tree is grown."""
+
+    max_depth: int = 5
+    learning_rate: float = 0.05
+    row_sample: float = 0.8
+    column_sample: float = 0.8
+    min_child_weight: float = 1.0
+    l1: float = 0.0
+    l2: float = 1.0
+    max_bins: int = 64
+
+    def pull(self, gradient: np.ndarray) -> np.ndarray:
+        """The descent that a sum of gradients asks for, after the L1 penalty."""
+        return gradient.clip(-self.l1, self.l1) - gradient
+
+    def gain(self, sums: np.ndarray) -> np.ndarray:
+        return self.pull(sums[0]) ** 2 / np.maximum(sums[1] + self.l2, GRID)
+
+
+class BinnedTree:
+    """One round's tree over binned features. The root is node 1, and node n has the children 2n and 2n + 1."""
+
+    def __init__(self, settings: TreeSettings, n_features: int, seed: tuple[int, int]):
+        generator = np.random.default_rng(seed)
+        self.settings = settings
+        self.columns = np.sort(generator.permutation(n_features)[: max(int(settings.column_sample * n_features), 1)])
+        self.row_multiplier = generator.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        size = 2 ** (settings.max_depth + 1)
+        self.is_split = np.zeros(size, bool)
+        self.feature, self.last_left_bin = np.zeros((2, size), np.intp)
+        self.sums = np.zeros((2, size))
+
+    @property
+    def covers(self) -> np.ndarray:
+        return self.sums[1]
+
+    @property
+    def values(self) -> np.ndarray:
+        """The penalised Newton step of every node."""
+        settings = self.settings
+        return settings.learning_rate * settings.pull(self.sums[0]) / np.maximum(self.covers + settings.l2, GRID)
+
+    def reach(self, bins: np.ndarray) -> np.ndarray:
+        """The deepest node so far of every row."""
+        nodes, rows = np.ones(len(bins), np.intp), np.arange(len(bins))
+        while (moves := self.is_split[nodes]).any():
+            nodes += moves * (nodes + (bins[rows, self.feature[nodes]] > self.last_left_bin[nodes]))
+        return nodes
+
+    def steps(self, bins: np.ndarray) -> np.ndarray:
+        return self.values[self.reach(bins)]
+
+    def samples(self, keys: np.ndarray) -> np.ndarray:
+        """Which rows this round learns from, by their random 64-bit keys."""
+        return (keys.view(np.uint64) * self.row_multiplier) >> 11 < self.settings.row_sample * 2**53
+
+    def histograms(self, nodes: np.ndarray, shard: Shard) -> np.ndarray:
+        """Sum the log loss's gradient and curvature over the sampled rows of ``nodes``, by node, column and bin."""
+        slot_of = np.full(len(self.is_split), -1)
+        slot_of[nodes] = np.arange(len(nodes))
+        slots = slot_of[self.reach(shard["bins"])]
+        rows = np.flatnonzero((slots >= 0) & self.samples(shard["key"]))
+        prob, weight = 1 / (1 + np.exp(-shard["margin"][rows])), shard["weight"][rows]
+        derivatives = np.rint([weight * (prob - shard["label"][rows]) / GRID, weight * prob * (1 - prob) / GRID]) * GRID
+
+        width = self.settings.max_bins
+        first_cells = slots[rows] * width
+        sums = np.empty((2, len(nodes), len(self.columns), width))
+        for column, bins in enumerate(shard["bins"][rows].T[self.columns]):
+            cells = first_cells + bins
+            for order, derivative in enumerate(derivatives):
+                sums[order, :, column] = np.bincount(cells, derivative, len(nodes) * width).reshape(-1, width)
+        return sums
+
+    def grow(self, summed_over_shards: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Split level by level. Only the lighter of two siblings is summed; the other is the rest of their parent."""
+        nodes = np.array([1])
+        sums = summed_over_shards(nodes)
+        self.sums[:, 1] = sums[:, 0, 0].sum(axis=1)
+        for depth in range(1, self.settings.max_depth + 1):
+            was_split = self._split(nodes, sums)
+            if depth == self.settings.max_depth or not was_split.any():
+                return
+            left = 2 * nodes[was_split]
+            lighter = left + (self.covers[left + 1] < self.covers[left])
+            summed = summed_over_shards(lighter)
+            nodes, sums = np.append(lighter, lighter ^ 1), np.hstack([summed, sums[:, was_split] - summed])
+
+    def _split(self, nodes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Give each node its best split, if one lowers the loss and leaves both children enough weight."""
+        settings = self.settings
+        left = sums.cumsum(axis=3).reshape(2, len(nodes), -1)
+        right = self.sums[:, nodes, None] - left
+        allowed = np.minimum(left[1], right[1]) >= max(settings.min_child_weight, GRID)
+        gains = (settings.gain(left) + settings.gain(right)) * allowed
+        each, best = np.arange(len(nodes)), gains.argmax(axis=1)
+        self.is_split[nodes] = gains[each, best] > settings.gain(self.sums[:, nodes]) + GRID
+        columns, self.last_left_bin[nodes] = np.divmod(best, settings.max_bins)
+        self.feature[nodes] = self.columns[columns]
+        self.sums[:, 2 * nodes], self.sums[:, 2 * nodes + 1] = left[:, each, best], right[:, each, best]
+        return self.is_split[nodes]
+
+
+def advanced(trees: list[BinnedTree], shard: Shard) -> Shard:
+    """The shard with the steps of further trees added to its margins."""
+    return shard | {"margin": sum((tree.steps(shard["bins"]) for tree in trees), shard["margin"])}
