@@ -6,13 +6,14 @@ never see half a batch, and applying a complete batch again does nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.operators.frames import project, small_table
+from riskloom.functions.syntax import quoted
+from riskloom.operators.frames import project, small_table, with_columns
 from riskloom.operators.joins import null_safe_join
 from riskloom.operators.ordered import latest_rows
 from riskloom.sources import files
@@ -20,6 +21,12 @@ from riskloom.sources import files
 # A keyed table is written out in full after this many batches of changes, to keep reads short.
 CHANGES_PER_SNAPSHOT = 16
 
+# A bucketed log merges this many runs of one size into a run of the next. A run has a power of two
+# of buckets, as many as keep them below ROWS_PER_BUCKET rows, up to 2^HASH_BITS.
+RUNS_PER_MERGE = 8
+ROWS_PER_BUCKET = 50_000
+HASH_BITS = 16
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -28,6 +35,7 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: StructType
+    _written_here: set[int] = field(default_factory=set, init=False)
 
     def batches(self) -> list[int]:
         """List the numbers of the complete batches in ascending order."""
@@ -35,30 +43,99 @@ class BatchLog:
         return sorted(int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
 
     def has(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+        return files.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
 
-    def append(self, df: DataFrame, batch: int) -> None:
+    def append(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store a batch, unless it is complete already."""
         if not self.has(batch):
-            writer = project(df, self.schema.names).write.mode("overwrite")
+            writer = project(df, [*self.schema.names, *partition_by]).write.mode("overwrite")
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._folder(batch))
+            writer.partitionBy(list(partition_by)).parquet(self.folder(batch))
+            self._written_here.add(batch)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Read the given batches, or all complete ones."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        return self.read_folders([self.folder(batch) for batch in (self.batches() if batches is None else batches)])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def retain(self, is_needed: Callable[[int], bool]) -> None:
+        """Remove the batches that this object wrote and that are no longer needed. Those of earlier runs stay."""
+        for batch in [batch for batch in self._written_here if not is_needed(batch)]:
+            files.remove_folder(self.spark, self.folder(batch))
+            self._written_here.remove(batch)
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
         return f"{self.path}/batch-{batch:010d}"
 
 
+class BucketedLog:
+    """Rows that arrive in batches 0, 1, 2 and so on, and are looked up by one key without reading them all.
+
+    Each batch is stored as a run that is divided into hash buckets of the key. Every eighth run takes
+    in the seven before it, every 64th the 63 before it, and so on. So the number of runs, and the
+    number of times that a row is rewritten, grow with the logarithm of the batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, spread: str):
+        self._runs = BatchLog(spark, path, schema)
+        self._hash = f"shiftrightunsigned(xxhash64({quoted(key)}), {64 - HASH_BITS})"
+        self._order = ["_bucket", key, spread]
+        self._buckets: dict[int, dict[int, str]] = {}
+
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Read, from the batches before the given one, the buckets in which the keys of ``wanted`` lie."""
+        self._buckets = {run: self._buckets.get(run) or self._list_buckets(run) for run in _runs_before(before)}
+        is_divided = any(len(buckets) > 1 for buckets in self._buckets.values())
+        hashes = [row[0] for row in wanted.selectExpr(self._hash).distinct().collect()] if is_divided else None
+        return self._runs.read_folders([path for run in self._buckets.values() for path in _touched(run, hashes)])
+
+    def append(self, rows: DataFrame, batch: int, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Store a batch, unless it is complete already. ``compact`` may thin out the rows of runs that are merged."""
+        if self._runs.has(batch):
+            return
+        before, after = _runs_before(batch), _runs_before(batch + 1)
+        if merged := [run for run in before if run not in after]:
+            rows = project(rows, self._runs.schema.names).unionByName(self._runs.read(merged))
+        bits = min((rows.count() // ROWS_PER_BUCKET).bit_length(), HASH_BITS)
+        # A bucket's number is a 1 followed by the leading bits of its hashes.
+        bucket = f"{2**bits} + shiftright({self._hash}, {HASH_BITS - bits})"
+        placed = with_columns(compact(rows) if compact and merged else rows, _bucket=bucket)
+        # Ranges, unlike hashes, share the bucket of a very frequent key among tasks.
+        self._runs.append(placed.repartitionByRange(*self._order) if bits else placed, batch, ["_bucket"])
+        self._runs.retain(lambda run: run in before or run in after)
+
+    def _list_buckets(self, run: int) -> dict[int, str]:
+        folders = files.matching(self._runs.spark, f"{self._runs.folder(run)}/_bucket=*")
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
+def _runs_before(batch: int) -> list[int]:
+    """The runs that together hold all earlier batches, each named by the last batch in it."""
+    runs, span = [], 1
+    while batch:
+        while batch % (span * RUNS_PER_MERGE) == 0:
+            span *= RUNS_PER_MERGE
+        runs.append(batch - 1)
+        batch -= span
+    return runs
+
+
+def _touched(buckets: dict[int, str], hashes: Collection[int] | None) -> list[str]:
+    if len(buckets) < 2:
+        return list(buckets.values())
+    bits = max(buckets).bit_length() - 1
+    return [buckets[number] for number in {2**bits + (h >> HASH_BITS - bits) for h in hashes} & buckets.keys()]
+
+
 class KeyedTable:
     """A table with one row per key: the last full snapshot, overlaid with the changes since.
 
-    Superseded batches are never read again and are left to the storage's retention rules.
+    A new snapshot leaves the one before it for readers and replays. Older batches are removed if
+    this object wrote them, and otherwise left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
@@ -94,6 +171,8 @@ class KeyedTable:
         else:
             pending = self._changes.read(changes).unionByName(tagged)
             self._snapshots.append(self._overlay(self._snapshots.read(snapshot), pending), batch)
+            for log in (self._snapshots, self._changes):
+                log.retain(lambda written: written >= snapshot[0])
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """Name the last snapshot, as a list of one or none, and the changes made after it."""

@@ -42,7 +42,8 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     """Read a Parquet table, or header CSV if the path ends in ``.csv``.
 
     CSV headers are lower-cased, codes stay text so that they keep leading zeros, and other types
-    are inferred. CSV rows without a ``row_id`` are numbered in file order.
+    are inferred. Quoted fields may hold line breaks. A file whose header differs from the others'
+    is refused; ``ingest`` loads such deliveries. CSV rows without a ``row_id`` are numbered in file order.
     """
     require_path(spark, path)
     df = _scan_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
@@ -60,14 +61,18 @@ def is_csv(path: str) -> bool:
 
 
 def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    # Records that span lines keep a file from being split among tasks, so they are allowed only where a
+    # line leaves a quote open.
+    open_quotes = spark.read.text(path).where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    options = {**CSV_OPTIONS, "enforceSchema": "false", "multiLine": not open_quotes.isEmpty()}
     types = {}
-    for header, inferred in spark.read.options(**CSV_OPTIONS, inferSchema="true").csv(path).dtypes:
+    for header, inferred in spark.read.options(**options, inferSchema="true").csv(path).dtypes:
         name = header.lower()
         declared = SNAPSHOT_TYPES.get(name, inferred)
         # A label may be a rating or 0/1, and a count that was filled with a median may be a fraction.
         keeps_inferred = name == "label" or (inferred == "double" and declared in ("int", "bigint"))
         types[name] = inferred if keeps_inferred else declared
-    return spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(ddl(types)).csv(path)
+    return spark.read.options(**options, mode="FAILFAST").schema(ddl(types)).csv(path)
 
 
 def with_file_position(

@@ -1,7 +1,8 @@
 """Streams over the monitoring feed, which delivers prepared snapshots at least once.
 
 No row is too late for these jobs, so they remember the id of every row they pass on. On a large
-feed that needs the RocksDB state store, which ``build_session`` selects.
+feed that needs the RocksDB state store, which ``build_session`` selects. Numbers have the types of
+the files at hand; for a folder that starts empty, ``column_types`` can declare them.
 """
 
 from __future__ import annotations
@@ -60,12 +61,13 @@ def score_arrivals(
     output_dir: str,
     rules: AlertRules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
+    column_types: str | None = None,
 ) -> StreamJob:
     """Score each arriving snapshot once, flag critical risks, and append to ``scores``."""
     bundles = load_models(spark, *model_dirs)
     rules = replace(rules, outcomes=[bundle.outcome for bundle in bundles])
     features = [name for bundle in bundles for name in bundle.features]
-    scored = score(read_stream(spark, feed_path, feed_types(features), pace), bundles)
+    scored = score(read_stream(spark, feed_path, feed_types(features), pace, column_types), bundles)
     scores = project(scored, [*IDENTITY, *rules.probabilities], is_critical_alert=rules.is_critical)
     return append_to_table(drop_redeliveries(thin_copies(scores)), output_dir, "scores", pace)
 
@@ -86,17 +88,23 @@ def alert_on_outliers(
     output_dir: str,
     rules: AlertRules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
+    column_types: str | None = None,
 ) -> StreamJob:
     """Append each snapshot that is far from the training baseline to ``outlier_alerts``, once."""
     baseline = fixed_baseline(spark, cohort_path, output_dir)
-    feed = read_stream(spark, feed_path, feed_types(stats.feature for stats in baseline), pace)
+    feed = read_stream(spark, feed_path, feed_types(stats.feature for stats in baseline), pace, column_types)
     outliers = flag_outliers(feed, baseline, rules).where("is_outlier")
     alerts = outliers.select(*IDENTITY, "outlier_count", "outlier_details")
     return append_to_table(drop_redeliveries(thin_copies(alerts)), output_dir, "outlier_alerts", pace)
 
 
 def track_feature_drift(
-    spark: SparkSession, feed_path: str, cohort_path: str, output_dir: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    feed_path: str,
+    cohort_path: str,
+    output_dir: str,
+    pace: Pace = CATCH_UP,
+    column_types: str | None = None,
 ) -> StreamJob:
     """Keep each quarter's PSI of the key features current in ``feature_drift``.
 
@@ -108,7 +116,7 @@ def track_feature_drift(
         return asdict(BaselineBins.fit(filter_split(read_table(spark, cohort_path), "train"), KEY_FEATURES))
 
     bins = BaselineBins(**pinned(spark, output_dir, "drift_baseline", learn))
-    feed = read_stream(spark, feed_path, feed_types(KEY_FEATURES), pace).where("isnotnull(snapshot_date)")
+    feed = read_stream(spark, feed_path, feed_types(KEY_FEATURES), pace, column_types).where("isnotnull(snapshot_date)")
     dated = project(feed, ["row_id", *KEY_FEATURES], quarter_start="trunc(snapshot_date, 'quarter')")
     tally = bins.tally(drop_redeliveries(thin_copies(dated)), ["quarter_start"])
     table = KeyedTable(

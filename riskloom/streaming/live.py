@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.functions.dates import day_nulls_last
+from riskloom.functions.syntax import literal
 from riskloom.models.bundle import load_models
 from riskloom.models.scoring import score
 from riskloom.operators.alerts import (
@@ -23,8 +25,9 @@ from riskloom.operators.alerts import (
 from riskloom.operators.frames import project, with_columns
 from riskloom.operators.joins import salted_left_join
 from riskloom.operators.ordered import latest_rows, with_previous
-from riskloom.session import checkpoint
-from riskloom.sources.batches import BatchLog, KeyedTable
+from riskloom.session import cached
+from riskloom.sources import files
+from riskloom.sources.batches import BatchLog, BucketedLog
 from riskloom.sources.schemas import feed_types
 from riskloom.streaming.feed import IDENTITY, fixed_baseline, thin_copies
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob, read_stream, stream_writer
@@ -42,43 +45,61 @@ def monitor_live(
     redelivery_days: int = 30,
     rules: AlertRules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
+    column_types: str | None = None,
 ) -> StreamJob:
     """Append outlier, spike and critical alerts to ``alerts`` with the batch that brings the row.
 
     Alerts are never revised. ``patients`` remembers only each patient's newest snapshot, so an older
     one that arrives later can be an outlier or critical but is never a spike. A patient is forgotten
-    after ``idle_days`` without an arrival. ``received_at`` is the time of first arrival, so a row
-    that lags the feed by more than ``redelivery_days`` is taken for a redelivery.
+    once the feed's ``received_at`` is ``idle_days`` past their last arrival.
+
+    No row is too old to be checked. A row id is remembered for ``redelivery_days`` from the moment
+    that this job first saw it, and a copy that comes within that time raises nothing.
     """
     bundles = load_models(spark, *model_dirs)
     rules = replace(rules, outcomes=[bundle.outcome for bundle in bundles])
     baseline = fixed_baseline(spark, cohort_path, output_dir)
     watched = [stats.feature for stats in baseline]
     features = [*watched, *(name for bundle in bundles for name in bundle.features)]
-    scored = score(read_stream(spark, feed_path, feed_types(features), pace), bundles)
+    scored = score(read_stream(spark, feed_path, feed_types(features), pace, column_types), bundles)
     remembered = [*IDENTITY, "received_at", *rules.probabilities]
     feed = (
-        thin_copies(scored.select(*remembered, *watched))
-        .withWatermark("received_at", f"{redelivery_days} days")
+        with_columns(thin_copies(scored.select(*remembered, *watched)), seen_at="current_timestamp()")
+        .withWatermark("seen_at", f"{redelivery_days} days")
         .dropDuplicatesWithinWatermark(["row_id"])
     )
-    patients = KeyedTable(spark, f"{output_dir}/patients", scored.select(remembered).schema, ["patient_id"])
+    patient_schema = project(scored, remembered, batch="0L").schema
+    patients = BucketedLog(spark, f"{output_dir}/patients", patient_schema, "patient_id", spread="row_id")
     alerts = BatchLog(spark, f"{output_dir}/alerts", _alert_schema(scored, rules))
 
+    def still_remembered(stored: DataFrame, now: int | None) -> DataFrame:
+        is_idle = f"unix_seconds(received_at) < bigint({literal(now)}) - {idle_days * SECONDS_PER_DAY}"
+        return latest_rows(stored, ["patient_id"], ["batch"]).where(f"({is_idle}) IS NOT TRUE")
+
     def handle(rows: DataFrame, batch: int) -> None:
-        arrivals = checkpoint(rows)
-        now = arrivals.selectExpr("max(unix_seconds(received_at))").first()[0]
-        if now is None:
-            return
-        known = patients.read(before=batch)
-        paired = _with_predecessors(arrivals, known, rules)
-        alerts.append(alert_report(flag_paired(paired, baseline, rules), rules), batch)
-        is_idle = f"unix_seconds(received_at) < {now - idle_days * SECONDS_PER_DAY}"
-        patients.upsert(_newest_snapshots(arrivals, known, is_idle), batch, removed=is_idle)
+        with cached(rows) as arrivals:
+            size, latest = arrivals.selectExpr("count(*)", "max(unix_seconds(received_at))").first()
+            before, now = _advance_clock(spark, output_dir, batch, latest)
+            arrived = project(arrivals.where("isnotnull(patient_id)"), remembered, batch=f"{batch}L")
+            ids = arrived.select("patient_id").distinct()
+            stored = patients.look_up(ids, batch).join(ids, "patient_id", "left_semi")
+            with cached(still_remembered(stored, before)) as known:
+                if size:
+                    paired = _with_predecessors(arrivals, known, rules)
+                    alerts.append(alert_report(flag_paired(paired, baseline, rules), rules), batch)
+                patients.append(_newest_snapshots(arrived, known), batch, lambda merged: still_remembered(merged, now))
 
     return StreamJob(stream_writer(feed, output_dir, "alerts", pace).foreachBatch(handle).start(), alerts.read)
 
 
+def _advance_clock(spark: SparkSession, output_dir: str, batch: int, latest: int | None) -> tuple[int | None, ...]:
+    """Record the feed's time after this batch, and return its time before and after. A replay gets the same."""
+    before = json.loads(files.read_note(spark, f"{output_dir}/_progress/clock-{(batch - 1) % 2}.json") or "null")
+    now = before if latest is None else latest
+    files.write_note(spark, f"{output_dir}/_progress/clock-{batch % 2}.json", json.dumps(now))
+    return before, now
+
+
 def _alert_schema(scored: DataFrame, rules: AlertRules) -> StructType:
     schema = scored.select(*IDENTITY, *rules.probabilities).schema
     for flag, details in zip(FLAGS, DETAILS):
@@ -91,7 +112,7 @@ def _with_predecessors(arrivals: DataFrame, known: DataFrame, rules: AlertRules)
     place = f"struct({day_nulls_last('snapshot_date')} AS day, row_id)"
     newest = project(known, ["patient_id"], _place=place, **{f"_{prob}": prob for prob in rules.probabilities})
     joined = salted_left_join(arrivals, newest, ["patient_id"], spread=["row_id"])
-    placed = checkpoint(with_columns(joined, is_stale=f"({place} <= _place) IS TRUE"))
+    placed = with_columns(joined, is_stale=f"({place} <= _place) IS TRUE")
     paired = with_previous(placed, ["patient_id", "is_stale"], history_order(placed), rules.probabilities)
     return with_columns(
         paired,
@@ -102,10 +123,8 @@ def _with_predecessors(arrivals: DataFrame, known: DataFrame, rules: AlertRules)
     )
 
 
-def _newest_snapshots(arrivals: DataFrame, known: DataFrame, is_idle: str) -> DataFrame:
-    """Give the newest snapshot and last arrival of every patient who arrived or has gone idle."""
-    arrived = arrivals.where("isnotnull(patient_id)").select(known.columns)
-    returning = known.join(arrived.select("patient_id").distinct(), "patient_id", "left_semi")
-    candidates = returning.unionByName(arrived).unionByName(known.where(is_idle))
-    newest = latest_rows(candidates, ["patient_id"], history_order(known), last_arrival="max(received_at)")
-    return with_columns(newest, received_at="last_arrival")
+def _newest_snapshots(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Give the newest snapshot and the last arrival of every patient who arrived."""
+    totals = {"last_arrival": "max(received_at)", "last_batch": "max(batch)"}
+    newest = latest_rows(arrived.unionByName(known), ["patient_id"], history_order(known), **totals)
+    return with_columns(newest, received_at="last_arrival", batch="last_batch")

@@ -12,8 +12,10 @@ from typing import Any, NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from riskloom.operators.frames import require_columns
+from riskloom.columns import numeric_columns
+from riskloom.operators.frames import project, require_columns
 from riskloom.sources import files
 from riskloom.sources.batches import KeyedTable
 from riskloom.sources.schemas import ddl
@@ -43,13 +45,23 @@ class StreamJob(NamedTuple):
         return self.read()
 
 
-def read_stream(spark: SparkSession, path: str, types: Mapping[str, str], pace: Pace) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, with the declared column types."""
+def read_stream(
+    spark: SparkSession, path: str, types: Mapping[str, str], pace: Pace, column_types: str | None = None
+) -> DataFrame:
+    """Follow a folder of Parquet files, or read a single file, for the columns in ``types``.
+
+    A number has the type that it has in the files already there, so filled counts may be doubles.
+    For a folder that starts empty, ``column_types`` declares such columns, as in ``"a double, b int"``.
+    """
     require_path(spark, path)
     # Spark reads a declared column that the files lack as null, which would pass for missing.
     # A folder that is still empty has nothing to check.
     with suppress(AnalysisException):
-        require_columns(spark.read.parquet(path), types, f"The stream from {path}")
+        present = spark.read.parquet(path)
+        require_columns(present, types, f"The stream from {path}")
+        types = {**types, **dict(project(present, (name for name in numeric_columns(present) if name in types)).dtypes)}
+    if column_types:
+        types = {**types, **{field.name: field.dataType.simpleString() for field in StructType.fromDDL(column_types)}}
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is spelt as a pattern.
         folder, slash, name = path.rpartition("/")

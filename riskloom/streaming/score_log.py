@@ -14,8 +14,8 @@ from riskloom.operators.histories import latest_scores
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.metrics import additive_metrics, labelled_scores
 from riskloom.operators.ordered import latest_rows, with_previous
-from riskloom.session import checkpoint
-from riskloom.sources.batches import BatchLog, KeyedTable
+from riskloom.session import cached
+from riskloom.sources.batches import BucketedLog, KeyedTable
 from riskloom.sources.schemas import SCORE_LOG_TYPES
 from riskloom.streaming.runner import CATCH_UP, Pace, StreamJob, read_stream, stream_writer, upsert_to_table
 
@@ -86,40 +86,39 @@ def maintain_spike_alerts(
     """Keep ``spike_alerts`` true to each patient's whole history, in whatever order it arrives.
 
     Histories live in the table ``history``, because one patient's rows may not fit in one task's
-    state. A new row can only change the verdict on itself and on the row that now follows it, so
-    only those are inserted, revised or withdrawn.
+    state; a batch reads only the buckets of its own patients. A new row can only change the verdict
+    on itself and on the row that now follows it, so only those are inserted, revised or withdrawn.
     """
     known = _read_scores(spark, log_path, pace).where("isnotnull(patient_id)")
     scores = known.select("row_id", "patient_id", "snapshot_date", *rules.probabilities)
-    history = BatchLog(spark, f"{output_dir}/history", scores.schema)
+    history = BucketedLog(spark, f"{output_dir}/history", scores.schema, "patient_id", spread="row_id")
     alerts = KeyedTable(spark, f"{output_dir}/spike_alerts", StructType.fromDDL(SPIKE_SCHEMA), ["row_id"])
 
-    def revise(arrivals: DataFrame, batch: int) -> None:
-        history.append(arrivals, batch)
-        rows = _with_possible_neighbours(history, batch)
-        paired = with_previous(
-            rows, ["patient_id"], history_order(rows), ["row_id", "is_new", *rules.probabilities]
-        )
-        verdicts = flag_spikes(paired, rules).where("if(is_new, is_risk_spike, previous_is_new)")
-        alerts.upsert(verdicts, batch, removed="NOT is_risk_spike")
+    def revise(new_rows: DataFrame, batch: int) -> None:
+        with cached(new_rows) as arrivals, cached(_with_possible_neighbours(arrivals, history, batch)) as rows:
+            carried = ["row_id", "is_new", *rules.probabilities]
+            paired = with_previous(rows, ["patient_id"], history_order(rows), carried)
+            verdicts = flag_spikes(paired, rules).where("if(is_new, is_risk_spike, previous_is_new)")
+            alerts.upsert(verdicts, batch, removed="NOT is_risk_spike")
+            history.append(arrivals, batch)
 
     writer = stream_writer(scores, output_dir, "spike_alerts", pace)
     return StreamJob(writer.foreachBatch(revise).start(), alerts.read)
 
 
-def _with_possible_neighbours(history: BatchLog, batch: int) -> DataFrame:
-    """Read a batch, marked ``is_new``, together with the stored rows that can lie next to its rows.
+def _with_possible_neighbours(arrivals: DataFrame, history: BucketedLog, batch: int) -> DataFrame:
+    """Give the arrivals, marked ``is_new``, together with the stored rows that can lie next to them.
 
     Those are a patient's rows from the date of their oldest arrival on, and the last one before it.
     The rest of a history is reduced away before the shuffle, however long it is.
     """
-    arrivals = with_columns(history.read([batch]), is_new="true")
-    earlier = [number for number in history.batches() if number < batch]
-    if not earlier:
-        return arrivals
+    new = with_columns(arrivals, is_new="true")
+    if batch == 0:
+        return new
     day = day_nulls_last("snapshot_date")
     patients = aggregate(arrivals, ["patient_id"], oldest_arrival=f"min({day})")
-    stored = lookup_join(history.read(earlier), patients, ["patient_id"]).where("isnotnull(oldest_arrival)")
-    slotted = project(stored, history.schema.names, slot=f"if({day} >= oldest_arrival, row_id, NULL)")
+    stored = lookup_join(history.look_up(arrivals, batch), patients, ["patient_id"], spread=["row_id"])
+    slot = f"if({day} >= oldest_arrival, row_id, NULL)"
+    slotted = project(stored.where("isnotnull(oldest_arrival)"), arrivals.columns, slot=slot)
     neighbours = latest_rows(slotted, ["patient_id", "slot"], history_order(slotted))
-    return checkpoint(arrivals.unionByName(project(neighbours, history.schema.names, is_new="false")))
+    return new.unionByName(project(neighbours, arrivals.columns, is_new="false"))

@@ -2,11 +2,14 @@
 
 import csv
 import io
+import re
 from datetime import date
 from math import inf
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import small_table
@@ -15,7 +18,7 @@ from riskloom.queries.inputs import load, paths
 from riskloom.sources import batches
 from riskloom.sources.extracts import parse_lines
 from riskloom.sources.tables import read_table, report_name
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, physical_plan, rows
 
 LINES = "file_id long, line_no long, line_text string"
 
@@ -94,6 +97,28 @@ def test_plain_csv_gets_lower_case_names_text_codes_and_row_numbers(spark, tmp_p
     assert rows(table) == [("7", "00101", 2.5, inf, 1, 1), ("8", "00103", None, 1.5, 0, 2)]
 
 
+def test_a_quoted_line_break_does_not_start_a_row(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text('patient_id,note,label\na,"unsure,\nsee b",High\nb,,Low\n')
+    ratings = read_table(spark, f"{tmp_path}/ratings.csv")
+    assert rows(ratings) == [("a", "unsure,\nsee b", "High", 1), ("b", None, "Low", 2)]
+
+
+@pytest.mark.parametrize("columns", [["patient_id", "label"], ["label"]])
+def test_csv_files_with_different_column_orders_are_refused(spark, tmp_path, columns):
+    (tmp_path / "1.csv").write_text("patient_id,label\na,High\n")
+    (tmp_path / "2.csv").write_text("label,patient_id\nLow,b\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_table(spark, f"{tmp_path}/*.csv", columns).collect()
+
+
+def test_lines_are_parsed_without_a_shuffle_even_with_automatic_broadcasts_off(spark, small_data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not re.search(r"\bExchange", physical_plan(parse_lines(load(spark, small_data_dir, "extract_lines"))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_reports_are_named_after_their_label():
     assert report_name("individual alerts", "Test Dataset") == "individual_alerts_test_dataset"
 
@@ -115,3 +140,22 @@ def test_a_keyed_table_ignores_replays_and_half_written_batches(spark, tmp_path,
         history.append(expected)
         assert dict(table.read().collect()) == expected
     assert dict(table.read(before=3).collect()) == history[2]
+
+
+def test_a_bucketed_log_finds_every_row_across_merges_replays_and_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "RUNS_PER_MERGE", 2)
+    monkeypatch.setattr(batches, "ROWS_PER_BUCKET", 40)
+    everything = spark.range(0, 600, numPartitions=1).selectExpr("id", "if(id % 3 = 0, NULL, id % 50) AS key")
+
+    def opened():
+        return batches.BucketedLog(spark, str(tmp_path), everything.schema, "key", spread="id")
+
+    opened().append(everything.where("id < 100"), 0)
+    log = opened()
+    for batch in range(6):
+        log.append(everything.where(f"id div 100 = {batch}"), batch)
+    wanted = "key IS NULL OR key = 7"
+    for before in (5, 6):
+        found = opened().look_up(everything.where(wanted), before)
+        assert rows(found.where(wanted)) == rows(everything.where(f"id < {100 * before} AND ({wanted})"))
+    assert sorted(int(run.name[-2:]) for run in tmp_path.iterdir()) == [0, 3, 4, 5]

@@ -12,9 +12,10 @@ from riskloom.models.bundle import ModelBundle, save_models
 from riskloom.models.trees import Forest, Node
 from riskloom.operators.cleaning import MedianImputer
 from riskloom.queries import monitoring_sql, streams, streams_sql
+from riskloom.sources import batches
 from riskloom.sources.tables import table_path
 from riskloom.streaming import feed, live, score_log
-from riskloom.streaming.runner import Pace, pinned
+from riskloom.streaming.runner import CATCH_UP, Pace, pinned, read_stream
 from tests.helpers import assert_same_rows, rows, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -63,6 +64,35 @@ def test_shuffled_arrivals_with_a_crash_end_on_the_batch_answer(spark, small_dat
     assert_same_rows(run(), run_sql(sql, small_data_dir))
 
 
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "ROWS_PER_BUCKET", 150)
+    table = pq.read_table(table_path(data_dir, "scored_snapshots"))
+    order = np.random.default_rng(0).permutation(table.num_rows)
+    patients = table["patient_id"].to_pandas()
+    last = patients[patients.map(patients.value_counts()) == 3].index[0]
+    for part in [*np.array_split(order[order != last], 19), [last]]:
+        _deliver(tmp_path / "inbox", table.take(part))
+
+    look_up, looked_up = batches.BucketedLog.look_up, []
+
+    def recording(*arguments):
+        looked_up.append(look_up(*arguments))
+        return looked_up[-1]
+
+    monkeypatch.setattr(batches.BucketedLog, "look_up", recording)
+    job = score_log.maintain_spike_alerts(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", pace=FILE_BY_FILE)
+    assert_same_rows(job.result(), run_sql(streams_sql.STREAM_RISK_SPIKES, data_dir))
+    assert len(looked_up) == 19 and looked_up[-1].count() < table.num_rows / 5
+    assert len(list((tmp_path / "output" / "history").iterdir())) == 6
+
+
+def test_a_stream_takes_number_types_from_its_files_or_from_the_caller(spark, tmp_path):
+    guessed = {"a": "bigint", "b": "bigint"}
+    assert read_stream(spark, str(tmp_path), guessed, CATCH_UP, "b double").dtypes == [("a", "bigint"), ("b", "double")]
+    _deliver(tmp_path, pa.table({"a": [1.5], "b": [2], "other": [3]}))
+    assert read_stream(spark, str(tmp_path), guessed, CATCH_UP).dtypes == [("a", "double"), ("b", "bigint")]
+
+
 def test_bulk_redeliveries_are_thinned_before_the_shuffle(spark):
     deliveries = spark.range(0, 9000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS row_id")
     thinned = feed.thin_copies(deliveries).selectExpr("count_if(row_id = -1)", "count(DISTINCT row_id)")
@@ -84,6 +114,25 @@ def test_the_live_monitor_treats_a_backlog_like_the_batch_monitor(spark, small_d
     assert_same_rows(streams.stream_live_monitor(spark, small_data_dir), run_sql(sql, small_data_dir))
 
 
+def test_the_live_monitor_alerts_once_on_rows_however_late_they_come(spark, data_dir, tmp_path):
+    by_age = pq.read_table(table_path(data_dir, "monitor_feed")).sort_by("received_at")
+    oldest, *newer = np.array_split(np.arange(by_age.num_rows), 4)
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+
+    def run(*deliveries):
+        for part in deliveries:
+            _deliver(inbox, by_age.take(part))
+        inputs = str(inbox), table_path(data_dir, "training_cohort"), [data_dir]
+        return live.monitor_live(spark, *inputs, str(output), pace=FILE_BY_FILE).result()
+
+    run(*newer)
+    _lose_last_commit(output)
+    alerts = run(np.concatenate([oldest, newer[0]])).where("is_outlier OR is_critical_alert")
+    sql = f"""SELECT row_id, outlier_details, critical_alert_details FROM ({monitoring_sql.MONITOR_PATIENTS})
+              WHERE dataset = 'drifted_dataset' AND (is_outlier OR is_critical_alert)"""
+    assert_same_rows(alerts.select("row_id", "outlier_details", "critical_alert_details"), run_sql(sql, data_dir))
+
+
 def test_the_live_monitor_remembers_across_batches_and_forgets_idle_patients(spark, tmp_path):
     leaves = [Node(None, None, None, None, value, 1.0) for value in (-1.0, 1.0)]
     by_visits = [Node("past_visits", 1.0, 1, 2, None, 2.0), *leaves]
