@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import riskloom.queries
+from riskloom.sources.tables import OutputFolder
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 
@@ -22,10 +23,28 @@ def _queries_with_sql():
 
 
 QUERIES_WITH_SQL = list(_queries_with_sql())
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
+def plans_checked_before_writing():
+    """A job returns a scan of what it wrote, so the plan that matters is the one that it writes."""
+
+    def checked(write):
+        def check_and_write(folder, name, df):
+            assert not re.search(UNSCALABLE, physical_plan(df))
+            return write(folder, name, df)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("write_table", "write_csv"):
+            patch.setattr(OutputFolder, method, checked(getattr(OutputFolder, method)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, plans_checked_before_writing):
     """Start the selected queries a few at a time, since each mostly waits for its own small jobs."""
 
     def run(query):
@@ -44,4 +63,4 @@ def test_on_the_standard_tables(outcomes, data_dir, query, sql):
     result, plan = outcomes[query].result()
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(UNSCALABLE, plan)
