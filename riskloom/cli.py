@@ -13,6 +13,7 @@ from typing import get_origin
 from pyspark.sql import DataFrame
 
 from riskloom.plans import (
+    assessment,
     audits,
     calibration,
     dataset,
@@ -37,6 +38,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "audit-leakage": audits.audit_leakage,
     "build-development": dataset.build_development,
     "build-dataset": dataset.build_dataset,
+    "prepare": dataset.prepare_snapshots,
     "encode": dataset.encode_categories,
     "impute": dataset.impute_feed,
     "stress": dataset.build_stressed_cohort,
@@ -49,12 +51,15 @@ JOBS: dict[str, Callable[..., object]] = {
     "calibrate-log": calibration.calibrate_score_log,
     "predict": calibration.publish_predictions,
     "score": scoring.score_feed,
+    "score-snapshots": assessment.score_snapshots,
     "evaluate": scoring.evaluate_model,
     "explain": scoring.explain_models,
     "profile": risk_engine.profile_risks,
     "monitor": monitoring.monitor,
+    "assess": assessment.assess_cohort,
     "update-baseline": monitoring.update_baseline,
     "check-drift": drift.check_drift,
+    "explain-drift": drift.explain_drift,
     "run-current": systems.run_current_system,
     "run-future": systems.run_future_system,
     "stream-scores": feed.score_arrivals,

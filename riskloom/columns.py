@@ -77,8 +77,8 @@ OUTCOME_LABELS = {"current_risk": "current_risk", "future": "future_target"}
 
 
 def row_keys(df: DataFrame) -> list[str]:
-    """List the columns of ``df`` that together identify a row."""
-    return [name for name in ROW_KEYS if name in df.columns]
+    """List the columns of ``df`` that together identify a row; none if it lacks ``row_id``."""
+    return [name for name in ROW_KEYS if name in df.columns] if "row_id" in df.columns else []
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

@@ -61,3 +61,8 @@ def round_half_even(value: str, decimals: int) -> str:
 def one_decimal(value: str) -> str:
     """Print with one decimal, rounding the double's exact value half to even."""
     return f"format_number({value}, '0.0')"
+
+
+def plain_number(value: str) -> str:
+    """Print a whole number without decimals, also if it is stored as a double."""
+    return f"if({value} = try_cast({value} AS bigint), string(try_cast({value} AS bigint)), string({value}))"

@@ -22,7 +22,7 @@ SCHEMAS = {
                            right_node: int, leaf_value: double, cover: double>>""",
 }
 
-# Models travel to every executor, so a folder may hold no more trees than this.
+# Models travel to every executor, so by default a folder may hold no more trees than this.
 MAX_TREES = 20_000
 
 
@@ -69,21 +69,21 @@ def save_models(spark: SparkSession, bundles: Sequence[ModelBundle], folder: str
         OutputFolder(folder).write_table(name, small_table(spark, rows, SCHEMAS[name]).coalesce(1))
 
 
-def _read_rows(spark: SparkSession, folder: str, name: str) -> list[dict]:
+def _read_rows(spark: SparkSession, folder: str, name: str, limit: int) -> list[dict]:
     path = table_path(folder, name)
     require_path(spark, path)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path).limit(MAX_TREES + 1).toArrow().to_pylist()
-    if len(rows) > MAX_TREES:
-        raise ValueError(f"{path} has more than {MAX_TREES} rows, too many to send to executors.")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path).limit(limit + 1).toArrow().to_pylist()
+    if len(rows) > limit:
+        raise ValueError(f"{path} has more than {limit} rows, too many to send to executors.")
     return rows
 
 
-def load_models(spark: SparkSession, *folders: str) -> list[ModelBundle]:
+def load_models(spark: SparkSession, *folders: str, max_trees: int = MAX_TREES) -> list[ModelBundle]:
     """Load the models of all folders, ordered by outcome; of two for one outcome the later wins."""
     bundles = {}
     for folder in folders:
-        trees = sorted(_read_rows(spark, folder, "model_trees"), key=lambda row: row["round_no"])
-        for row in _read_rows(spark, folder, "model_bundles"):
+        trees = sorted(_read_rows(spark, folder, "model_trees", max_trees), key=lambda row: row["round_no"])
+        for row in _read_rows(spark, folder, "model_bundles", max_trees):
             own_trees = [
                 [Node(*map(node.get, Node._fields)) for node in tree["nodes"]]
                 for tree in trees
@@ -100,9 +100,9 @@ def load_models(spark: SparkSession, *folders: str) -> list[ModelBundle]:
     return [bundles[outcome] for outcome in sorted(bundles)]
 
 
-def load_model(spark: SparkSession, folder: str, outcome: str) -> ModelBundle:
+def load_model(spark: SparkSession, folder: str, outcome: str, max_trees: int = MAX_TREES) -> ModelBundle:
     """Load the saved model of one outcome."""
-    for bundle in load_models(spark, folder):
+    for bundle in load_models(spark, folder, max_trees=max_trees):
         if bundle.outcome == outcome:
             return bundle
     raise LookupError(f"{folder} holds no saved model for the outcome {outcome}.")

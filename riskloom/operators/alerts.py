@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.columns import OUTCOME_LABELS, row_keys
 from riskloom.functions.dates import day_nulls_last
-from riskloom.functions.numeric import one_decimal
+from riskloom.functions.numeric import one_decimal, plain_number
 from riskloom.functions.syntax import array_of, literal, quoted
 from riskloom.operators.baselines import FeatureBaseline
 from riskloom.operators.frames import aggregate, project, stack, with_columns
@@ -51,8 +51,14 @@ DEFAULT_RULES = AlertRules()
 
 
 def history_order(df: DataFrame) -> list[str]:
-    """The order of a patient's rows: by date, unknown dates last, then by row key."""
-    return [day_nulls_last("snapshot_date"), *row_keys(df)]
+    """The order of a patient's rows: by date, unknown dates last, then by row key.
+
+    Without a key, rows of one date go by their content: future risk first, then the other
+    probabilities, the outlier flag and the split. So the order never depends on the table's layout.
+    """
+    probabilities = sorted(name for name in df.columns if name.endswith("_prob") and not name.endswith("_raw_prob"))
+    content = dict.fromkeys(["future_prob", *probabilities, "is_outlier", "data_split"])
+    return [day_nulls_last("snapshot_date"), *(row_keys(df) or (name for name in content if name in df.columns))]
 
 
 def _flag(df: DataFrame, flag: str, separator: str, findings: Iterable[tuple[str, str]]) -> DataFrame:
@@ -91,7 +97,7 @@ def flag_outliers(
     watched = [stats for stats in baseline if stats.feature in df.columns]
     limit = literal(rules.z_score)
     z_scores = f"cast({array_of(stats.z_score for stats in watched)} AS array<double>)"
-    readings = array_of(f"concat({literal(f'{stats.feature}=')}, {quoted(stats.feature)})" for stats in watched)
+    readings = array_of(f"concat({literal(f'{s.feature}=')}, {plain_number(quoted(s.feature))})" for s in watched)
     finding = f"if(abs(_z) > {limit}, concat({readings}[_i], ' (Z=', {one_decimal('_z')}, ')'), NULL)"
     return with_columns(
         df,
@@ -102,8 +108,8 @@ def flag_outliers(
 
 
 def with_previous_scores(scored: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``previous_row_id`` and the probabilities of the patient's row just before."""
-    carried = ["row_id", *rules.probabilities]
+    """Add the probabilities of the patient's row just before, and its ``previous_row_id`` if rows have ids."""
+    carried = [*row_keys(scored)[:1], *rules.probabilities]
     return with_previous(scored, ["patient_id"], history_order(scored), carried)
 
 
@@ -151,7 +157,8 @@ def flag_alerts(
     scored: DataFrame, baseline: Sequence[FeatureBaseline], rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """Add all three kinds of flag to every row of a scan or checkpoint."""
-    return flag_paired(with_previous_scores(scored, rules), baseline, rules)
+    paired = with_previous_scores(flag_outliers(scored, baseline, rules), rules)
+    return flag_critical(flag_spikes(paired, rules), rules)
 
 
 def alert_report(flagged: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:

@@ -26,14 +26,15 @@ def filter_split(
 def drop_redeliveries(feed: DataFrame, features: Sequence[str] = ()) -> DataFrame:
     """Keep each row of an at-least-once feed once; rows with the same key are exact copies.
 
-    The ``features`` cross the shuffle as one array, which for dozens of them is much cheaper than as
-    separate columns, and come back as doubles.
+    Without a row key nothing marks a row as a copy, so all rows stay. The ``features`` cross the
+    shuffle as one array, which for dozens of them is much cheaper than as separate columns, and come
+    back as doubles.
     """
-    require_columns(feed, ["row_id", *features], "Dropping redelivered rows")
+    require_columns(feed, features, "Dropping redelivered rows")
     if not features:
-        return feed.dropDuplicates(row_keys(feed))
+        return feed.dropDuplicates(row_keys(feed)) if row_keys(feed) else feed
     others = [name for name in feed.columns if name not in features]
-    packed = project(feed, others, _features=double_array(features)).dropDuplicates(row_keys(feed))
+    packed = drop_redeliveries(project(feed, others, _features=double_array(features)))
     unpacked = {name: f"_features[{i}]" for i, name in enumerate(features)}
     return project(packed, [], **{name: unpacked.get(name, quoted(name)) for name in feed.columns})
 

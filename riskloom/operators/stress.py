@@ -43,7 +43,7 @@ def stress_table(
         inflated[past(measure)] = f"{past(measure)} * {literal(factor)} * {noise}"
     counts = {name: _whole_count(name) for name in inflated}
     stressed = with_columns(with_columns(df, **inflated), **counts, data_split="'drifted'")
-    return trajectory(split_halves(stressed, draws, factors), factors)
+    return trajectory(split_halves(stressed, draws, factors, "stressed second half"), factors)
 
 
 def scale_counts(filled: DataFrame, factors: Mapping[str, float] = STRESS_FACTORS) -> DataFrame:

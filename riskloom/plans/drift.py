@@ -1,8 +1,7 @@
 """Jobs that check whether a population has moved away from the training rows.
 
-Every check compares two batches with the training split. ``test``, the cohort's test split, should
-show no drift. ``drifted`` is the feed; without a feed it is a stressed resample of the test split,
-which should show drift and so proves that the check can detect it.
+Every check compares the training split with the batch ``test``, the cohort's test split, which
+should show no drift. If there is a feed, it is a second batch, ``drifted``.
 """
 
 from __future__ import annotations
@@ -15,69 +14,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import COHORT_ROLES, row_keys
-from riskloom.functions.draws import Draws
 from riskloom.functions.numeric import round_half_even
 from riskloom.functions.syntax import literal
-from riskloom.models.bundle import ModelBundle, load_model
+from riskloom.models.bundle import ModelBundle, load_model, load_models
+from riskloom.models.explain import attribution_shift
 from riskloom.models.scoring import score
 from riskloom.operators.cleaning import drop_redeliveries, filter_split
 from riskloom.operators.drift import compare_tables, drift_verdict, prediction_drift
-from riskloom.operators.frames import computed_summary, small_table, with_columns
-from riskloom.operators.sampling import bootstrap
-from riskloom.operators.stress import stress_table
-from riskloom.session import concurrently, stage
+from riskloom.operators.frames import computed_summary, project, require_columns, union_all, with_columns
+from riskloom.session import concurrently
 from riskloom.sources.tables import OutputFolder, read_table, report_name
 
-CONTROL_BATCH_ROWS = 1500
+MEASURES = ("batch_rows", "baseline_mean", "batch_mean", "psi", "ks_stat", "ks_pvalue", "status")
 
 
-class _Populations(NamedTuple):
-    train: DataFrame
-    test: DataFrame
-    feed: DataFrame
+class _Comparison(NamedTuple):
+    """The ``MEASURES`` for each batch and compared column."""
 
+    batches: list[str]
+    rows: DataFrame
 
-def _read_populations(spark: SparkSession, cohort_path: str, feed_path: str | None) -> _Populations:
-    cohort = read_table(spark, cohort_path)
-    train, test = filter_split(cohort, "train"), filter_split(cohort, "test")
+    def where(self, condition: str) -> _Comparison:
+        return self._replace(rows=self.rows.where(condition))
+
+
+def _compare(
+    cohort: DataFrame, feed_path: str | None, features: Sequence[str], bundles: Sequence[ModelBundle] = ()
+) -> _Comparison:
+    """Compare the features and the models' probabilities at once, reading and scoring every row one time."""
+    columns = [*features, *(f"{bundle.outcome}_prob" for bundle in bundles)]
+
+    def compared(rows: DataFrame) -> DataFrame:
+        require_columns(rows, features, "The drift check")
+        return project(score(rows, bundles), [*row_keys(rows), *columns])
+
+    batches = {"test": compared(filter_split(cohort, "test"))}
     if feed_path is not None:
-        return _Populations(train, test, read_table(spark, feed_path))
-    resample = bootstrap(test, CONTROL_BATCH_ROWS, row_keys(cohort))
-    return _Populations(train, test, stage(stress_table(resample, Draws(row_keys(resample)))))
+        batches["drifted"] = drop_redeliveries(compared(read_table(cohort.sparkSession, feed_path)), columns)
+    drift = compare_tables(compared(filter_split(cohort, "train")), batches, columns)
+    return _Comparison(list(batches), computed_summary(drift.select("batch", "feature", *MEASURES)))
 
 
-def _feature_reports(populations: _Populations, features: Sequence[str], out: OutputFolder) -> DataFrame:
-    batches = {"test": populations.test, "drifted": drop_redeliveries(populations.feed, features)}
-    compared = compare_tables(populations.train, batches, features)
-    drift = computed_summary(compared.select("batch", "feature", "psi", "ks_stat", "ks_pvalue", "status"))
-    drift = with_columns(drift, ks_pvalue=round_half_even("ks_pvalue", 6))
+def _feature_reports(features: _Comparison, out: OutputFolder) -> DataFrame:
+    rounded_p = with_columns(features.rows, ks_pvalue=round_half_even("ks_pvalue", 6))
+    drift = rounded_p.select("batch", "feature", "psi", "ks_stat", "ks_pvalue", "status")
 
     def write(batch: str) -> None:
         rows = drift.where(f"batch = {literal(batch)}").drop("batch")
         rounded = with_columns(rows, **{name: round_half_even(name, 4) for name in ("psi", "ks_stat")})
         out.write_report(report_name("feature drift", batch), rounded, F.desc("psi"), "feature")
 
-    concurrently(drift.sparkSession, [partial(write, batch) for batch in batches])
+    concurrently(drift.sparkSession, [partial(write, batch) for batch in features.batches])
     return drift
 
 
-def _prediction_report(populations: _Populations, bundle: ModelBundle, out: OutputFolder) -> DataFrame:
-    train, test, feed = (score(rows, [bundle]) for rows in populations)
-    batches = {"test": test, "drifted": drop_redeliveries(feed)}
-    compared = compare_tables(train, batches, [f"{bundle.outcome}_prob"])
-    return out.write_report("prediction_drift_summary", prediction_drift(compared, list(batches)))
+def _prediction_report(scores: _Comparison, out: OutputFolder) -> DataFrame:
+    return out.write_report("prediction_drift_summary", prediction_drift(scores.rows, scores.batches))
 
 
 def report_feature_drift(
     spark: SparkSession, cohort_path: str, output_dir: str, feed_path: str | None = None
 ) -> DataFrame:
-    """Rate the drift of every feature in both batches.
+    """Rate the drift of every feature in the test split and in the feed, if there is one.
 
     Writes the reports ``feature_drift_<batch>``, largest PSI first and at four decimals, and
     returns them together with PSI and KS statistic unrounded.
     """
-    populations = _read_populations(spark, cohort_path, feed_path)
-    return _feature_reports(populations, COHORT_ROLES.features(populations.train), OutputFolder(output_dir))
+    cohort = read_table(spark, cohort_path)
+    return _feature_reports(_compare(cohort, feed_path, COHORT_ROLES.features(cohort)), OutputFolder(output_dir))
 
 
 def report_prediction_drift(
@@ -88,12 +92,12 @@ def report_prediction_drift(
     feed_path: str | None = None,
     outcome: str = "future",
 ) -> DataFrame:
-    """Compare a saved model's scores on both batches with its training scores.
+    """Compare a saved model's scores on each batch with its training scores.
 
     Writes and returns the report ``prediction_drift_summary``.
     """
-    populations = _read_populations(spark, cohort_path, feed_path)
-    return _prediction_report(populations, load_model(spark, model_dir, outcome), OutputFolder(output_dir))
+    scores = _compare(read_table(spark, cohort_path), feed_path, [], [load_model(spark, model_dir, outcome)])
+    return _prediction_report(scores, OutputFolder(output_dir))
 
 
 def check_drift(
@@ -106,18 +110,38 @@ def check_drift(
 ) -> DataFrame:
     """Run the whole drift check on a saved model's features and scores.
 
-    Writes both feature reports and the prediction summary, and writes and returns the report
-    ``drift_verdict`` with a row per batch.
+    Writes the feature reports and the prediction summary, and writes and returns the report
+    ``drift_verdict`` with a row per batch. Without a feed, only the test split is checked.
     """
     out, bundle = OutputFolder(output_dir), load_model(spark, model_dir, outcome)
-    populations = _read_populations(spark, cohort_path, feed_path)
-    drift, _, sizes = concurrently(
+    compared = _compare(read_table(spark, cohort_path), feed_path, bundle.features, [bundle])
+    is_score = f"feature = {literal(f'{outcome}_prob')}"
+    features, scores = compared.where(f"NOT {is_score}"), compared.where(is_score)
+    # Every row has a score, so the scores of a batch tell its size.
+    verdict = scores.rows.select("batch", "batch_rows").join(drift_verdict(features.rows), "batch")
+    stored, _, _ = concurrently(
         spark,
         [
-            lambda: _feature_reports(populations, bundle.features, out),
-            lambda: _prediction_report(populations, bundle, out),
-            lambda: [("test", populations.test.count()), ("drifted", drop_redeliveries(populations.feed).count())],
+            lambda: out.write_report("drift_verdict", verdict, "batch"),
+            lambda: _feature_reports(features, out),
+            lambda: _prediction_report(scores, out),
         ],
     )
-    batches = small_table(spark, sizes, "batch string, batch_rows bigint")
-    return out.write_report("drift_verdict", batches.join(drift_verdict(drift), "batch"), "batch")
+    return stored
+
+
+def explain_drift(
+    spark: SparkSession, cohort_path: str, feed_path: str, model_dirs: Sequence[str], output_dir: str
+) -> DataFrame:
+    """Find the features that moved each saved model's scores from the training rows to the feed.
+
+    A feature can drift far without moving any score, so its shift in mean Shapley value is set beside
+    its PSI. Writes and returns the report ``drift_explanation``.
+    """
+    cohort, bundles = read_table(spark, cohort_path), load_models(spark, *model_dirs)
+    features = list(dict.fromkeys(name for bundle in bundles for name in bundle.features))
+    psi = _compare(cohort, feed_path, features).rows.where("batch = 'drifted'").select("feature", "psi")
+    train, feed = filter_split(cohort, "train"), drop_redeliveries(read_table(spark, feed_path), features)
+    shifts = union_all(attribution_shift(train, feed, bundle) for bundle in bundles)
+    explained = shifts.join(F.broadcast(psi), "feature").select(*shifts.columns, "psi")
+    return OutputFolder(output_dir).write_report("drift_explanation", explained, "outcome", "shift_rank")

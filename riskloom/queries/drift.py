@@ -9,10 +9,9 @@ from riskloom.functions.numeric import round_half_even
 from riskloom.operators import drift
 from riskloom.operators.cleaning import filter_split
 from riskloom.operators.frames import project, with_columns
-from riskloom.plans.drift import check_drift, report_feature_drift, report_prediction_drift
+from riskloom.plans.drift import check_drift, explain_drift, report_feature_drift, report_prediction_drift
 from riskloom.queries.inputs import feed_by_month, load, paths, score_log
 from riskloom.session import fresh_folder
-from riskloom.sources.tables import table_path
 
 # The score log's baseline and its one batch.
 LOG_BASELINE = "data_split = 'train'"
@@ -37,9 +36,10 @@ def drift_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_drift(spark, cohort_path, data_dir, fresh_folder(spark, "drift"), feed_path)
 
 
-def drift_detector_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove the drift check on the test split, which should pass, and a stressed resample of it."""
-    return check_drift(spark, table_path(data_dir, "training_cohort"), data_dir, fresh_folder(spark, "drift"))
+def explain_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features by how far they moved each model's log-odds from the training rows to the feed."""
+    inputs = paths(data_dir, "training_cohort", "monitor_feed")
+    return explain_drift(spark, *inputs, [data_dir], fresh_folder(spark, "drift"))
 
 
 def psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,17 @@ from riskloom.operators import features, labels, sampling
 from riskloom.operators.cleaning import fill_median, filter_split
 from riskloom.operators.distributions import percentile_rank
 from riskloom.operators.frames import project, stack
+from riskloom.operators.preparation import DELIVERY_KEYS
 from riskloom.operators.stress import STRESS_FACTORS
 from riskloom.plans import dataset
-from riskloom.plans.drift import CONTROL_BATCH_ROWS
+from riskloom.plans.ingestion import ingest_extracts
 from riskloom.queries.inputs import load, paths, score_log
 from riskloom.session import fresh_folder
 from riskloom.sources.tables import table_path
 
 BY_ROW = Draws(["row_id"])
+BOOTSTRAP_ROWS = 1500
+MISSING_PAST_VALUES = " + ".join(f"if({is_finite(name)}, 0, 1)" for name in PAST_COLUMNS)
 
 
 def build_development_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,27 @@ def build_model_ready_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepare_new_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the delivered snapshots with what a build has saved, and show a digest of each row."""
+    folder = fresh_folder(spark, "new-snapshots")
+    _, encoder = dataset.build_dataset(spark, *paths(data_dir, "patient_snapshots", "risk_labels"), folder)
+    ingest_extracts(spark, table_path(data_dir, "extract_lines"), folder)
+    prepared = dataset.prepare_snapshots(spark, table_path(folder, "snapshots"), folder, folder)
+    gaps = project(load(spark, folder, "snapshots"), DELIVERY_KEYS, missing_count=MISSING_PAST_VALUES)
+    return prepared.join(gaps, list(DELIVERY_KEYS)).selectExpr(
+        *DELIVERY_KEYS,
+        "patient_id",
+        "snapshot_date",
+        "past_encounter_count_12m",
+        "past_observation_count_12m",
+        "past_medication_to_encounter_ratio",
+        *(f"{kind}_observation_count" for kind in ("past_a", "past_b", "change", "growth")),
+        "missing_count",
+        f"{len(COHORT_ROLES.features(prepared.drop(*DELIVERY_KEYS)))} AS feature_count",
+        *(f"{encoder.index_of(source)} AS {source}_index" for source in encoder.sources),
+    )
+
+
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each snapshot's stale label by its patient's ratings, and derive the 0/1 target."""
     labelled = labels.attach_labels(
@@ -79,8 +103,7 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_with_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in the past-year features with whole-table medians, and count them per row."""
     snapshots = load(spark, data_dir, "patient_snapshots")
-    gaps = " + ".join(f"if({is_finite(name)}, 0, 1)" for name in PAST_COLUMNS)
-    return fill_median(project(snapshots, ["row_id", *PAST_COLUMNS], missing_count=gaps), PAST_COLUMNS)
+    return fill_median(project(snapshots, ["row_id", *PAST_COLUMNS], missing_count=MISSING_PAST_VALUES), PAST_COLUMNS)
 
 
 def impute_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +176,7 @@ def patient_level_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of exactly 1,500 test rows, with replacement."""
     test = filter_split(load(spark, data_dir, "training_cohort"), "test")
-    drawn = sampling.bootstrap(test, CONTROL_BATCH_ROWS, ["row_id"])
+    drawn = sampling.bootstrap(test, BOOTSTRAP_ROWS, ["row_id"])
     return drawn.select("draw_no", "row_id", "patient_id", "future_target")
 
 

@@ -54,10 +54,9 @@ def test_levels_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_pat
     assert read_report(tmp_path, "dummies").dummy_name.tolist() == [dummy.name for dummy in encoder.dummies]
 
 
-def test_an_identifier_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 5)
+def test_an_identifier_is_refused_as_a_category(spark):
     with pytest.raises(ValueError, match="more than 5 levels"):
-        encoding.OneHotEncoder.fit(spark.range(6), ["id"])
+        encoding.OneHotEncoder.fit(spark.range(6), ["id"], max_levels=5)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -206,3 +205,12 @@ def test_absent_columns_are_named(spark, small_data_dir):
     snapshots = load(spark, small_data_dir, "patient_snapshots").drop("current_ed_visit_count_12m")
     with pytest.raises(ValueError, match="current_ed_visit_count_12m"):
         dataset.development_table(snapshots, None)
+
+
+def test_half_year_shares_depend_on_the_measure_and_the_purpose_not_on_the_position(spark):
+    table = spark.range(50).selectExpr("id AS row_id", "1000L AS past_x_12m", "1000L AS past_y_12m")
+
+    def halves_of_y(*arguments):
+        return rows(split_halves(table, Draws(["row_id"]), *arguments).select("row_id", "past_b_y"))
+
+    assert halves_of_y(["x", "y"]) == halves_of_y(["y"]) != halves_of_y(["y"], "another purpose")
