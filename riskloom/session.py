@@ -13,7 +13,7 @@ from typing import TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
@@ -32,7 +32,7 @@ RECOMMENDED_SETTINGS = {
 MIN_ROWS_PER_FILE = 10_000
 
 _checkpoint_setup = threading.Lock()
-_rows_written: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+_rows_written: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "riskloom") -> SparkSession:
@@ -67,16 +67,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it where the loss of an executor cannot take it."""
     shared_folder(df.sparkSession)
-    written = Observation()
-    stored = df.observe(written, F.expr("count(1) AS rows")).checkpoint()
-    _rows_written[stored] = written
+    counted = df.observe("written", F.expr("count(1) AS rows"))
+    stored = counted.checkpoint()
+    # Read from the plan, because an ``Observation`` waits for ever if a busy listener bus drops its event.
+    written = counted._jdf.queryExecution().observedMetrics().get("written")
+    if written.isDefined():
+        _rows_written[stored] = written.get().getLong(0)
     return stored
 
 
 def row_count(df: DataFrame) -> int:
     """Count the rows of ``df``. A checkpoint was counted while it was written, and needs no further job."""
-    known = _rows_written[df].get if df in _rows_written else {}
-    return known["rows"] if "rows" in known else df.count()
+    return _rows_written[df] if df in _rows_written else df.count()
 
 
 @contextmanager
