@@ -12,8 +12,8 @@ from riskloom.llm.ragged import Ragged
 # Larger slices repeat more of their chunks.
 TOKENISING_SLICE_BYTES = 2**21
 
-# A worker forgets all chunks once they take about this much memory.
-CACHE_BYTES = 2**27
+# Once its chunks take about this much memory, a worker forgets the newer half; frequent chunks come early.
+CACHE_BYTES = 80 * 2**20
 BYTES_PER_ENTRY = 128
 
 ID_TYPE = np.dtype("<i4")
@@ -48,10 +48,15 @@ class ChunkTokenizer(ABC):
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
         if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
+            while self._cache_bytes > CACHE_BYTES // 2:
+                self._cache_bytes -= _entry_bytes(*self._cache.popitem())
         found = list(map(self._cache.get, chunks))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for place, ids in zip(missing, self.encode_chunks([chunks[place] for place in missing]), strict=True):
             found[place] = self._cache[chunks[place]] = ids
-            self._cache_bytes += BYTES_PER_ENTRY + len(chunks[place]) + len(ids)
+            self._cache_bytes += _entry_bytes(chunks[place], ids)
         return found
+
+
+def _entry_bytes(chunk: bytes, ids: bytes) -> int:
+    return BYTES_PER_ENTRY + len(chunk) + len(ids)

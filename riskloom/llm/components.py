@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.llm.groups import with_group_values
-from riskloom.llm.tasks import ship_package
+from riskloom.llm.tasks import prepare_workers
 from riskloom.operators.frames import aggregate, project
 from riskloom.session import stage
 
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     The number of links never grows, no node's neighbours have to meet in one task, and every round
     is written to the shared folder.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     edges = _contracted(project(links.where("a != b"), [], child="greatest(a, b)", parent="least(a, b)"))
     while not _is_forest_of_stars(edges):
         edges = _contracted(_small_star(_contracted(_large_star(edges))))

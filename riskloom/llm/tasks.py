@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -22,6 +23,12 @@ from riskloom.operators.frames import aggregate, project
 from riskloom.session import fresh_folder
 from riskloom.sources import files
 
+Batch = TypeVar("Batch")
+
+# The JVM and the worker each hold copies of a batch, and Spark's default size suits short rows.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
+
 # Work arrays are many times larger than their text, so batches are cut into slices of this size.
 SLICE_BYTES = 2**19
 
@@ -32,8 +39,10 @@ _shipped = WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound Arrow batches unless the session does, and send the library's source to the executors once."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext in _shipped:
             return
@@ -65,6 +74,13 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = end
 
 
+def _tidily(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Hand back freed memory after each batch. Workers outlive their tasks, and Arrow's pool would keep it."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def record(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Combine equally long arrays into an array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -81,11 +97,11 @@ def computed(
 
     The kernel is broadcast with the model that it is bound to, so a worker loads it only once.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for rows in slices(batch, limit):
                 yield shared.value(batch[rows])
 
@@ -105,11 +121,11 @@ def map_slices(
     df: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:
     """Like :func:`computed`, for a kernel that takes whole rows with a ``text`` and returns any number of rows."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(kernel)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for rows in slices(batch["text"], limit):
                 yield shared.value(batch[rows])
 
@@ -121,13 +137,13 @@ def count_keys(docs: DataFrame, label: str, keys_of: Callable[[pa.Array], np.nda
 
     ``label`` is a non-null string expression. Keys are summed per batch before they leave Python.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for value in batch["label"].unique():
                 texts = batch["text"].filter(pc.equal(batch["label"], value))
-                for rows in slices(texts, 16 * SLICE_BYTES):
+                for rows in slices(texts, BATCH_BYTES):
                     keys, counts = _summed_keys(texts[rows], keys_of)
                     yield pa.record_batch({"label": pa.repeat(value, len(keys)), "key": keys, "n": counts})
 
