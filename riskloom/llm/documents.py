@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +43,8 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
-def collect_sample(docs: DataFrame, value: Column, max_texts: int, max_bytes: int) -> pa.Array:
-    """Compute ``value`` for a uniform sample of the distinct texts, to fit a model on.
+def bounded_sample(docs: DataFrame, value: Column, max_texts: int, max_bytes: int) -> DataFrame:
+    """Compute ``value`` for a uniform sample of the distinct texts, in one partition, to fit a model on.
 
     The sample has at most ``max_texts`` whole texts and is thinned to about ``max_bytes`` of text.
     A hash of the text decides, so the sample does not depend on the table's layout.
@@ -54,4 +53,4 @@ def collect_sample(docs: DataFrame, value: Column, max_texts: int, max_bytes: in
     share = min(max_texts / max(rows, 1), max_bytes / max(size, 1))
     drawn = project(docs.where("isnotnull(text)"), ["text"], draw="pmod(xxhash64(text), 1L << 52) / (1L << 52)")
     sample = drawn.where(F.col("draw") < share).distinct().select("draw", value.alias("value"))
-    return sample.orderBy("draw").limit(max_texts).toArrow()["value"].combine_chunks()
+    return sample.orderBy("draw").limit(max_texts).select("value").coalesce(1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.llm.documents import collect_sample
+from riskloom.llm.documents import bounded_sample
 from riskloom.llm.license_texts import LICENSES, LOOKALIKES, NOTICES, OTHER_TERMS, License
 from riskloom.llm.linear import SparseRows, minimise
 from riskloom.llm.ragged import Ragged
@@ -162,7 +162,8 @@ class LicenseScanner:
         """Train with up to ``max_paragraphs`` paragraphs of ``docs``, from a sample of so many bytes, as background."""
         templates = Templates()
         paragraphs_of = computed(docs.sparkSession, split_paragraphs, "array<string>")
-        sampled = collect_sample(docs, paragraphs_of, max_paragraphs, max_sample_bytes).flatten()
+        sample = bounded_sample(docs, paragraphs_of, max_paragraphs, max_sample_bytes)
+        sampled = sample.toArrow()["value"].combine_chunks().flatten()
         sampled = sampled.take(np.random.default_rng(0).permutation(len(sampled))[:max_paragraphs])
         is_plain = [not templates.any_in(set(held.tolist())) for held in _word_ngrams(sampled)]
         texts, targets = _labelled_paragraphs(sampled.filter(pa.array(is_plain, pa.bool_())).to_pylist())

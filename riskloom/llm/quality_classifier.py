@@ -8,6 +8,7 @@ texts on which the heuristics abstain or disagree.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.documents import collect_sample
+from riskloom.llm.documents import bounded_sample
 from riskloom.llm.linear import SparseRows, logistic_loss, minimise, sigmoid
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.tasks import computed, record, with_fields
@@ -54,6 +55,16 @@ def _examples(label_model: LabelModel, texts: pa.Array) -> pa.StructArray:
     return record(target=target, features=features.to_lists(), shares=shares.to_lists())
 
 
+def _fit_scorer(l2: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit to the bounded sample in the task that holds it, and return only the weights and the bias."""
+    if held := list(batches):
+        sample = pa.Table.from_batches(held)
+        features, shares = Ragged.of_lists(sample["features"]), Ragged.of_lists(sample["shares"])
+        rows = SparseRows(features.holding(features.values.astype(np.intp)), 2**FEATURE_BITS, shares.values)
+        fitted = minimise(logistic_loss(rows, sample["target"].to_numpy(), l2), np.zeros(rows.width + 1))
+        yield pa.record_batch({"parameters": [fitted.astype(np.float32).tobytes()]})
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
     """The log-odds that a text is clean are the bias plus the mean weight of its words' features."""
@@ -73,11 +84,10 @@ class QualityClassifier:
         """
         label_model = LabelModel.fit(docs)
         example = computed(docs.sparkSession, partial(_examples, label_model), EXAMPLE)
-        sample = collect_sample(docs, example, max_examples, max_example_bytes)
-        features, shares = (Ragged.of_lists(sample.field(name)) for name in ("features", "shares"))
-        rows = SparseRows(features.holding(features.values.astype(np.intp)), 2**FEATURE_BITS, shares.values)
-        fitted = minimise(logistic_loss(rows, sample.field("target").to_numpy(), l2), np.zeros(rows.width + 1))
-        return cls(label_model, fitted[:-1].astype(np.float32), float(fitted[-1]))
+        sample = bounded_sample(docs, example, max_examples, max_example_bytes).select("value.*")
+        fitted = sample.mapInArrow(partial(_fit_scorer, l2), "parameters binary").collect()
+        parameters = np.frombuffer(fitted[0].parameters, np.float32) if fitted else np.zeros(2**FEATURE_BITS + 1)
+        return cls(label_model, parameters[:-1], float(parameters[-1]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole text is clean, and ``kept``, replacing columns so named.

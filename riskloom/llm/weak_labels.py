@@ -91,8 +91,7 @@ class LabelModel:
     def fit(cls, docs: DataFrame) -> LabelModel:
         """Fit to the votes on all documents. Only a count for each of the 3^9 patterns of votes is collected."""
         patterns = docs.select(computed(docs.sparkSession, _vote_patterns, "long").alias("pattern"))
-        counted = patterns.groupBy("pattern").count().toArrow().sort_by("pattern")
-        codes, counts = (column.to_numpy() for column in counted.columns)
+        codes, counts = np.array(sorted(patterns.groupBy("pattern").count().collect()), np.int64).reshape(-1, 2).T
         return cls.from_votes(codes[:, None] // PLACE_VALUES % 3 - 1, counts)
 
     @classmethod

@@ -98,6 +98,6 @@ def test_verdicts_take_effect_by_broadcast_and_by_shuffle(spark, monkeypatch, br
 
 def test_a_sample_is_bounded_and_ignores_layout_and_copies(spark):
     docs = numbered(spark, [str(n % 300) for n in range(900)] + [None])
-    sample = corpus.collect_sample(docs, F.col("text"), 90, 10**6).to_pylist()
+    sample = corpus.bounded_sample(docs, F.col("text"), 90, 10**6).collect()
     assert 10 < len(sample) == len(set(sample)) <= 90
-    assert corpus.collect_sample(docs.repartition(5), F.col("text"), 90, 10**6).to_pylist() == sample
+    assert corpus.bounded_sample(docs.repartition(5), F.col("text"), 90, 10**6).collect() == sample
