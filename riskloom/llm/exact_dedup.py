@@ -10,8 +10,8 @@ records of bounded size, and every later level halves what is left.
 from __future__ import annotations
 
 import hashlib
+import json
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.syntax import constant_array
 from riskloom.llm.documents import KEY, kept_documents
 from riskloom.llm.groups import with_group_values
 from riskloom.llm.ragged import Ragged, bounds_of
@@ -34,8 +35,8 @@ BLOCKS = "doc_id long, text_hash long, origin int, position long, width long, co
 BUCKETS = 2**24
 LEVELS = 32
 
-# The most frequent contents of a probe are named ahead of the sort, so that their copies need not
-# meet in one task. Any other content is about a thousandth of the items at most.
+# The most frequent contents of a probe get the first names, ahead of the sort, so that their copies
+# need not meet in one task. Any other content is about a thousandth of the items at most.
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 3
 MAX_FREQUENT = 1024
@@ -80,15 +81,15 @@ def _identities(docs: DataFrame, block_bytes: int) -> DataFrame:
     rows = project(docs, [], **KEY, origin="spark_partition_id()", text="coalesce(text, '')")
     cut = partial(_cut_blocks, block_bytes)
     items = with_columns(map_slices(rows, cut, BLOCKS, 8 * SLICE_BYTES), copies="1L")
-    probe = map_slices(rows.sample(PROBE_FRACTION, seed=0), cut, BLOCKS)
-    finished = []
-    for level in count():
-        pairs = stage(_paired(_named(items, probe, level)))
-        finished.append(project(pairs.where("width = 1"), [*ROW, "copies", "digest"], identity="content.head"))
-        items = with_columns(pairs.where("width > 1"), width="(width + 1) div 2")
-        if items.isEmpty():
-            return union_all(finished)
-        probe = items.sample(PROBE_FRACTION, seed=0)
+    frequent_rank = _frequent_rank(map_slices(rows.sample(PROBE_FRACTION, seed=0), cut, BLOCKS))
+    levels = [stage(_paired(_named(items, frequent_rank, 0)))]
+    [most_blocks] = levels[0].selectExpr("coalesce(max(width), 1)").first()
+    for level in range(1, (most_blocks - 1).bit_length() + 1):
+        items = with_columns(levels[-1].where("width > 1"), width="(width + 1) div 2")
+        # A pair is no more frequent than its parts, so probing ends at the first level without frequent contents.
+        frequent_rank = frequent_rank and _frequent_rank(items.sample(PROBE_FRACTION, seed=0))
+        levels.append(stage(_paired(_named(items, frequent_rank, level))))
+    return project(union_all(levels).where("width = 1"), [*ROW, "copies", "digest"], identity="content.head")
 
 
 def _cut_blocks(block_bytes: int, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -110,19 +111,30 @@ def _cut_blocks(block_bytes: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _named(items: DataFrame, probe: DataFrame, level: int) -> DataFrame:
-    """Replace ``content`` by an integer ``name`` that only equal contents of this level share."""
+def _frequent_rank(probe: DataFrame) -> str | None:
+    """SQL for the place of ``content``, from 1, among the sorted frequent contents of a probe, and else for 0."""
     hits = aggregate(probe, ["content"], n="count(*)").where(f"n >= {MIN_PROBE_HITS}")
-    top = aggregate(hits.orderBy(F.desc("n"), "content").limit(MAX_FREQUENT), [], all="collect_list(content)")
-    frequent = top.selectExpr("posexplode(sort_array(all)) AS (frequent_rank, content)")
-    is_rare = "isnull(frequent_rank)"
+    top = hits.orderBy(F.desc("n"), "content").limit(MAX_FREQUENT)
+    hashes, contents = top.selectExpr(
+        "collect_list(xxhash64(content))", "to_json(sort_array(collect_list(content)))"
+    ).first()
+    if not hashes:
+        return None
+    in_order = constant_array(json.loads(contents), probe.schema["content"].dataType.simpleString())
+    may_be_frequent = f"xxhash64(content) IN ({', '.join(f'{hashed}L' for hashed in hashes)})"
+    return f"if({may_be_frequent}, array_position({in_order}, content), 0)"
+
+
+def _named(items: DataFrame, frequent_rank: str | None, level: int) -> DataFrame:
+    """Replace ``content`` by an integer ``name`` that only equal contents of this level share."""
+    is_rare = "frequent_rank = 0"
     placed = with_columns(
-        items.join(F.broadcast(frequent), "content", "left"),
+        with_columns(items, frequent_rank=frequent_rank or "0L"),
         bucket=f"pmod(if({is_rare}, xxhash64(content), xxhash64({', '.join(ROW)}, position)), {BUCKETS})",
         content=f"if({is_rare}, content, NULL)",
     )
     by_sorting = f"bigint(dense_rank() OVER (PARTITION BY bucket ORDER BY content)) * {BUCKETS} + bucket"
-    name = f"if({is_rare}, {by_sorting}, frequent_rank) * {LEVELS} + {level}"
+    name = f"if({is_rare}, {MAX_FREQUENT} + {by_sorting}, frequent_rank) * {LEVELS} + {level}"
     return project(placed, [*ROW, "position", "width", "copies", "digest"], name=name)
 
 
