@@ -1,7 +1,7 @@
 """Boosted trees as plain values, evaluated with NumPy on one Arrow batch at a time.
 
 Spelt as SQL, a few hundred trees outgrow what the JVM compiles, and Shapley values have no SQL form
-at all. This is the only model code that runs in Python workers.
+at all.
 """
 
 from __future__ import annotations
