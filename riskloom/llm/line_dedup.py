@@ -1,11 +1,11 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within one edit. All in Spark SQL.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits. All in Spark SQL.
 
-Two lines are one edit apart if deleting a word from one gives the other, or if deleting the word at
-the same place from both gives the same. So lines emit these deletion variants as hashed keys, equal
-keys are joined, and the edit distance of each match is verified on the words.
+Lines that are k edits apart become equal when at most k words are deleted from each. So lines emit
+these deletion variants as hashed keys, equal keys are joined, and the edit distance of each match is
+verified on the words. A variant is matched only with the earliest line that fits it, so a template
+with millions of instances costs as many comparisons, and not their square.
 
-One edit leaves the first or the last half of a line intact. A line that shares neither half with
-another line can have no partner, so it is spared emitting variants.
+A line that shares no block with another line can have no partner, so it is spared emitting variants.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.syntax import array_of
 from riskloom.llm.documents import KEY, with_facts
+from riskloom.llm.edits import BOTH_ENDS, block_hashes, deletion_variants, within_edits
 from riskloom.llm.groups import with_group_values
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.operators.joins import salted_left_join
@@ -29,11 +31,12 @@ UNEVEN_SPACING = ("  ", r"\t", r"\u000b", r"\u000c", r"\r")
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_units: int = 5, unit: Unit = "word") -> DataFrame:
-    """Remove every line for which the corpus holds an earlier line within ``max_edits``, 0 or 1.
+    """Remove every line for which the corpus holds an earlier line within ``max_edits``.
 
     An edit inserts, deletes or replaces a ``unit``, and the amount of white space does not count.
     Lines with fewer than ``min_units`` units only match exactly. The earlier line need not stay
-    itself, and may be in the same document.
+    itself, and may be in the same document. A line of n units that shares a block has about
+    (2n)^k / k! variants for a bound of k, so bounds above 1 are dear where lines are long.
 
     Returns a row for every input row: ``doc_id``, the remaining ``text``, ``n_lines`` before,
     ``n_removed``, and the numbers of the ``removed_lines``, from 0.
@@ -43,13 +46,13 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_units: int = 5, unit: U
     that agree in id and text are one document and get the same result. Other columns are ignored,
     and an empty table gives no rows.
     """
-    if max_edits not in (0, 1) or min_units < 2 or unit not in ("word", "character"):
-        raise ValueError("max_edits is 0 or 1, min_units at least 2, and unit 'word' or 'character'.")
+    if not 0 <= max_edits < min_units or unit not in ("word", "character"):
+        raise ValueError("max_edits lies between 0 and min_units - 1, and unit is 'word' or 'character'.")
     docs = docs.select("doc_id", "text")
-    lines = _hashed_lines(docs, min_units, unit)
+    lines = _hashed_lines(docs, max_edits, min_units, unit)
     places = _exact_repeats(lines)
     if max_edits:
-        places = places.union(_near_repeats(_lines_sharing_a_half(docs, lines, unit)))
+        places = places.union(_near_repeats(_lines_sharing_a_block(docs, lines, unit), max_edits))
     removals = stage(aggregate(places, KEY, removed="sort_array(collect_set(line_no))"))
 
     marked = project(
@@ -77,28 +80,19 @@ def _units(line: str, unit: Unit) -> str:
     return words if unit == "word" else rf"array_join(regexp_extract_all(replace({words}, ' ', '\t'), '(?s).', 0), ' ')"
 
 
-def _hashed_lines(docs: DataFrame, min_units: int, unit: Unit) -> DataFrame:
-    """A row per non-blank line, with a 128-bit hash of its content and the hashes of its halves.
-
-    Halves are taken for the line's own length and for one unit more. First halves have odd hashes.
-    """
+def _hashed_lines(docs: DataFrame, max_edits: int, min_units: int, unit: Unit) -> DataFrame:
+    """A row per non-blank line, with a 128-bit hash of its content and the hashes of its blocks."""
     lines = project(docs, ["text"], **KEY).selectExpr(
         *KEY, rf"posexplode(transform(split(text, '\n'), line -> {_units('line', unit)})) AS (line_no, units)"
     )
     counted = with_columns(lines.where("units != ''"), n="octet_length(units) - octet_length(replace(units, ' ')) + 1")
-
-    def halves(length: str) -> str:
-        first, last = (f"xxhash64(substring_index(units, ' ', {sign}int({length})))" for sign in "+-")
-        return f"{first} | 1, {last} & -2"
-
-    own, longer = halves("n div 2"), halves("n div 2 + 1")
     return stage(
         project(
             counted,
             [*KEY, "line_no"],
             content_a="xxhash64(units)",
             content_b="xxhash64(1, units)",
-            halves=f"if(n < {min_units}, NULL, if(n % 2 = 0, array({own}), array({own}, {longer})))",
+            blocks=f"if({max_edits} > 0 AND n >= {min_units}, {block_hashes('units', 'n', max_edits)}, NULL)",
         )
     )
 
@@ -108,19 +102,17 @@ def _exact_repeats(lines: DataFrame) -> DataFrame:
     return repeated.where(f"{PLACE} > earliest").select(*KEY, "line_no")
 
 
-def _lines_sharing_a_half(docs: DataFrame, lines: DataFrame, unit: Unit) -> DataFrame:
-    """The first occurrence of each line that shares a half with another one, numbered in order as ``line``."""
-    halves = project(lines, ["content_a"], half="explode(halves)", origin="spark_partition_id()")
+def _lines_sharing_a_block(docs: DataFrame, lines: DataFrame, unit: Unit) -> DataFrame:
+    """The first occurrence of each line that shares a block with another one, numbered in order as ``line``."""
+    blocks = project(lines, ["content_a"], block="explode(blocks)", origin="spark_partition_id()")
     shared = with_group_values(
-        halves, ["half"], ["content_a", "origin"], "differ", differ="min(content_a) < max(content_a)"
+        blocks, ["block"], ["content_a", "origin"], "differ", differ="min(content_a) < max(content_a)"
     )
-    sides = aggregate(shared, ["content_a"], same_start="bool_or(half % 2 != 0)", same_end="bool_or(half % 2 = 0)")
-    firsts = aggregate(lines.where("isnotnull(halves)"), CONTENT, place=f"min({PLACE})").join(sides, "content_a")
+    ends = aggregate(shared, ["content_a"], open_ends=f"int(bit_or(block & {BOTH_ENDS}))")
+    firsts = aggregate(lines.where("isnotnull(blocks)"), CONTENT, place=f"min({PLACE})").join(ends, "content_a")
     numbered = with_columns(stage(firsts.drop(*CONTENT)).orderBy("place"), line="monotonically_increasing_id()")
     wanted = stage(
-        aggregate(
-            numbered.selectExpr("*", "place.*"), KEY, wanted="collect_list(struct(line, line_no, same_start, same_end))"
-        )
+        aggregate(numbered.selectExpr("*", "place.*"), KEY, wanted="collect_list(struct(line, line_no, open_ends))")
     )
     found = with_facts(docs, wanted, extra_bytes="56 * size(wanted)").where("isnotnull(wanted)")
     with_units = f"transform(wanted, one -> struct(one, {_units('lines[one.line_no]', unit)} AS units))"
@@ -128,49 +120,15 @@ def _lines_sharing_a_half(docs: DataFrame, lines: DataFrame, unit: Unit) -> Data
     return stage(fetched.select(*KEY, "one.*", "units"))
 
 
-def _near_repeats(lines: DataFrame) -> DataFrame:
-    """The places of the lines that are one edit from an earlier line."""
-    wholes, variants = _deletion_variants(lines)
-    # All lines with the same gap at the same place match each other, so each needs only the earliest.
-    replaced = with_group_values(variants, ["with_gap"], ["line"], "n > 1", n="count(*)", other="min(line)")
-    shortened = variants.join(project(wholes, [], closed_up="whole", other="line"), "closed_up")
-    matches = replaced.select("line", "other").union(shortened.select("line", "other")).where("line != other")
-    pairs = stage(project(matches, [], line="greatest(line, other)", earlier="least(line, other)").distinct())
+def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines that are within ``max_edits`` of an earlier line."""
+    by_closed = array_of(f"min(if(closed <= {most}, line, NULL))" for most in range(max_edits + 1))
+    variants = deletion_variants(lines, max_edits)
+    met = with_group_values(variants, ["key"], ["line"], "differ", differ="min(line) < max(line)", earliest=by_closed)
+    pairs = stage(project(met, ["line"], earlier="earliest[spare]").where("earlier < line").distinct())
 
     with_earlier = salted_left_join(pairs, project(lines, [], earlier="line", before="units"), ["earlier"], ["line"])
     compared = with_columns(with_earlier.join(lines, "line"), a="split(units, ' ')", b="split(before, ' ')")
-    return compared.where(within_one_edit("a", "b")).select(*KEY, "line_no")
-
-
-def _deletion_variants(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A key for each ``whole`` line, and two for each unit deleted from the half where an edit can lie.
-
-    ``with_gap`` remembers where the unit was; ``closed_up`` is the key that the shorter line has as
-    a whole. Keys are XORs over units or neighbouring pairs, so a variant costs the same in any line.
-    """
-
-    def pair(left: str, right: str) -> str:
-        return f"xxhash64(unit[{left}], unit[{right}])"
-
-    padded = project(lines, ["line", "same_start", "same_end"], unit="split(concat(' ', units, ' '), ' ')")
-    totals = with_columns(
-        padded,
-        n="size(unit) - 2",
-        all_units="aggregate(sequence(1, size(unit) - 2), 0L, (key, i) -> key ^ xxhash64(unit[i], i))",
-        all_pairs=f"aggregate(sequence(0, size(unit) - 2), 0L, (key, i) -> key ^ {pair('i', 'i + 1')})",
-    )
-    places = "sequence(if(same_end, 1, int(n div 2) + 1), if(same_start, n, n - int(n div 2)))"
-    with_gap = "xxhash64(n, i, all_units ^ xxhash64(unit[i], i))"
-    closed_up = f"xxhash64(n - 1, all_pairs ^ {pair('i - 1', 'i')} ^ {pair('i', 'i + 1')} ^ {pair('i - 1', 'i + 1')})"
-    variants = f"inline(transform({places}, i -> struct({with_gap} AS with_gap, {closed_up} AS closed_up)))"
-    return project(totals, ["line"], whole="xxhash64(n, all_pairs)"), totals.selectExpr("line", variants)
-
-
-def within_one_edit(a: str, b: str) -> str:
-    """SQL for whether two arrays are at most one edit apart: their common start and end leave one element at most."""
-
-    def common_start(left: str, right: str) -> str:
-        return f"array_position(array_append(zip_with({left}, {right}, (x, y) -> x <=> y), false), false) - 1"
-
-    common = f"{common_start(a, b)} + {common_start(f'reverse({a})', f'reverse({b})')}"
-    return f"greatest(size({a}), size({b})) - least({common}, size({a}), size({b})) <= 1"
+    # Bound to a variable, the lines are split once and not wherever the comparison mentions them.
+    verified = f"exists(array(struct(a, b)), pair -> {within_edits('pair.a', 'pair.b', max_edits)})"
+    return compared.where(verified).select(*KEY, "line_no")

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from riskloom.llm.line_dedup import dedup_lines, within_one_edit
+from riskloom.llm.edits import within_edits
+from riskloom.llm.line_dedup import dedup_lines
 from riskloom.operators.frames import small_table
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, in_any_order, no_documents, numbered, odd_documents, prose, words
@@ -22,7 +23,8 @@ def _edit_distance(a, b):
 
 def _by_brute_force(texts, max_edits, unit):
     def matches(a, b):
-        return a == b or (min(len(a), len(b)) >= 5 and abs(len(a) - len(b)) < 2 and _edit_distance(a, b) <= max_edits)
+        comparable = min(len(a), len(b)) >= 5 and abs(len(a) - len(b)) <= max_edits
+        return a == b or (comparable and _edit_distance(a, b) <= max_edits)
 
     earlier = set()
     for doc_id, text in enumerate(texts):
@@ -48,11 +50,44 @@ def test_lines_go_exactly_if_an_earlier_one_is_within_the_bound(spark, max_edits
     assert rows(found, "doc_id") == list(_by_brute_force(texts, max_edits, unit))
 
 
-def test_the_verification_agrees_with_the_edit_distance(spark):
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_any_mix_of_edits_is_found_up_to_the_bound_and_not_beyond(spark, max_edits):
+    chance = random.Random(max_edits)
+
+    def edited(line):
+        line = list(line)
+        for _ in range(chance.randint(max_edits, max_edits + 1)):
+            place = chance.randint(0, len(line))
+            deleted, inserted = chance.choice([(1, []), (0, ["new"]), (1, ["other"])])
+            line[place : place + deleted] = inserted
+        return line
+
+    originals = [chance.choices(words(seed, 4), k=chance.randint(5, 17)) for seed in range(120)]
+    texts = [" ".join(line) for original in originals for line in (original, edited(original))]
+    chance.shuffle(texts)
+    expected = list(_by_brute_force(texts, max_edits, "word"))
+    assert 30 < sum(row[3] for row in expected) < len(originals)
+    assert rows(dedup_lines(numbered(spark, texts), max_edits), "doc_id") == expected
+
+
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
+def test_the_verification_agrees_with_the_edit_distance(spark, max_edits):
     chance = random.Random(1)
-    pairs = [tuple(chance.choices("ab", k=chance.randint(0, 5)) for _ in "ab") for _ in range(600)]
-    verified = small_table(spark, pairs, "a array<string>, b array<string>").selectExpr(within_one_edit("a", "b"))
-    assert [row[0] for row in verified.collect()] == [_edit_distance(*pair) <= 1 for pair in pairs]
+    pairs = [tuple(chance.choices("ab", k=chance.randint(0, 4 + max_edits)) for _ in "ab") for _ in range(600)]
+    table = small_table(spark, pairs, "a array<string>, b array<string>")
+    verified = table.selectExpr(within_edits("a", "b", max_edits))
+    assert [row[0] for row in verified.collect()] == [_edit_distance(*pair) <= max_edits for pair in pairs]
+
+
+def test_lines_that_extend_a_later_line_at_different_places_both_stay(spark):
+    texts = ["x a b c d e", "a b c d e y", "a b c d e", "a b z c d e"]
+    assert [row.n_removed for row in dedup_lines(numbered(spark, texts)).orderBy("doc_id").collect()] == [0, 0, 1, 1]
+
+
+@pytest.mark.parametrize("options", [{"max_edits": -1}, {"max_edits": 5}, {"unit": "byte"}])
+def test_senseless_options_are_refused(spark, options):
+    with pytest.raises(ValueError):
+        dedup_lines(no_documents(spark), **options)
 
 
 def test_odd_rows_a_very_long_line_and_a_frequent_template(spark):
