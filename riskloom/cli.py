@@ -25,7 +25,7 @@ from riskloom.plans import (
     systems,
     training,
 )
-from riskloom.session import build_session
+from riskloom.session import build_session, scratch
 from riskloom.streaming import feed, live, score_log
 from riskloom.streaming.runner import StreamJob
 
@@ -109,14 +109,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name; a stream runs until it stops."""
+    """Run the job that the arguments name, and remove the tables that it staged. A stream runs until it stops."""
     options = vars(build_parser().parse_args(argv))
     job, shown_rows = JOBS[options.pop("job")], options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if isinstance(result, StreamJob):
-        result = result.result()
-    for part in result if isinstance(result, tuple) else [result]:
-        if shown_rows and isinstance(part, DataFrame):
-            part.show(shown_rows, truncate=False)
+    spark = build_session()
+    with scratch(spark):
+        result = job(spark, **options)
+        if isinstance(result, StreamJob):
+            result = result.result()
+        for part in result if isinstance(result, tuple) else [result]:
+            if shown_rows and isinstance(part, DataFrame):
+                part.show(shown_rows, truncate=False)

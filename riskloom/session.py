@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sources import files
+
 Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
@@ -33,6 +36,7 @@ MIN_ROWS_PER_FILE = 10_000
 
 _checkpoint_setup = threading.Lock()
 _rows_written: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
 
 
 def build_session(app_name: str = "riskloom") -> SparkSession:
@@ -97,13 +101,30 @@ def stage(df: DataFrame, expected_rows: int = 0) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "staged")
+    _staged_paths.get([]).append(path)
     rows_per_core = max(math.ceil(expected_rows / spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
     df.write.option("maxRecordsPerFile", rows_per_core if expected_rows else 0).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` writes inside this block when it ends, also after an error.
+
+    Results may still read those tables, so write them out before the block ends. Blocks can be nested.
+    """
+    paths: list[str] = []
+    outer = _staged_paths.set(paths)
+    try:
+        yield
+    finally:
+        _staged_paths.reset(outer)
+        for path in paths:
+            files.remove_folder(spark, path)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
