@@ -14,7 +14,8 @@ from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.llm.quality_rules import keep_by_rules
 from riskloom.llm.queries import sequence_manifest
 from riskloom.queries.inputs import load
-from riskloom.session import stage
+from riskloom.session import fresh_folder, scratch
+from riskloom.sources.tables import table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the result of the last.
+
+    Each result is written as ``<stage>.parquet`` to ``output_dir``, which must not hold one yet and is by
+    default a new folder in the shared one. A stage's intermediate tables are removed once it has finished.
+    """
+    output_dir = output_dir or fresh_folder(spark, "corpus")
     docs = load(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        with scratch(spark):
+            apply(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
+        docs = load(spark, output_dir, name)
     return docs
