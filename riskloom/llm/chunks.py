@@ -6,15 +6,20 @@ from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.llm.ragged import Ragged
+from riskloom.llm.tasks import slices
 
 # Larger slices repeat more of their chunks.
 TOKENISING_SLICE_BYTES = 2**21
 
 # Once its chunks take about this much memory, a worker forgets the newer half; frequent chunks come early.
-CACHE_BYTES = 80 * 2**20
-BYTES_PER_ENTRY = 128
+CACHE_BYTES = 20 * 2**20
+ENTRIES = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
+
+# A tokenizer needs hundreds of bytes for each token in flight, so it gets new chunks in portions of this size.
+PORTION_BYTES = 2**15
 
 ID_TYPE = np.dtype("<i4")
 
@@ -23,8 +28,7 @@ class ChunkTokenizer(ABC):
     """A tokenizer whose result does not change if a text is cut at certain places, mostly between words."""
 
     def __init__(self) -> None:
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._cache = pa.record_batch([[], []], schema=ENTRIES)
 
     @abstractmethod
     def cuts(self, data: np.ndarray) -> np.ndarray:
@@ -42,21 +46,23 @@ class ChunkTokenizer(ABC):
         is_cut[text.bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(text.values, cuts).to_binary().dictionary_encode()
-        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.of_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        ids = Ragged.of_bytes(self._look_up(chunks.dictionary).cast(pa.large_binary()).take(chunks.indices))
         return Ragged(ids.values.view(ID_TYPE), ids.bounds[np.searchsorted(cuts, text.bounds)] // ID_TYPE.itemsize)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > CACHE_BYTES:
-            while self._cache_bytes > CACHE_BYTES // 2:
-                self._cache_bytes -= _entry_bytes(*self._cache.popitem())
-        found = list(map(self._cache.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self.encode_chunks([chunks[place] for place in missing]), strict=True):
-            found[place] = self._cache[chunks[place]] = ids
-            self._cache_bytes += _entry_bytes(chunks[place], ids)
-        return found
-
-
-def _entry_bytes(chunk: bytes, ids: bytes) -> int:
-    return BYTES_PER_ENTRY + len(chunk) + len(ids)
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Those that the cache lacks are tokenised and added to it."""
+        while self._cache.nbytes > CACHE_BYTES and len(self._cache):
+            self._cache = self._cache[: len(self._cache) // 2]
+        # The cache is probed against the chunks, so that the hash table is built for the smaller of the two.
+        asked = pc.index_in(self._cache["chunk"], value_set=chunks).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(asked >= 0)
+        rows = np.full(len(chunks), -1)
+        rows[asked[hits]] = hits
+
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._cache) + np.arange(len(missing))
+        new = chunks.take(missing)
+        portions = (new[part] for part in slices(new, PORTION_BYTES))
+        learnt = (pa.record_batch([some, self.encode_chunks(some.to_pylist())], schema=ENTRIES) for some in portions)
+        self._cache = pa.concat_batches([self._cache, *learnt])
+        return self._cache["ids"].take(rows)
