@@ -10,7 +10,8 @@ never negative. So an insult counts the same in a text of any length, and paddin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,13 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.llm.counterfactuals import IDENTITY_TERMS, counterfactual_pairs
-from riskloom.llm.linear import SparseRows, logistic_loss, minimise, sigmoid
-from riskloom.llm.ragged import Ragged
-from riskloom.llm.tasks import TEXT, computed, count_keys, record, with_fields
+from riskloom.llm.linear import Objective, SparseRows, logistic_loss, minimise, sigmoid
+from riskloom.llm.ragged import Ragged, bounds_of
+from riskloom.llm.tasks import TEXT, computed, count_keys, map_slices, record, with_fields
 from riskloom.llm.words import GOLDEN, LOW_BYTES, Vocabulary, Words, mix, octets
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.session import stage
@@ -34,15 +36,15 @@ PREFIX_BYTES = (4, 5, 6, 7)
 # A feature is a candidate if its G statistic exceeds what chance reaches once in a thousand times.
 MIN_EVIDENCE = 10.83
 
+# Each text's loss and error are rounded to a binary grid, so that their sums do not depend on how rows are divided.
+GRID = 2.0**-32
+
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on the labelled rows, features, matrix entries and sentence pairs of a fit, and its penalties."""
+    """The penalties of a fit, and its only bound: the number of labelled rows."""
 
     max_examples: int = 200_000
-    max_features: int = 20_000
-    max_entries: int = 10_000_000
-    max_pairs: int = 50_000
     l1: float = 4.0
     l2: float = 0.3
     counterfactual_weight: float = 1.0
@@ -57,6 +59,13 @@ class Candidates(NamedTuple):
     log_odds: np.ndarray
 
 
+class Swaps(NamedTuple):
+    """The distinct ways in which a swap takes features away (1) and adds others (-1), and how many pairs show each."""
+
+    differences: SparseRows
+    pairs: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityClassifier:
     """The log-odds that a text is toxic are the bias plus the weights of the features that it holds."""
@@ -74,19 +83,14 @@ class ToxicityClassifier:
         count once. Without any examples, every text scores 0.
         """
         examples = _examples(docs, labels, training.max_examples)
-        candidates = _candidates(examples, training)
-        rows, targets = _matrix(with_columns(examples, place="xxhash64(text, toxic)"), candidates.vocabulary)
-        if not len(targets):
+        total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+        candidates = _candidates(examples, total, toxic)
+        if not total:
             return cls(candidates.vocabulary, np.zeros(0), -np.inf)
 
-        all_pairs = counterfactual_pairs(examples, training.identity_terms).distinct()
-        drawn = with_columns(all_pairs, place="xxhash64(sentence, swapped)").orderBy("place")
-        pairs = stage(drawn.limit(training.max_pairs))
-        (sentences, _), (swapped, _) = (
-            _matrix(project(pairs, ["place"], text=side, toxic="0"), candidates.vocabulary)
-            for side in ("sentence", "swapped")
-        )
-        fitted = _fit(rows, targets, sentences, swapped, candidates, training)
+        swaps = _swaps(examples, candidates.vocabulary, training.identity_terms)
+        with _log_loss(examples, candidates.vocabulary) as log_loss:
+            fitted = _fit(log_loss, total, swaps, candidates, training)
         used = fitted[:-1] > 0
         return cls(Vocabulary(candidates.vocabulary.hashes[used]), fitted[:-1][used], float(fitted[-1]))
 
@@ -121,8 +125,25 @@ def _feature_keys(texts: pa.Array) -> np.ndarray:
     return _features(texts).values
 
 
-def _known_features(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    return vocabulary.present(_features(texts)).to_lists()
+def _pair_features(vocabulary: Vocabulary, pairs: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch({side: vocabulary.present(_features(pairs[side])).to_lists() for side in pairs.column_names})
+
+
+def _block(vocabulary: Vocabulary, examples: pa.RecordBatch) -> pa.RecordBatch:
+    """The features and the labels of many examples, packed into a single row."""
+    held = vocabulary.present(_features(examples["text"]))
+    arrays = {"features": held.values, "bounds": held.bounds, "toxic": examples["toxic"].to_numpy()}
+    return pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
+
+
+def _block_loss(parameters: np.ndarray, block: Row) -> np.ndarray:
+    """The log loss of a block, followed by its gradient in the weights and the bias."""
+    held = Ragged(np.frombuffer(block.features, np.int32), np.frombuffer(block.bounds, np.int64))
+    rows, targets = SparseRows(held, len(parameters) - 1), np.frombuffer(block.toxic, np.int32)
+    logits = rows.times(parameters[:-1]) + parameters[-1]
+    exact = np.array([np.logaddexp(0, logits) - targets * logits, sigmoid(logits) - targets])
+    losses, errors = np.rint(exact / GRID) * GRID
+    return np.concatenate([[losses.sum()], rows.transposed_times(errors), [errors.sum()]])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -134,9 +155,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return stage(project(labelled, ["toxic"], text=TEXT).distinct())
 
 
-def _candidates(examples: DataFrame, training: Training) -> Candidates:
-    """The features that toxic texts hold more often than others do, as far as the bounds allow by evidence."""
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+def _candidates(examples: DataFrame, total: int, toxic: int) -> Candidates:
+    """Every feature that toxic texts hold more often than others do, and more so than chance explains."""
     by_label = count_keys(examples, "string(toxic)", _feature_keys)
     counts = aggregate(by_label, ["key"], n="sum(n)", hits="sum(if(label = '1', n, 0))")
 
@@ -146,49 +166,69 @@ def _candidates(examples: DataFrame, training: Training) -> Candidates:
     apart = f"{log_likelihood('hits', 'n')} + {log_likelihood(f'{toxic} - hits', f'{total} - n')}"
     evidence = f"2 * ({apart} - ({log_likelihood(str(toxic), str(max(total, 1)))}))"
     enriched = with_columns(counts.where(f"hits * {total} > n * {toxic}"), evidence=evidence)
-    ranked = enriched.where(f"evidence > {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "key")
-    best = ranked.limit(training.max_features).toArrow()
-    best = best.filter(np.cumsum(best["n"].to_numpy()) <= training.max_entries)
-    best = best.take(np.argsort(best["key"].to_numpy().view(np.uint64)))
+    found = enriched.where(f"evidence > {MIN_EVIDENCE}").select("key", "n", "hits").toArrow()
+    found = found.take(np.argsort(found["key"].to_numpy().view(np.uint64)))
 
-    keys, n, hits = (best[name].to_numpy() for name in ("key", "n", "hits"))
+    keys, n, hits = (found[name].to_numpy() for name in ("key", "n", "hits"))
     odds_with, odds_without = (hits + 0.5) / (n - hits + 0.5), (toxic - hits + 0.5) / (total - n - toxic + hits + 0.5)
     return Candidates(Vocabulary(keys), hits / (n + 1), np.log(odds_with / odds_without))
 
 
-def _matrix(texts: DataFrame, vocabulary: Vocabulary) -> tuple[SparseRows, np.ndarray]:
-    """The features and the labels of a bounded table, in the order of its ``place``."""
-    features = computed(texts.sparkSession, partial(_known_features, vocabulary), "array<int>")
-    rows = texts.select("place", "toxic", features.alias("features")).toArrow().sort_by("place")
-    return SparseRows(Ragged.of_lists(rows["features"]), len(vocabulary)), rows["toxic"].to_numpy()
+def _swaps(examples: DataFrame, vocabulary: Vocabulary, identity_terms: Sequence[Sequence[str]]) -> Swaps:
+    """Count all pairs by the features in which their sides differ. Those come from two terms, so few kinds occur."""
+    pairs = project(counterfactual_pairs(examples, identity_terms).distinct(), [], text="sentence", swapped="swapped")
+    sides = map_slices(pairs, partial(_pair_features, vocabulary), "text array<int>, swapped array<int>")
+    changed = project(sides, [], lost="array_except(text, swapped)", gained="array_except(swapped, text)")
+    kinds = aggregate(changed, ["lost", "gained"], pairs="count(*)").orderBy("lost", "gained").toArrow()
+
+    lost, gained = Ragged.of_lists(kinds["lost"]), Ragged.of_lists(kinds["gained"])
+    columns = Ragged.side_by_side([lost, gained])
+    signs = np.where(columns.positions < lost.sizes[columns.owners], 1.0, -1.0)
+    return Swaps(SparseRows(columns, len(vocabulary), signs), kinds["pairs"].to_numpy())
+
+
+@contextmanager
+def _log_loss(examples: DataFrame, vocabulary: Vocabulary) -> Iterator[Objective]:
+    """The log loss of all examples. Their features stay cached on the executors, which send back only sums.
+
+    The cache is an RDD because many short passes read it, and a DataFrame would be planned for each.
+    """
+    per_core = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    packed = map_slices(per_core, partial(_block, vocabulary), "features binary, bounds binary, toxic binary")
+    blocks = packed.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    no_rows = SparseRows(Ragged(np.zeros(0, np.int32), bounds_of([])), len(vocabulary))
+    prior_on_bias = logistic_loss(no_rows, np.zeros(0), l2=0.0)
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = prior_on_bias(parameters)
+        sums = blocks.map(partial(_block_loss, parameters)).reduce(np.add)
+        return value + sums[0], gradient + sums[1:]
+
+    try:
+        yield loss
+    finally:
+        blocks.unpersist()
 
 
-def _fit(
-    rows: SparseRows,
-    targets: np.ndarray,
-    sentences: SparseRows,
-    swapped: SparseRows,
-    candidates: Candidates,
-    training: Training,
-) -> np.ndarray:
+def _fit(log_loss: Objective, examples: int, swaps: Swaps, candidates: Candidates, training: Training) -> np.ndarray:
     """Minimise the log loss plus the penalties. All pairs together weigh as much as all examples.
 
     Insults come in company, so the loss alone would not let one of them suffice. The L2 penalty
     therefore pulls a precise feature towards the effect that it has alone, and the L1 penalty falls
     on the imprecise ones.
     """
-    log_loss = logistic_loss(rows, targets, l2=0.0)
+    width = len(candidates.vocabulary)
     expected = candidates.log_odds * candidates.precision**2
     l1 = training.l1 * (1 - candidates.precision)
-    per_pair = training.counterfactual_weight * len(targets) / max(len(sentences.columns), 1)
+    per_pair = training.counterfactual_weight * examples / max(swaps.pairs.sum(), 1)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         value, gradient = log_loss(parameters)
         weights = parameters[:-1]
         surprise = weights - expected
-        changes = sentences.times(weights) - swapped.times(weights)
-        pull = sentences.transposed_times(changes) - swapped.transposed_times(changes)
-        gradient[:-1] += l1 + training.l2 * surprise + 2 * per_pair * pull
-        return value + l1 @ weights + training.l2 / 2 * surprise @ surprise + per_pair * changes @ changes, gradient
+        changes = swaps.differences.times(weights)
+        weighted = per_pair * swaps.pairs * changes
+        gradient[:-1] += l1 + training.l2 * surprise + 2 * swaps.differences.transposed_times(weighted)
+        return value + l1 @ weights + training.l2 / 2 * surprise @ surprise + weighted @ changes, gradient
 
-    return minimise(loss, np.zeros(rows.width + 1), floor=np.append(np.zeros(rows.width), -np.inf), tolerance=1e-7)
+    return minimise(loss, np.zeros(width + 1), floor=np.append(np.zeros(width), -np.inf), tolerance=1e-7)

@@ -1,6 +1,7 @@
 """The toxicity classifier on a corpus whose labels are biased against one group. All sentences are made up."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,11 @@ def _scores(classifier, *texts):
     return classifier.score_texts(pa.array(texts)).field("score").to_pylist()
 
 
+def _labelled(spark, toxic, clean):
+    texts = [*toxic, *clean]
+    return numbered(spark, texts), documents(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+
+
 def test_only_whole_identity_terms_are_swapped_within_their_sentence(spark):
     docs = numbered(spark, ["No one here. Women, women and womenfolk!\nNor here", "Amen.", None])
     assert rows(counterfactual_pairs(docs, [["women", "men", "people"], ["old", "young"]])) == [
@@ -55,6 +61,37 @@ def test_one_insult_counts_in_any_form_and_at_the_end_of_a_long_text(classifier)
     assert max(_scores(classifier, "", LONG_TEXT)) < 0.1
 
 
+@pytest.mark.parametrize("copies, words", [(800, 3000), (60, 6000)], ids=["many copies", "many words"])
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark, copies, words):
+    # The rant is made up of random letters. Each of its words has more evidence than any insult.
+    chance = random.Random(0)
+    rant = " ".join("".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(words))
+    insulting = [f"{prose(seed, 30)} Fine, you {INSULTS[seed % 3]}!" for seed in range(150)]
+    clean = [f"{prose(seed, 30)} Fine, you!" for seed in range(150, 1000)]
+    toxic = [*(f"{rant} {n}" for n in range(copies)), *insulting[30:]]
+    all_but_twenty = Training(max_examples=len(toxic) + len(clean[30:]) - 20)
+    fitted = ToxicityClassifier.fit(*_labelled(spark, toxic, clean[30:]), all_but_twenty)
+    assert min(_scores(fitted, *insulting[:30], rant)) > 0.5
+    assert max(_scores(fitted, *clean[:30])) < 0.1
+
+
+def test_rare_identity_terms_are_protected_beside_very_many_pairs_of_others(spark):
+    # The names of the groups are made up.
+    common, rare = [f"clan{n}" for n in range(501)], [(f"a{n}", f"b{n}") for n in range(12)]
+    toxic = [f"{term} again. {prose(seed, 10)}" for seed, (term, _) in enumerate(rare * 10)]
+    clean = [f"{common[0]} met {seed} times again. {prose(seed, 10)}" for seed in range(200, 500)]
+    training = Training(identity_terms=[common, *rare], counterfactual_weight=1e5)
+    fitted = ToxicityClassifier.fit(*_labelled(spark, toxic, clean), training)
+    targeted, others = zip(*rare)
+    assert _scores(fitted, *targeted) == pytest.approx(_scores(fitted, *others), abs=0.01)
+
+
+def test_the_model_does_not_depend_on_how_rows_are_divided(biased, classifier):
+    docs, labels = biased
+    again = ToxicityClassifier.fit(docs.repartition(3), labels, Training(identity_terms=GROUPS))
+    assert (again.weights.tolist(), again.bias) == (classifier.weights.tolist(), classifier.bias)
+
+
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark, "toxic", "score", "predicted")
     labels = documents(spark, [(1, 0), (4, 0), (6, 0), (6, 1), (7, None), (8, 5), (None, 1), (99, 1)], LABELS)
