@@ -10,12 +10,16 @@ from riskloom.llm import packing, unigram
 from riskloom.llm.byte_pairs import BytePairTokenizer
 from riskloom.llm.exact_dedup import find_exact_duplicates
 from riskloom.llm.language_id import LanguageFilters
+from riskloom.llm.lexical_search import Bm25, LexicalIndex
 from riskloom.llm.license_scan import LicenseScanner
 from riskloom.llm.line_dedup import dedup_lines
 from riskloom.llm.minmax import Similarity
 from riskloom.llm.near_dedup import find_near_duplicates
 from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.llm.quality_rules import apply_rules
+from riskloom.llm.resampling import Resampler
+from riskloom.llm.segments import HashedNgrams
+from riskloom.llm.token_counts import TokenCounter, count_tokens
 from riskloom.llm.toxicity import ToxicityClassifier
 from riskloom.operators.frames import project, with_columns
 from riskloom.queries.inputs import load
@@ -114,3 +118,23 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = project(load(spark, data_dir, "documents"), ["doc_id", "text"], held_out=HELD_OUT)
     classifier = ToxicityClassifier.fit(docs.where("NOT held_out"), load(spark, data_dir, "labels"))
     return classifier.score(docs).select("doc_id", "held_out", "score", "predicted")
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is among the tenth that is drawn."""
+    resampler = Resampler(HashedNgrams(min_words=1, max_words=1, buckets=10_000), percent=10, min_words=20, seed=2024)
+    ranked = resampler.rank(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best under BM25."""
+    index = LexicalIndex.build(load(spark, data_dir, "documents"))
+    return index.search(load(spark, data_dir, "benchmark"), k=50, scoring=Bm25(k1_tenths=20, b_percent=50))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The bytes and tokens of each document, and whether it overflows a context of 512 tokens."""
+    counter = TokenCounter.from_file(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    counted = count_tokens(load(spark, data_dir, "documents"), counter, limit=512)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")

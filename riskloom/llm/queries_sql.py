@@ -2,6 +2,7 @@
 
 _LOWER_CASED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_TERMS = rf"regexp_extract_all({_LOWER_CASED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 EXACT_DEDUP = f"""
 SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
@@ -72,3 +73,58 @@ SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_
 FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id)
 GROUP BY doc_id
 """
+
+# DuckDB has no CRC-32, so it is spelt out bit by bit with the reversed polynomial 0xEDB88320.
+_CRC32_OF_WORD = f"""xor({2**32 - 1}, list_reduce(
+    [('0x' || hex(encode(word))[2 * i + 1 : 2 * i + 2])::BIGINT FOR i IN range(strlen(word))],
+    lambda crc, byte: list_reduce(
+        range(8), lambda bits, step: xor(bits >> 1, (bits & 1) * {0xEDB88320}), xor(crc, byte)),
+    {2**32 - 1}))"""
+
+IMPORTANCE_RESAMPLING = f"""
+WITH words AS (
+    SELECT doc_id, false AS in_target, unnest({_TERMS}) AS word FROM documents
+    UNION ALL
+    SELECT NULL, true, unnest({_TERMS}) FROM benchmark
+), features AS (
+    FROM words JOIN (SELECT word, {_CRC32_OF_WORD} % 10000 AS bucket FROM words GROUP BY word) USING (word)
+), counts AS (
+    SELECT bucket, count(*) FILTER (in_target)::DOUBLE AS t, count(*) FILTER (NOT in_target)::DOUBLE AS s
+    FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weights AS (
+    SELECT doc_id, count(*) AS n, floor(sum(gain) / count(*))::BIGINT AS mean_gain
+    FROM features JOIN gains USING (bucket) WHERE NOT in_target GROUP BY doc_id
+), scored AS (
+    SELECT doc_id, coalesce(n, 0) AS n_features, coalesce(mean_gain, 0) AS weight,
+           (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform,
+           weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM documents LEFT JOIN weights USING (doc_id)
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+SELECT doc_id, n_features, weight, score, rank FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
+LEXICAL_SEARCH = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS weight,
+           weight * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n_documents // n_terms))) AS impact
+    FROM postings, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark) JOIN impacts USING (term)
+    GROUP BY item_id, doc_id HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores QUALIFY rank <= 50
+"""
