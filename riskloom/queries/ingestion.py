@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans.ingestion import export_histories, ingest_extracts, upsert_extracts
 from riskloom.queries.inputs import paths
 from riskloom.session import fresh_folder
-from riskloom.sources.tables import table_path, with_file_position
+from riskloom.sources.csv_tables import with_file_position
+from riskloom.sources.tables import table_path
 
 
 def ingest_snapshot_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.operators.frames import aggregate, project, require_columns
-from riskloom.operators.joins import lookup_join
-from riskloom.operators.ordered import running_totals
-from riskloom.session import checkpoint, stage
+from riskloom.functions.syntax import quoted
+from riskloom.operators.frames import project, require_columns
 from riskloom.sources import files
-from riskloom.sources.schemas import SNAPSHOT_TYPES, ddl
-
-# RFC 4180 quoting, no trimming, and the spellings that pandas uses for non-finite numbers.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nanValue": "nan",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-}
+from riskloom.sources.csv_tables import CSV_OPTIONS, read_csv
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,66 +26,49 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input not found: {path}")
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a Parquet table, or header CSV if the path ends in ``.csv``.
+def read_table(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    schema: StructType | str | None = None,
+    *,
+    file_format: Literal["parquet", "csv"] | None = None,
+    multiline: bool | None = None,
+    number_rows: bool = True,
+) -> DataFrame:
+    """Read ``columns`` of a Parquet table, or of header CSV if the path's ending or ``file_format`` says so.
+
+    A ``schema`` gives columns their types by name, and by default also chooses and orders them. Without
+    one, CSV types are inferred, but codes stay text so that they keep leading zeros. An absent column, or a
+    value that does not fit its type, is an error.
 
-    CSV headers are lower-cased, codes stay text so that they keep leading zeros, and other types
-    are inferred. Quoted fields may hold line breaks. A file whose header differs from the others'
-    is refused; ``ingest`` loads such deliveries. CSV rows without a ``row_id`` are numbered in file order.
+    CSV headers are lower-cased. A file whose header differs from the others' is refused; ``ingest`` loads
+    such deliveries. Quoted fields may hold line breaks, and large files are read by many tasks all the same.
+    Saying whether they are ``multiline`` saves the scan that finds out. Unless ``number_rows`` is off, CSV
+    rows without a ``row_id`` are numbered in file order.
     """
+    if file_format not in (None, "parquet", "csv"):
+        raise ValueError(f"Unknown format {file_format}; tables are parquet or csv.")
     require_path(spark, path)
-    df = _scan_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
-    if is_csv(path) and "row_id" not in df.columns and (columns is None or "row_id" in columns):
-        df = with_file_position(df, df.columns, "row_id")
+    as_csv = is_csv(path) if file_format is None else file_format == "csv"
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema or []
+    types = {field.name.lower() if as_csv else field.name: field.dataType.simpleString() for field in fields}
+    if columns is None and types:
+        columns = list(types)
+    if as_csv:
+        df = read_csv(spark, path, types or None, number_rows and (columns is None or "row_id" in columns), multiline)
+    else:
+        df = spark.read.parquet(path)
     if columns is None:
         return df
     require_columns(df, columns, f"Reading {path}")
-    return project(df, columns)
+    typed = {name: f"cast({quoted(name)} AS {kind})" for name, kind in types.items()}
+    return project(df, [], **{name: typed.get(name, quoted(name)) for name in columns})
 
 
 def is_csv(path: str) -> bool:
-    """Whether a path names CSV rather than Parquet."""
-    return path.rstrip("/").lower().endswith(".csv")
-
-
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Records that span lines keep a file from being split among tasks, so they are allowed only where a
-    # line leaves a quote open.
-    open_quotes = spark.read.text(path).where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    options = {**CSV_OPTIONS, "enforceSchema": "false", "multiLine": not open_quotes.isEmpty()}
-    types = {}
-    for header, inferred in spark.read.options(**options, inferSchema="true").csv(path).dtypes:
-        name = header.lower()
-        declared = SNAPSHOT_TYPES.get(name, inferred)
-        # A label may be a rating or 0/1, and a count that was filled with a median may be a fraction.
-        keeps_inferred = name == "label" or (inferred == "double" and declared in ("int", "bigint"))
-        types[name] = inferred if keeps_inferred else declared
-    return spark.read.options(**options, mode="FAILFAST").schema(ddl(types)).csv(path)
-
-
-def with_file_position(
-    scan: DataFrame, keep: Sequence[str], output: str, file_column: str | None = None
-) -> DataFrame:
-    """Number the rows of a text or CSV scan from 1, by file name and then by place in the file.
-
-    With ``file_column``, that column names the file and every file is numbered on its own. Tasks
-    count their own blocks, and only the sizes of the blocks are shuffled.
-    """
-    located = stage(
-        project(
-            scan,
-            keep,
-            _file="_metadata.file_path",
-            _block="_metadata.file_block_start",
-            _serial="monotonically_increasing_id()",
-        )
-    )
-    block = ["_file", "_block"]
-    sizes = checkpoint(aggregate(located, block, n="count(*)", first="min(_serial)"))
-    counted = running_totals(sizes, ["_file"] if file_column else [], block, {"n": "n"})
-    shifts = project(counted, block, _shift="n_running - n + 1 - first")
-    added = {output: "_serial + _shift"} | ({file_column: "_file"} if file_column else {})
-    return project(lookup_join(located, shifts, block), keep, **added)
+    """Whether a path names CSV, plain or compressed, rather than Parquet."""
+    return path.rstrip("/").lower().endswith((".csv", ".csv.gz", ".csv.bz2"))
 
 
 def report_name(*words: str) -> str:
