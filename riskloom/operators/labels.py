@@ -16,7 +16,8 @@ from riskloom.operators.frames import aggregate, project, require_columns, with_
 from riskloom.operators.joins import salted_left_join
 from riskloom.session import checkpoint
 
-# Ratings that mean a critical current risk, compared exactly.
+# The rating scale, and the ratings on it that mean a critical current risk. They compare exactly.
+RATINGS = ("Very Low", "Low", "Moderate", "High", "Very High")
 HIGH_RATINGS = ("High", "Very High")
 
 PATIENT = ("patient_id",)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import CLINICAL_COLUMNS, ROW_KEYS, current, numeric_columns
 from riskloom.functions.numeric import round_half_even
+from riskloom.functions.syntax import quoted
 from riskloom.operators import audits
+from riskloom.operators.crosstabs import crosstab_share
 from riskloom.operators.frames import aggregate, project, small_table, with_columns
 from riskloom.operators.labels import binarize_label, weigh_by_labels
+from riskloom.operators.ordered import ordered_rows
 from riskloom.session import concurrently, stage
 from riskloom.sources.tables import OutputFolder, read_table
 
@@ -115,3 +118,15 @@ def audit_leakage(
     )["leakage_findings"]
     out.write_report("final_features", findings.where("role = 'feature'").select("column_name"))
     return findings
+
+
+def cross_tabulate(
+    spark: SparkSession, table_path: str, rows: Sequence[str], column: str, output_dir: str
+) -> DataFrame:
+    """Show how the levels of one column are shared out within each group of the others.
+
+    Writes and returns the CSV table ``crosstab``, in the order of its groups and with shares at 4 decimals.
+    """
+    table = crosstab_share(read_table(spark, table_path, [*rows, column]), rows, column)
+    rounded = {name: round_half_even(quoted(name), 4) for name in table.columns[len(rows) + 1 :]}
+    return OutputFolder(output_dir).write_csv("crosstab", ordered_rows(with_columns(table, **rounded), rows))

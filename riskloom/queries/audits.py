@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import audits
-from riskloom.operators.labels import join_findings
+from riskloom.operators.crosstabs import crosstab_share
+from riskloom.operators.labels import RATINGS, join_findings
 from riskloom.plans.audits import (
     CLINICAL_FEATURES,
     COMPARED_MEASURES,
@@ -18,7 +19,7 @@ from riskloom.plans.audits import (
 from riskloom.plans.dataset import TARGETS
 from riskloom.queries.inputs import load, paths
 from riskloom.session import fresh_folder
-from riskloom.sources.tables import table_path
+from riskloom.sources.tables import report_name, table_path
 
 RAW_TABLES = ("patient_snapshots", "risk_labels")
 
@@ -54,6 +55,13 @@ def class_balance_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.class_balance(load(spark, data_dir, "training_cohort"), TARGETS, ["data_split"])
 
 
+def rating_shares_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of each rating among a county's snapshots. The rest are unrated, or their rating is misspelt."""
+    rated = rated_snapshots(spark, *paths(data_dir, *RAW_TABLES))
+    shares = crosstab_share(rated, ["county_fips"], "label", RATINGS, weight="copies", drop_null=False)
+    return shares.toDF("county_fips", "row_count", *(report_name(rating, "share") for rating in RATINGS))
+
+
 def describe_clinical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of the clinical features in the labelled snapshots."""
     return audits.describe_features(_labelled(spark, data_dir), CLINICAL_FEATURES, "copies")

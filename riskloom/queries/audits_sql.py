@@ -66,6 +66,17 @@ SELECT label, count(*) AS row_count, count(DISTINCT patient_id) AS patients,
 FROM joined GROUP BY label
 """
 
+RATING_SHARES_BY_COUNTY = f"""
+WITH {JOINED}
+SELECT county_fips, count(*) AS row_count,
+       count(*) FILTER (label = 'Very Low') / count(*) AS very_low_share,
+       count(*) FILTER (label = 'Low') / count(*) AS low_share,
+       count(*) FILTER (label = 'Moderate') / count(*) AS moderate_share,
+       count(*) FILTER (label = 'High') / count(*) AS high_share,
+       count(*) FILTER (label = 'Very High') / count(*) AS very_high_share
+FROM joined GROUP BY county_fips
+"""
+
 CLASS_BALANCE_BY_SPLIT = """
 SELECT target, data_split, count(*) FILTER (y = 0) AS negatives, count(*) FILTER (y = 1) AS positives,
        negatives / count(*) AS negative_share, positives / count(*) AS positive_share,
