@@ -20,6 +20,7 @@ from riskloom.plans import (
     drift,
     ingestion,
     monitoring,
+    releases,
     risk_engine,
     scoring,
     systems,
@@ -32,10 +33,12 @@ from riskloom.streaming.runner import StreamJob
 JOBS: dict[str, Callable[..., object]] = {
     "ingest": ingestion.ingest_extracts,
     "upsert": ingestion.upsert_extracts,
+    "import-csv": ingestion.import_csv,
     "export-histories": ingestion.export_histories,
     "export-csv": ingestion.export_csv,
     "audit-time-structure": audits.audit_time_structure,
     "audit-leakage": audits.audit_leakage,
+    "crosstab": audits.cross_tabulate,
     "build-development": dataset.build_development,
     "build-dataset": dataset.build_dataset,
     "prepare": dataset.prepare_snapshots,
@@ -47,6 +50,11 @@ JOBS: dict[str, Callable[..., object]] = {
     "train-challenger": training.train_challenger,
     "ablate": training.run_ablation,
     "cross-validate": training.run_cross_validation,
+    "release": releases.release_models,
+    "recalibrate": releases.recalibrate_models,
+    "compare-models": releases.compare_models,
+    "list-versions": releases.list_versions,
+    "roll-back": releases.roll_back,
     "calibrate": calibration.calibrate_model,
     "calibrate-log": calibration.calibrate_score_log,
     "predict": calibration.publish_predictions,

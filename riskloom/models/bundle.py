@@ -1,108 +1,116 @@
-"""Everything needed to score one outcome, saved as two small Parquet tables in one folder."""
+"""Everything needed to score one outcome, as one Spark ML pipeline.
+
+Its four stages fill missing features with medians, gather them in a vector, walk the boosted trees
+and calibrate their probability. The stages talk through the columns named here, and leave all
+others as they are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+
+from riskloom.models.calibration import IsotonicCalibratorModel, IsotonicMap
+from riskloom.models.ensemble import BoostedTreesModel
+from riskloom.models.trees import Forest
+from riskloom.operators.frames import require_columns, with_columns
+from riskloom.operators.imputation import MedianImputerModel
+
+VECTOR = "_vector"
+MARGIN, RAW_PROB, FINAL_PROB = "_margin", "_raw_prob", "_final_prob"
+
+TREE_COLUMNS = {"featuresCol": VECTOR, "marginCol": MARGIN, "probabilityCol": RAW_PROB}
+CALIBRATOR_COLUMNS = {"inputCol": RAW_PROB, "outputCol": FINAL_PROB}
+
 
-from riskloom.models.calibration import IsotonicMap
-from riskloom.models.trees import Forest, Node
-from riskloom.operators.cleaning import MedianImputer
-from riskloom.operators.frames import small_table
-from riskloom.sources.tables import OutputFolder, require_path, table_path
+def filled_columns(features: Sequence[str]) -> list[str]:
+    """Name the imputer's outputs. They are numbered, because MLlib cannot take every column name."""
+    return [f"_filled_{slot}" for slot in range(len(features))]
 
-SCHEMAS = {
-    "model_bundles": """outcome string, target_column string, features array<string>,
-        medians array<double>, base_margin double, use_calibrated boolean,
-        knot_x array<double>, knot_y array<double>""",
-    "model_trees": """tree_id bigint, outcome string, round_no int,
-        nodes array<struct<node: int, feature: string, threshold: double, left_node: int,
-                           right_node: int, leaf_value: double, cover: double>>""",
-}
 
-# Models travel to every executor, so by default a folder may hold no more trees than this.
-MAX_TREES = 20_000
+def assembler_for(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=filled_columns(features), outputCol=VECTOR)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ModelBundle:
-    """Trees with their feature order, fill values and calibration curve."""
+    """A fitted pipeline, with the outcome that it predicts and that outcome's label column."""
 
     outcome: str
     target_column: str
-    imputer: MedianImputer
-    forest: Forest
-    isotonic: IsotonicMap = IsotonicMap()
-    use_calibrated: bool = False
+    pipeline: PipelineModel
+
+    @classmethod
+    def of(
+        cls,
+        outcome: str,
+        target_column: str,
+        medians: Mapping[str, float],
+        forest: Forest,
+        isotonic: IsotonicMap = IsotonicMap(),
+        use_calibrated: bool = False,
+    ) -> ModelBundle:
+        """Put a pipeline together from parts that were fitted elsewhere. ``medians`` come in feature order."""
+        features = list(medians)
+        stages = [
+            MedianImputerModel.of(medians, outputCols=filled_columns(features)),
+            assembler_for(features),
+            BoostedTreesModel(forest, featureNames=features, **TREE_COLUMNS),
+            IsotonicCalibratorModel.of(isotonic, use_calibrated, **CALIBRATOR_COLUMNS),
+        ]
+        return cls(outcome, target_column, PipelineModel(stages))
+
+    @property
+    def medians(self) -> dict[str, float]:
+        return self.pipeline.stages[0].medians
 
     @property
     def features(self) -> list[str]:
-        return self.imputer.features
-
-
-def save_models(spark: SparkSession, bundles: Sequence[ModelBundle], folder: str) -> None:
-    """Write models to a folder, in place of any that were saved there before."""
-    trees = [
-        (bundle.outcome, round_no, [{"node": i, **node._asdict()} for i, node in enumerate(tree)])
-        for bundle in bundles
-        for round_no, tree in enumerate(bundle.forest.trees, start=1)
-    ]
-    tables = {
-        "model_trees": [(tree_id, *tree) for tree_id, tree in enumerate(trees, start=1)],
-        "model_bundles": [
-            (
-                bundle.outcome,
-                bundle.target_column,
-                bundle.features,
-                list(bundle.imputer.medians.values()),
-                bundle.forest.base_margin,
-                bundle.use_calibrated,
-                list(bundle.isotonic.knot_x),
-                list(bundle.isotonic.knot_y),
-            )
-            for bundle in bundles
-        ],
-    }
-    for name, rows in tables.items():
-        OutputFolder(folder).write_table(name, small_table(spark, rows, SCHEMAS[name]).coalesce(1))
-
-
-def _read_rows(spark: SparkSession, folder: str, name: str, limit: int) -> list[dict]:
-    path = table_path(folder, name)
-    require_path(spark, path)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path).limit(limit + 1).toArrow().to_pylist()
-    if len(rows) > limit:
-        raise ValueError(f"{path} has more than {limit} rows, too many to send to executors.")
-    return rows
-
-
-def load_models(spark: SparkSession, *folders: str, max_trees: int = MAX_TREES) -> list[ModelBundle]:
-    """Load the models of all folders, ordered by outcome; of two for one outcome the later wins."""
-    bundles = {}
-    for folder in folders:
-        trees = sorted(_read_rows(spark, folder, "model_trees", max_trees), key=lambda row: row["round_no"])
-        for row in _read_rows(spark, folder, "model_bundles", max_trees):
-            own_trees = [
-                [Node(*map(node.get, Node._fields)) for node in tree["nodes"]]
-                for tree in trees
-                if tree["outcome"] == row["outcome"]
-            ]
-            bundles[row["outcome"]] = ModelBundle(
-                outcome=row["outcome"],
-                target_column=row["target_column"],
-                imputer=MedianImputer(dict(zip(row["features"], row["medians"], strict=True))),
-                forest=Forest(own_trees, row["base_margin"]),
-                isotonic=IsotonicMap(row["knot_x"], row["knot_y"]),
-                use_calibrated=row["use_calibrated"],
-            )
-    return [bundles[outcome] for outcome in sorted(bundles)]
-
-
-def load_model(spark: SparkSession, folder: str, outcome: str, max_trees: int = MAX_TREES) -> ModelBundle:
-    """Load the saved model of one outcome."""
-    for bundle in load_models(spark, folder, max_trees=max_trees):
-        if bundle.outcome == outcome:
-            return bundle
-    raise LookupError(f"{folder} holds no saved model for the outcome {outcome}.")
+        return list(self.medians)
+
+    @property
+    def trees(self) -> BoostedTreesModel:
+        return self.pipeline.stages[2]
+
+    @property
+    def forest(self) -> Forest:
+        return self.trees.forest
+
+    @property
+    def isotonic(self) -> IsotonicMap:
+        return self.pipeline.stages[3].curve
+
+    @property
+    def use_calibrated(self) -> bool:
+        return self.pipeline.stages[3].is_used
+
+    @property
+    def fingerprint(self) -> str:
+        """A digest of what decides the raw probability. A calibration is valid only for its own fingerprint."""
+        nodes = [
+            sorted((node.feature or "", float(node.threshold or node.leaf_value or 0)) for node in tree)
+            for tree in self.forest.trees
+        ]
+        return hashlib.sha256(json.dumps([self.medians, self.forest.base_margin, nodes]).encode()).hexdigest()[:16]
+
+    def with_vector(self, df: DataFrame) -> DataFrame:
+        """Add the vector that the trees read. Features that no tree splits on are 0 there, and so are never scanned."""
+        require_columns(df, self.features, f"The {self.outcome} model")
+        imputer, assembler = self.pipeline.stages[:2]
+        used = self.forest.used_features
+        unused = {output: "0D" for feature, output in imputer.outputs.items() if feature not in used}
+        return assembler.transform(with_columns(imputer.transform(df), **unused)).drop(*imputer.outputs.values())
+
+    def with_scores(self, df: DataFrame) -> DataFrame:
+        """Add the three scores of the pipeline, and none of its other columns."""
+        return PipelineModel(self.pipeline.stages[2:]).transform(self.with_vector(df)).drop(VECTOR)
+
+    def __eq__(self, other: object) -> bool:
+        parts = ("outcome", "target_column", "features", "medians", "forest", "isotonic", "use_calibrated")
+        return isinstance(other, ModelBundle) and all(getattr(self, name) == getattr(other, name) for name in parts)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from riskloom.operators.frames import aggregate, computed_summary, project, with
 from riskloom.operators.joins import BROADCAST_ROWS, null_safe_join, salted_left_join
 from riskloom.operators.metrics import score_histogram
 from riskloom.operators.ordered import search_sorted
+from riskloom.operators.params import HasFitRows, PipelineStage
 from riskloom.session import checkpoint, row_count
 
 # Newton's method doubles its correct digits with every step, so a step this small is the last.
@@ -75,6 +79,44 @@ class IsotonicMap:
         return bool(mapped.selectExpr("avg(pow(mapped - label, 2)) < avg(pow(prob - label, 2))").first()[0])
 
 
+class IsotonicCalibrator(PipelineStage, Estimator, HasInputCol, HasOutputCol, HasLabelCol, HasFitRows):
+    """Fits an :class:`IsotonicMap` to the ``fitRows``, and uses it if it strictly lowers their Brier score."""
+
+    def _fit(self, dataset: DataFrame) -> IsotonicCalibratorModel:
+        label = quoted(self.getLabelCol())
+        labelled = self._rows_to_fit(dataset).where(f"{label} IN (0, 1)")
+        scores = checkpoint(project(labelled, [], label=f"int({label})", prob=quoted(self.getInputCol())))
+        curve = IsotonicMap.fit(scores)
+        return self._copyValues(IsotonicCalibratorModel.of(curve, curve.improves(scores)))
+
+
+class IsotonicCalibratorModel(PipelineStage, Model, HasInputCol, HasOutputCol):
+    """Adds the final probability: the curve's value at the raw one if the curve is used, and else the raw one."""
+
+    knotX = Param(Params._dummy(), "knotX", "the raw probability of each knot", TypeConverters.toListFloat)
+    knotY = Param(Params._dummy(), "knotY", "the calibrated probability of each knot", TypeConverters.toListFloat)
+    useCurve = Param(Params._dummy(), "useCurve", "whether the curve is applied", TypeConverters.toBoolean)
+
+    @classmethod
+    def of(cls, curve: IsotonicMap, is_used: bool, **params: object) -> IsotonicCalibratorModel:
+        """A model with a curve that is already known."""
+        return cls(knotX=curve.knot_x, knotY=curve.knot_y, useCurve=is_used, **params)
+
+    @property
+    def curve(self) -> IsotonicMap:
+        return IsotonicMap(self.getOrDefault(self.knotX), self.getOrDefault(self.knotY))
+
+    @property
+    def is_used(self) -> bool:
+        return self.getOrDefault(self.useCurve)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if not self.is_used:
+            return with_columns(dataset, **{self.getOutputCol(): quoted(self.getInputCol())})
+        mapped = self.curve.transform(dataset, self.getInputCol(), "_on_curve")
+        return with_columns(mapped, **{self.getOutputCol(): "_on_curve"}).drop("_on_curve")
+
+
 @dataclass(frozen=True)
 class PlattScaling:
     """A logistic curve over the log-odds of a probability."""

@@ -1,68 +1,30 @@
-"""Applying models to tables or streams. Scoring is row by row and never shuffles."""
+"""Applying models to tables or streams. Scoring is row by row in the JVM: no shuffle, and no Python worker."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riskloom.functions.syntax import double_array, quoted
-from riskloom.models.bundle import ModelBundle
-from riskloom.models.trees import Batch, named_batch
-from riskloom.operators.frames import require_columns, stack, with_columns
+from riskloom.functions.syntax import quoted
+from riskloom.models.bundle import FINAL_PROB, MARGIN, RAW_PROB, ModelBundle
+from riskloom.operators.frames import stack, with_columns
 
 # The scores of a model, and the ending of the column that holds each.
 SCORE_SUFFIXES = {"margin": "margin", "raw_prob": "raw_prob", "final_prob": "prob"}
-
-
-def model_column(
-    df: DataFrame, bundle: ModelBundle, evaluate: Callable[[Batch], pa.Array], result_type: str
-) -> Column:
-    """Evaluate a function on Arrow batches of the filled features that the trees split on.
-
-    Only those features are read from storage, and ``df`` keeps its missing values as they are.
-    """
-    require_columns(df, bundle.features, f"The {bundle.outcome} model")
-    used = bundle.forest.used_features or set(bundle.features[:1])
-    medians = {name: median for name, median in bundle.imputer.medians.items() if name in used}
-
-    def apply_model(rows: pa.Array) -> pa.Array:
-        return evaluate(named_batch(rows, list(medians), list(medians.values())))
-
-    # Spark would otherwise evaluate the trees once more for every filter on their result.
-    once = F.arrow_udf(apply_model, result_type).asNondeterministic()
-    return once(F.expr(double_array(medians)))
-
-
-def _scores(df: DataFrame, bundle: ModelBundle) -> Column:
-    forest, names = bundle.forest, list(SCORE_SUFFIXES)
-    knots = (bundle.isotonic.knot_x, bundle.isotonic.knot_y) if bundle.use_calibrated else None
-
-    def evaluate(batch):
-        margin = forest.margins(batch)
-        raw_prob = 1 / (1 + np.exp(-margin))
-        final_prob = np.interp(raw_prob, *knots).clip(0, 1) if knots else raw_prob
-        return pa.StructArray.from_arrays([margin, raw_prob, final_prob], names)
-
-    return model_column(df, bundle, evaluate, ", ".join(f"{name} double" for name in names))
+PIPELINE_SCORES = (MARGIN, RAW_PROB, FINAL_PROB)
 
 
 def score(df: DataFrame, bundles: Sequence[ModelBundle]) -> DataFrame:
     """Add ``<outcome>_margin``, ``<outcome>_raw_prob`` and the final ``<outcome>_prob`` per model.
 
-    The final probability follows the model's calibration curve if it was trained to use one.
+    The final probability follows the model's calibration curve if it was trained to use one. Only the
+    features that the trees split on are read from storage, and ``df`` keeps its missing values as they are.
     """
-    results = {f"_scores_{i}": bundle for i, bundle in enumerate(bundles)}
-    scored = df.withColumns({result: _scores(df, bundle) for result, bundle in results.items()})
-    columns = {
-        f"{bundle.outcome}_{suffix}": f"{result}.{name}"
-        for result, bundle in results.items()
-        for name, suffix in SCORE_SUFFIXES.items()
-    }
-    return with_columns(scored, **columns).drop(*results)
+    for bundle in bundles:
+        names = (f"{bundle.outcome}_{suffix}" for suffix in SCORE_SUFFIXES.values())
+        df = with_columns(bundle.with_scores(df), **dict(zip(names, PIPELINE_SCORES))).drop(*PIPELINE_SCORES)
+    return df
 
 
 def score_by_outcome(

@@ -1,8 +1,4 @@
-"""Boosted trees as plain values, evaluated with NumPy on one Arrow batch at a time.
-
-Spelt as SQL, a few hundred trees outgrow what the JVM compiles, and Shapley values have no SQL form
-at all.
-"""
+"""Boosted trees as plain values, and their Shapley values on one Arrow batch at a time."""
 
 from __future__ import annotations
 
@@ -10,7 +6,6 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -67,14 +62,6 @@ def _row_count(batch: Batch) -> int:
     return len(next(iter(batch.values())))
 
 
-def _leaf_reached(tree: Tree, batch: Batch, position: int = 0) -> np.ndarray:
-    node = tree[position]
-    if node.feature is None:
-        return np.int32(position)
-    left, right = _leaf_reached(tree, batch, node.left_node), _leaf_reached(tree, batch, node.right_node)
-    return right + (left - right) * (batch[node.feature] < node.threshold)
-
-
 def _leaves(
     tree: Tree, position: int, path: Mapping[str, _Condition]
 ) -> Iterator[tuple[float, Mapping[str, _Condition]]]:
@@ -115,6 +102,9 @@ class Forest:
     trees: Sequence[Tree]
     base_margin: float = 0.0
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "trees", tuple(map(tuple, self.trees)))
+
     @property
     def used_features(self) -> set[str]:
         return {node.feature for tree in self.trees for node in tree} - {None}
@@ -129,19 +119,10 @@ class Forest:
             if node.feature is None
         )
 
-    def leaf_values(self, batch: Batch) -> Iterator[np.ndarray]:
-        """The value of the leaf that every row reaches, tree by tree."""
-        for tree in self.trees:
-            values = np.array([node.leaf_value or 0.0 for node in tree])
-            yield np.broadcast_to(values.take(_leaf_reached(tree, batch)), _row_count(batch))
-
-    def margins(self, batch: Batch) -> np.ndarray:
-        """The log-odds of every row."""
-        return sum(self.leaf_values(batch), self._start(batch))
-
-    def margins_by_round(self, batch: Batch) -> np.ndarray:
-        """The log-odds of every row after each boosting round, one matrix row per round."""
-        return np.array(list(accumulate(self.leaf_values(batch), initial=self._start(batch))))[1:]
+    @property
+    def leaf_values(self) -> list[list[float]]:
+        """The values of each tree's leaves, from left to right."""
+        return [[value for value, _ in _leaves(tree, 0, {})] for tree in self.trees]
 
     def shapley_values(self, batch: Batch, features: Sequence[str]) -> np.ndarray:
         """Exact path-dependent Shapley values in log-odds, one matrix row per feature."""
@@ -165,6 +146,3 @@ class Forest:
                 of_feature[name] += by_conditions_met.take(met)
         values[np.abs(values) < NEGLIGIBLE_ATTRIBUTION] = 0.0
         return values
-
-    def _start(self, batch: Batch) -> np.ndarray:
-        return np.full(_row_count(batch), self.base_margin)

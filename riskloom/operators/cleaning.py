@@ -1,17 +1,15 @@
-"""Choosing rows, and replacing values that are missing: null, NaN or infinite."""
+"""Choosing rows, and clearing values that are missing: null, NaN or infinite."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from riskloom.columns import OUTCOME_LABELS, row_keys
-from riskloom.functions.numeric import finite, is_finite, probability
-from riskloom.functions.syntax import constant_array, double_array, literal, quoted
-from riskloom.operators.distributions import cell_column, cells, medians
-from riskloom.operators.frames import project, require_columns, small_table, with_columns
+from riskloom.functions.numeric import finite, probability
+from riskloom.functions.syntax import double_array, literal, quoted
+from riskloom.operators.frames import project, require_columns, with_columns
 
 
 def filter_split(
@@ -39,7 +37,8 @@ def drop_redeliveries(feed: DataFrame, features: Sequence[str] = ()) -> DataFram
     return project(packed, [], **{name: unpacked.get(name, quoted(name)) for name in feed.columns})
 
 
-def _usable_values(df: DataFrame, columns: Iterable[str]) -> dict[str, str]:
+def usable_values(df: DataFrame, columns: Iterable[str]) -> dict[str, str]:
+    """SQL for the value of each column, or null where it is missing."""
     types = dict(df.dtypes)
     return {
         name: finite(quoted(name)) if types[name] in ("float", "double") else quoted(name)
@@ -49,63 +48,10 @@ def _usable_values(df: DataFrame, columns: Iterable[str]) -> dict[str, str]:
 
 def sanitize(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN and infinities into null in those of ``columns`` that can hold them."""
-    return with_columns(df, **_usable_values(df, columns))
+    return with_columns(df, **usable_values(df, columns))
 
 
 def valid_probabilities(df: DataFrame, outcomes: Iterable[str] = tuple(OUTCOME_LABELS)) -> DataFrame:
     """Turn each ``<outcome>_prob`` outside [0, 1] into null."""
     names = [f"{outcome}_prob" for outcome in outcomes]
     return with_columns(df, **{name: probability(quoted(name)) for name in names})
-
-
-@dataclass(frozen=True)
-class MedianImputer:
-    """Medians learned on one table, in feature order, for filling any other."""
-
-    medians: Mapping[str, float | None]
-
-    @classmethod
-    def fit(
-        cls, df: DataFrame, columns: Sequence[str], fallback: float | None = 0.0
-    ) -> MedianImputer:
-        """Learn exact medians. A column without any usable value gets ``fallback``."""
-        require_columns(df, columns, "Learning medians")
-        learned = medians(df, columns)
-        return cls({name: fallback if value is None else value for name, value in learned.items()})
-
-    @property
-    def features(self) -> list[str]:
-        return list(self.medians)
-
-    def restricted_to(self, features: Iterable[str]) -> MedianImputer:
-        """Keep the medians of ``features`` only."""
-        return MedianImputer({name: self.medians[name] for name in features})
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Replace missing feature values by their median. The features become doubles."""
-        require_columns(df, self.medians, "Filling with medians")
-        filled = {
-            name: f"coalesce(double({value}), {literal(self.medians[name])})"
-            for name, value in _usable_values(df, self.medians).items()
-        }
-        return with_columns(df, **filled)
-
-    def replaced_cells(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """List the cells that :meth:`transform` replaces, with the reason and the new value."""
-        return project(
-            cells(df, self.features).where(f"{is_finite('_value')} IS NOT TRUE"),
-            keep,
-            feature=cell_column(self.features),
-            reason="if(isnull(_value), 'null', if(isnan(_value), 'nan', 'infinite'))",
-            filled_value=f"{constant_array(self.medians.values(), 'double')}[_position]",
-        )
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """List the medians in feature order."""
-        rows = [(i, name, median) for i, (name, median) in enumerate(self.medians.items())]
-        return small_table(spark, rows, "position int, feature string, median double")
-
-
-def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill each column with its own whole-table median. An all-missing column stays null."""
-    return MedianImputer.fit(df, columns, fallback=None).transform(df)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from riskloom.columns import COHORT_ROLES, row_keys
 from riskloom.functions.numeric import round_half_even
 from riskloom.functions.syntax import literal
-from riskloom.models.bundle import ModelBundle, load_model, load_models
+from riskloom.models.bundle import ModelBundle
 from riskloom.models.explain import attribution_shift
 from riskloom.models.scoring import score
+from riskloom.models.store import load_model, load_models
 from riskloom.operators.cleaning import drop_redeliveries, filter_split
 from riskloom.operators.drift import compare_tables, drift_verdict, prediction_drift
 from riskloom.operators.frames import computed_summary, project, require_columns, union_all, with_columns

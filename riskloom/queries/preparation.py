@@ -11,9 +11,10 @@ from riskloom.functions.draws import Draws
 from riskloom.functions.numeric import is_finite
 from riskloom.functions.syntax import array_of, quoted
 from riskloom.operators import features, labels, sampling
-from riskloom.operators.cleaning import fill_median, filter_split
+from riskloom.operators.cleaning import filter_split
 from riskloom.operators.distributions import percentile_rank
 from riskloom.operators.frames import project, stack
+from riskloom.operators.imputation import fill_median
 from riskloom.operators.preparation import DELIVERY_KEYS
 from riskloom.operators.stress import STRESS_FACTORS
 from riskloom.plans import dataset

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.risk import PROBABILITY, risk_band
 from riskloom.functions.syntax import literal
-from riskloom.models.bundle import ModelBundle, load_model, load_models
+from riskloom.models.bundle import ModelBundle
 from riskloom.models.explain import strongest_pushes, tree_shap
 from riskloom.models.scoring import score, score_by_outcome
 from riskloom.models.stopping import stopping_report
+from riskloom.models.store import load_model, load_models, pinned
 from riskloom.models.training import model_summary
 from riskloom.operators.alerts import AlertRules
 from riskloom.operators.cleaning import drop_redeliveries, filter_split
 from riskloom.operators.frames import aggregate, project, union_all, with_columns
+from riskloom.operators.imputation import MedianImputerModel
 from riskloom.operators.stress import scale_counts
-from riskloom.plans import scoring
+from riskloom.plans import releases, scoring
 from riskloom.plans.calibration import calibrate_model
 from riskloom.queries.inputs import load, paths
 from riskloom.session import fresh_folder
@@ -30,6 +32,15 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_feed(spark, feed_path, [data_dir], fresh_folder(spark, "scoring"))
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the saved models, recalibrate them on the cohort as a second version, and score the feed with both."""
+    cohort_path, feed_path = paths(data_dir, "training_cohort", "monitor_feed")
+    folder = fresh_folder(spark, "releases")
+    releases.release_models(spark, [data_dir], folder)
+    releases.recalibrate_models(spark, cohort_path, folder, folder)
+    return releases.compare_models(spark, feed_path, pinned(folder, 1), pinned(folder, 2), folder)
+
+
 def evaluate_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved current-risk model on the test split."""
     cohort_path, output_dir = table_path(data_dir, "training_cohort"), fresh_folder(spark, "evaluation")
@@ -87,7 +98,7 @@ def critical_alert_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _before_and_after_stress(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
     prob = f"{bundle.outcome}_prob"
     before = project(score(rows, [bundle]), bundle.features, prob_before=prob)
-    after = score(scale_counts(bundle.imputer.transform(before)), [bundle])
+    after = score(scale_counts(MedianImputerModel.of(bundle.medians).transform(before)), [bundle])
     return project(after, ["prob_before"], prob_after=prob, outcome=literal(bundle.outcome))
 
 

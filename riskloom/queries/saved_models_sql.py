@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries on saved models, apart from Shapley values."""
 
 from riskloom.operators.stress import STRESS_FACTORS
-from riskloom.queries.shared_sql import FEED, PLATT_PROB, level, model_scores, platt, quality, tree_walk
+from riskloom.queries.shared_sql import FEED, ISOTONIC, PLATT_PROB, level, model_scores, platt, quality, tree_walk
 
 _LABEL = "CASE outcome WHEN 'future' THEN future_target ELSE current_risk END"
 
@@ -20,6 +20,16 @@ WITH RECURSIVE {FEED}, {model_scores("scores", "feed")}
 SELECT row_id, outcome, margin, raw_prob, final_prob, (final_prob >= 0.5)::INT AS prediction FROM scores
 """
 
+COMPARE_MODEL_VERSIONS = f"""
+WITH RECURSIVE {_COHORT}, {FEED}, {model_scores("feed_scores", "feed")},
+usable AS (SELECT outcome, data_split, raw_prob AS p, y FROM cohort WHERE data_split = 'validation'),
+by_outcome AS (FROM usable UNION ALL BY NAME SELECT outcome, row_id, raw_prob AS p, final_prob FROM feed_scores),
+{ISOTONIC}
+SELECT row_id, outcome, final_prob AS prob_before,
+       if(avg((calibrated - y) ** 2) OVER own < avg((p - y) ** 2) OVER own, calibrated, p) AS prob_after
+FROM mapped WINDOW own AS (PARTITION BY outcome) QUALIFY row_id IS NOT NULL
+"""
+
 EVALUATE_CURRENT_MODEL = f"""
 WITH RECURSIVE {_COHORT}
 SELECT outcome AS target, row_count AS test_rows, accuracy, precision, recall, f1, roc_auc, brier

@@ -1,31 +1,11 @@
 """DuckDB SQL for the queries on the quality of logged scores."""
 
-from riskloom.queries.shared_sql import LOG_LOSS, PLATT_PROB, USABLE, level, platt, quality
-
-# The isotonic fit is the slope of the lower convex hull of cumulated labels over cumulated rows.
-_ISOTONIC = """points AS (
-    SELECT outcome, p, sum(count(*)) OVER upward AS n, sum(sum(y)) OVER upward AS hits
-    FROM usable WHERE data_split = 'validation' GROUP BY outcome, p
-    WINDOW upward AS (PARTITION BY outcome ORDER BY p)),
-hull AS (
-    SELECT DISTINCT outcome, 0::HUGEINT AS n, 0::HUGEINT AS hits, NULL::DOUBLE AS fitted FROM points
-    UNION ALL
-    SELECT h.outcome, arg_min(v.n, (v.hits - h.hits) / (v.n - h.n)),
-           arg_min(v.hits, (v.hits - h.hits) / (v.n - h.n)), min((v.hits - h.hits) / (v.n - h.n))
-    FROM hull h JOIN points v ON v.outcome = h.outcome AND v.n > h.n GROUP BY h.outcome),
-knots AS (SELECT v.outcome, p, fitted FROM points v ASOF JOIN hull h ON v.outcome = h.outcome AND v.n <= h.n),
-mapped AS (
-    SELECT s.*, CASE WHEN above.p > below.p
-                     THEN below.fitted + (above.fitted - below.fitted) * (s.p - below.p) / (above.p - below.p)
-                     ELSE coalesce(below.fitted, above.fitted) END AS calibrated
-    FROM (SELECT * FROM by_outcome WHERE p IS NOT NULL) s
-    ASOF LEFT JOIN knots below ON s.outcome = below.outcome AND s.p >= below.p
-    ASOF LEFT JOIN knots above ON s.outcome = above.outcome AND s.p <= above.p)"""
+from riskloom.queries.shared_sql import ISOTONIC, LOG_LOSS, PLATT_PROB, USABLE, level, platt, quality
 
 _VALIDATION = "usable WHERE data_split = 'validation'"
 
 ISOTONIC_CALIBRATION = f"""
-WITH RECURSIVE {USABLE}, {_ISOTONIC}
+WITH RECURSIVE {USABLE}, {ISOTONIC}
 SELECT outcome, row_id, p AS raw_prob, calibrated AS calibrated_prob FROM mapped
 """
 
@@ -34,7 +14,7 @@ WITH RECURSIVE {USABLE}, {platt(_VALIDATION, "outcome, county_fips")} SELECT * F
 """
 
 CALIBRATION_CHOICE = f"""
-WITH RECURSIVE {USABLE}, {_ISOTONIC}, {platt(_VALIDATION, "outcome")},
+WITH RECURSIVE {USABLE}, {ISOTONIC}, {platt(_VALIDATION, "outcome")},
 measured AS (
     SELECT outcome, method, avg((p - y) ** 2) FILTER (data_split = 'validation') AS validation_brier,
            avg((p - y) ** 2) FILTER (data_split = 'test') AS test_brier,

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.columns import KEY_FEATURES
-from riskloom.models.bundle import load_models
 from riskloom.models.scoring import score
+from riskloom.models.store import load_models
 from riskloom.operators.alerts import DEFAULT_RULES, AlertRules, flag_outliers
 from riskloom.operators.baselines import FeatureBaseline, baseline_stats
 from riskloom.operators.cleaning import drop_redeliveries, filter_split

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.dates import day_nulls_last
 from riskloom.functions.syntax import literal
-from riskloom.models.bundle import load_models
 from riskloom.models.scoring import score
+from riskloom.models.store import load_models
 from riskloom.operators.alerts import (
     DEFAULT_RULES,
     DETAILS,

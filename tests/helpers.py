@@ -1,7 +1,7 @@
 """Comparing Spark results with DuckDB and with each other."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.trees import Forest, Tree
 from riskloom.operators.frames import small_table
 
 
@@ -71,6 +72,20 @@ def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float:
     return float(np.mean((np.sign(leads) + 1) / 2))
 
 
+def tree_steps(tree: Tree, batch: Mapping[str, np.ndarray], position: int = 0) -> np.ndarray:
+    """The value of the leaf that each row reaches, without Spark."""
+    node = tree[position]
+    if node.feature is None:
+        return np.full(len(next(iter(batch.values()))), node.leaf_value)
+    left, right = (tree_steps(tree, batch, child) for child in (node.left_node, node.right_node))
+    return np.where(batch[node.feature] < node.threshold, left, right)
+
+
+def margins_by_round(forest: Forest, batch: Mapping[str, np.ndarray]) -> np.ndarray:
+    """The log-odds of every row after each round, one matrix row per round."""
+    return forest.base_margin + np.cumsum([tree_steps(tree, batch) for tree in forest.trees], axis=0)
+
+
 def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     """Read a table without Spark."""
     return pd.read_parquet(f"{data_dir}/{name}.parquet")

@@ -5,7 +5,7 @@ from math import nan
 
 import pytest
 
-from riskloom.models.bundle import load_model, save_models
+from riskloom.models.store import load_model, save_models
 from riskloom.operators import alerts
 from riskloom.operators.baselines import FeatureBaseline
 from riskloom.operators.frames import small_table

@@ -7,16 +7,16 @@ import numpy as np
 import pytest
 
 from riskloom.models import calibration
-from riskloom.models.bundle import load_model, load_models, save_models
 from riskloom.models.calibration import IsotonicMap, PlattScaling, fit_platt
 from riskloom.models.scoring import score
 from riskloom.models.stopping import best_round
+from riskloom.models.store import load_model, load_models, save_models
 from riskloom.models.trees import Forest, Node
 from riskloom.operators.frames import small_table
 from riskloom.plans.calibration import calibrate_model, publish_predictions
 from riskloom.queries import saved_models
 from riskloom.queries.inputs import load, paths
-from tests.helpers import assert_same_rows, read_pandas, read_report, rows
+from tests.helpers import assert_same_rows, margins_by_round, read_pandas, read_report, rows
 
 SCORES = "prob double, label int"
 
@@ -47,7 +47,7 @@ def brute_force_shapley(tree, row):
 
 
 def _filled(table, bundle):
-    medians = bundle.imputer.medians
+    medians = bundle.medians
     return {name: np.array([x if isfinite(x) else medians[name] for x in table[name]], float) for name in medians}
 
 
@@ -86,7 +86,8 @@ def test_attributions_add_up_to_the_margin_and_average_to_the_importance(spark,
 def test_critical_alerts_name_their_strongest_features(spark, small_data_dir, future_model):
     feed = read_pandas(small_data_dir, "monitor_feed").drop_duplicates("row_id")
     batch, curve = _filled(feed, future_model), future_model.isotonic
-    probs = np.interp(1 / (1 + np.exp(-future_model.forest.margins(batch))), curve.knot_x, curve.knot_y)
+    margins = margins_by_round(future_model.forest, batch)[-1]
+    probs = np.interp(1 / (1 + np.exp(-margins)), curve.knot_x, curve.knot_y)
     values = future_model.forest.shapley_values(batch, future_model.features)
     expected = [
         (feed.row_id.iloc[i], rank, feature, batch[feature][i])

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from riskloom.models.bundle import load_model
 from riskloom.models.scoring import score
+from riskloom.models.store import load_model
 from riskloom.queries import audits, monitoring, preparation, profiles, saved_models
 from riskloom.queries.inputs import load
 from tests.helpers import physical_plan
@@ -37,13 +37,13 @@ def test_row_by_row_results_need_neither_a_shuffle_nor_python(spark, small_data_
     assert not re.search(r"\bExchange|Python", physical_plan(query(spark, small_data_dir)))
 
 
-def test_scoring_reads_only_used_features_and_evaluates_the_trees_once(spark, small_data_dir):
+def test_scoring_reads_only_used_features_and_evaluates_the_trees_once_in_the_jvm(spark, small_data_dir):
     bundle = load_model(spark, small_data_dir, "future")
     critical = score(load(spark, small_data_dir, "monitor_feed"), [bundle]).where("future_prob > 0.8")
     plan = physical_plan(critical.select("row_id", "future_prob", "future_margin"))
     assert _scanned_columns(plan) == {"row_id", *bundle.forest.used_features}
-    assert plan.count("ArrowEvalPython") == 1
-    assert "Exchange" not in plan
+    assert plan.count("UDF(UDF(") == plan.count("UDF(") / 2 == 1
+    assert not re.search("Exchange|Python", plan)
 
 
 def test_the_split_filter_reaches_the_scan(spark, small_data_dir):

@@ -8,9 +8,10 @@ import pytest
 from riskloom.columns import COHORT_ROLES, MEASURES, TREND_MEASURES
 from riskloom.functions.draws import Draws
 from riskloom.operators import encoding, labels, sampling
-from riskloom.operators.cleaning import MedianImputer, fill_median, filter_split
+from riskloom.operators.cleaning import filter_split
 from riskloom.operators.features import FUTURE_OUTCOMES, split_halves, trajectory
 from riskloom.operators.frames import small_table
+from riskloom.operators.imputation import MedianImputer, fill_median
 from riskloom.operators.stress import STRESS_FACTORS
 from riskloom.plans import dataset
 from riskloom.queries import preparation
@@ -42,7 +43,7 @@ def test_only_feature_columns_are_learned_from(spark, small_data_dir):
 def test_an_all_missing_column_stays_null_or_gets_the_fallback(spark):
     table = small_table(spark, [(1.0, nan), (inf, None), (4.0, -inf)], "x double, empty double")
     assert rows(fill_median(table, table.columns)) == [(1, None), (2.5, None), (4, None)]
-    assert MedianImputer.fit(table, table.columns).medians == {"x": 2.5, "empty": 0}
+    assert MedianImputer(inputCols=table.columns).fit(table).medians == {"x": 2.5, "empty": 0}
 
 
 def test_levels_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path):

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.models.bundle import ModelBundle, save_models
+from riskloom.models.bundle import ModelBundle
+from riskloom.models.store import save_models
 from riskloom.models.trees import Forest, Node
-from riskloom.operators.cleaning import MedianImputer
 from riskloom.queries import monitoring_sql, streams, streams_sql
 from riskloom.sources import batches
 from riskloom.sources.tables import table_path
@@ -136,7 +136,7 @@ def test_the_live_monitor_alerts_once_on_rows_however_late_they_come(spark, data
 def test_the_live_monitor_remembers_across_batches_and_forgets_idle_patients(spark, tmp_path):
     leaves = [Node(None, None, None, None, value, 1.0) for value in (-1.0, 1.0)]
     by_visits = [Node("past_visits", 1.0, 1, 2, None, 2.0), *leaves]
-    model = ModelBundle("future", "future_target", MedianImputer({"past_visits": 0.0}), Forest([by_visits]))
+    model = ModelBundle.of("future", "future_target", {"past_visits": 0.0}, Forest([by_visits]))
     save_models(spark, [model], f"{tmp_path}/model")
     pq.write_table(pa.table({"data_split": ["train"]}), tmp_path / "cohort.parquet")
     inbox, low, high = tmp_path / "inbox", 0, 1

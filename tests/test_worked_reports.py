@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.models.bundle import ModelBundle, load_model, save_models
+from riskloom.models.bundle import ModelBundle
+from riskloom.models.store import load_model, save_models
 from riskloom.models.trees import Forest, Node
-from riskloom.operators.cleaning import MedianImputer
 from riskloom.queries import audits, drift, monitoring, preparation, profiles, saved_models, score_quality
 from tests.helpers import rows
 
@@ -75,9 +75,9 @@ def rated(table):
 def step_model(spark, small_data_dir, tmp_path):
     """A future model that gives 0.1 below seven encounters and 0.7 from there on. Every median is 5."""
     leaves = [Node(None, None, None, None, log(prob / (1 - prob)), 1.0) for prob in (0.1, 0.7)]
-    medians = MedianImputer(dict.fromkeys(load_model(spark, small_data_dir, "future").features, 5.0))
+    medians = dict.fromkeys(load_model(spark, small_data_dir, "future").features, 5.0)
     forest = Forest([[Node(ENCOUNTERS, 7.0, 1, 2, None, 2.0), *leaves]])
-    save_models(spark, [ModelBundle("future", "future_target", medians, forest)], str(tmp_path))
+    save_models(spark, [ModelBundle.of("future", "future_target", medians, forest)], str(tmp_path))
 
 
 def test_transitions_take_the_last_valid_row_of_each_date(spark, histories):
