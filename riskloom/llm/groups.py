@@ -22,7 +22,18 @@ def with_group_values(
     what is still too large. A bit mask records the salts that a group uses, so a small group is not
     copied to all of them. ``df`` is read twice, so pass a scan or a staged table.
     """
-    salted = with_columns(df, _salt=f"int(pmod(xxhash64({column_list(spread)}), {SALTS}))")
+    salted = _salted(df, spread)
     groups = aggregate(salted, by, **aggregates, _used="bit_or(shiftleft(1L, _salt))").where(having)
     used_salts = f"explode(filter(sequence(0, {SALTS - 1}), _bit -> getbit(_used, _bit) = 1))"
     return salted.join(project(groups, [*by, *aggregates], _salt=used_salts), [*by, "_salt"]).drop("_salt")
+
+
+def with_group_facts(df: DataFrame, facts: DataFrame, by: Sequence[str], spread: Sequence[str]) -> DataFrame:
+    """Left-join ``facts``, which have at most one row per group, salted like :func:`with_group_values`."""
+    salted = _salted(df, spread)
+    per_salt = salted.select(*by, "_salt").distinct().join(facts, list(by))
+    return salted.join(per_salt, [*by, "_salt"], "left").drop("_salt")
+
+
+def _salted(df: DataFrame, spread: Sequence[str]) -> DataFrame:
+    return with_columns(df, _salt=f"int(pmod(xxhash64({column_list(spread)}), {SALTS}))")

@@ -85,28 +85,14 @@ class Similarity:
         )
 
     def confirm(self, tile: pa.Table) -> pa.Table:
-        """Compare the full ``shingles`` of each node that ``probes`` with those of all nodes in the tile.
-
-        Nodes of one ``label`` are known to be connected. Only links that connect something new are
-        returned, so there are fewer links than nodes.
-        """
-        sets = Ragged.of_lists(tile["shingles"])
-        nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy().copy()
-        _, numbers, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-        shared = sets.holding(numbers).where(holders[numbers] > 1)
-        in_probe = np.zeros(len(holders), bool)
-        a, b = [], []
-        for probe in np.flatnonzero(tile["probes"].to_numpy() & (100 * shared.sizes >= self.min_percent * sets.sizes)):
-            in_probe[shared[probe]] = True
-            common = shared.count(in_probe.take(shared.values))
-            in_probe[shared[probe]] = False
-            is_alike = 100 * common >= self.min_percent * (sets.sizes + sets.sizes[probe] - common)
-            partners = np.flatnonzero(is_alike & (labels != labels[probe]))
-            joined, firsts = np.unique(labels[partners], return_index=True)
-            labels[np.isin(labels, joined, kind="sort")] = labels[probe]
-            a += [nodes[probe]] * len(joined)
-            b += nodes[partners[firsts]].tolist()
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        """Link the one node of a tile that ``asks`` with all others whose full ``shingles`` are alike to its own."""
+        sets, nodes = Ragged.of_lists(tile["shingles"]), tile["node"].to_numpy()
+        [pivot] = np.flatnonzero(tile["asks"].to_numpy())
+        own = np.sort(sets[pivot])
+        common = sets.count(own.take(np.searchsorted(own, sets.values), mode="clip") == sets.values)
+        is_alike = 100 * common >= self.min_percent * (sets.sizes + len(own) - common)
+        partners = nodes[is_alike & (nodes != nodes[pivot])]
+        return pa.table({"a": np.full_like(partners, nodes[pivot]), "b": partners})
 
 
 def _odd_halves(hashes: np.ndarray) -> np.ndarray:

@@ -5,44 +5,38 @@ bucket. A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Every member is compared with the bucket's pivot, its most central node. That is linear work and
    connects the bulk of a group of copies.
-2. Where this leaves a bucket divided, the nodes outside the pivot's group are compared with all
-   its members, in tiles of bounded size. Nodes with too many shingles of their own to match anything
-   are ruled out first, such as pages that only share a template.
+2. Buckets that this leaves divided are merged into clusters where they overlap. An exact prefix-filter
+   join finds the remaining links of each cluster, and verifies only the pairs that share a rare difference.
 
 No candidate is dropped or capped. The one source of error is a pair that shares no band.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.documents import KEY, kept_documents, with_facts
-from riskloom.llm.groups import with_group_values
+from riskloom.llm.groups import with_group_facts, with_group_values
 from riskloom.llm.minmax import SKETCH, Similarity
+from riskloom.llm.prefix_join import links_in_clusters
 from riskloom.llm.tasks import computed, with_fields
+from riskloom.llm.tiles import links_in_tiles
 from riskloom.operators.frames import aggregate, project, with_columns
 from riskloom.operators.joins import salted_left_join
 from riskloom.session import stage
 
-# A tile compares about so many shingles with so many others. Every node weighs a little extra, which
-# also bounds the number of tiny nodes in a tile.
-TILE_SHINGLES = 250_000
-NODE_WEIGHT = 100
-
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group the documents that are connected by a chain of alike texts.
 
     Words are separated by ASCII white space and compared after lower-casing A to Z. Returns a row
     for every input row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id),
-    ``kept`` (this is that document) and ``text_hash``.
+    ``kept`` (the row has that id), ``wins_tie`` and ``text_hash``.
 
     A text that is null or has no word is linked with nothing, and long texts are compared whole.
     A pair right on the threshold is linked. A null id ranks after all others. Repeated rows get the
-    same result; of different texts with the group's smallest id, one is kept. Other columns are
+    same result; of different texts with the group's smallest id, one ``wins_tie``. Other columns are
     ignored, and an empty table gives no rows.
     """
     sketch = computed(docs.sparkSession, similarity.sketch, SKETCH)
@@ -51,9 +45,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     members = _bucket_members(nodes)
     sets = _full_sets(docs, nodes.join(members.select("node").distinct(), "node", "left_semi"), similarity)
 
-    pivot_links = _confirmed(_pivots_against_members(members), sets, similarity)
-    other_links = _confirmed(_outsiders_against_members(members, pivot_links, sets, similarity), sets, similarity)
-    components = connected_components(pivot_links.union(other_links))
+    pivot_links = links_in_tiles(_pivots_against_members(members), ["pivot"], sets, similarity.confirm)
+    components = stage(connected_components(pivot_links))
+    divided = stage(_in_divided_buckets(members, components))
+    if not divided.isEmpty():
+        other_links = links_in_clusters(_clusters(divided), sets, similarity.min_percent)
+        components = connected_components(components.toDF("a", "b").union(other_links))
 
     linked = stage(nodes.select("node", "first").join(components, "node"))
     keepers = with_group_values(linked, ["root"], ["node"], keeper="min(first)").select("node", "keeper")
@@ -62,14 +59,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         salted_left_join(sketches.drop("buckets"), by_set, ["fingerprint"], spread=list(KEY)),
         ["doc_id", "n_shingles"],
         component_id="if(n_shingles = 0, doc_id, keeper.doc_id)",
-        kept="n_shingles = 0 OR (doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash)",
+        kept="n_shingles = 0 OR doc_id <=> keeper.doc_id",
+        wins_tie="n_shingles = 0 OR text_hash = keeper.text_hash",
         text_hash="text_hash",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns unchanged, one row of each group of :func:`find_near_duplicates`."""
-    return kept_documents(docs, find_near_duplicates(docs, similarity))
+    return kept_documents(docs, with_columns(find_near_duplicates(docs, similarity), kept="kept AND wins_tie"))
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
@@ -101,71 +99,21 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
 def _pivots_against_members(members: DataFrame) -> DataFrame:
     """An errand for each pivot: to probe the members of all its buckets."""
-    return project(members, ["node", "n_shingles"], errand="pivot", label="node", probes="node = pivot").distinct()
+    return project(members, ["pivot", "node", "n_shingles"], probes="node = pivot").distinct()
 
 
-def _outsiders_against_members(
-    members: DataFrame, pivot_links: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The errands that settle the buckets whose members are not yet known to be connected.
+def _in_divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that span several components, with their own ``label`` and their bucket's ``lowest``.
 
-    A node is labelled with the most central pivot that it matched. Buckets whose pivots have the same
-    label become one errand, so a pair that shares many bands is compared once and not in each of them.
+    A bucket of two is settled either way, since its pivot has met the other member.
     """
-    pivots = project(members.where("node = pivot"), ["meetings"], a="node").distinct()
-    matched = project(salted_left_join(pivot_links, pivots, ["a"], spread=["b"]), ["a", "meetings"], node="b")
-    labels = aggregate(matched, ["node"], label="max_by(a, struct(meetings, -a))")
-    labelled = stage(with_columns(members.where("size > 2").join(labels, "node", "left"), label="nvl(label, node)"))
-    divided = with_group_values(
-        labelled,
-        ["bucket"],
-        ["node"],
-        "is_divided",
-        is_divided="min(label) < max(label)",
-        errand="max(if(node = pivot, label, NULL))",
-    )
-    errands = stage(project(divided, ["node", "n_shingles", "errand", "label"], probes="label != errand").distinct())
-    open_sets = sets.join(errands.select("node").distinct(), "node", "left_semi")
-    hopeful = f"100 * (n_shingles - nvl(n_private, 0)) >= {similarity.min_percent} * n_shingles"
-    return errands.join(_private_shingles(open_sets), "node", "left").where(hopeful).drop("n_private")
-
-
-def _private_shingles(sets: DataFrame) -> DataFrame:
-    """Count, as ``n_private``, the shingles of each node that no other of these nodes has."""
-    held = project(sets, ["node"], shingle="explode(shingles)")
-    private = aggregate(held, ["shingle"], node="min(node)", holders="count(*)").where("holders = 1")
-    return aggregate(private, ["node"], n_private="count(*)")
-
+    labelled = stage(with_columns(members.where("size > 2").join(components, "node", "left"), label="nvl(root, node)"))
+    extremes = {"lowest": "min(label)", "highest": "max(label)"}
+    divided = with_group_values(labelled, ["bucket"], ["node"], "lowest < highest", **extremes)
+    return divided.select("node", "label", "lowest").distinct()
 
-def _confirmed(errands: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a, b`` that connect each probing node with the alike nodes of its errand.
 
-    A large errand is a grid of tiles. Its probes are dealt over the rows and all its nodes over the
-    columns, so every probe meets every node in some tile.
-    """
-
-    def tiles_for(chosen: str) -> str:
-        weight = f"sum(if({chosen}, n_shingles + {NODE_WEIGHT}, 0))"
-        return f"least(ceil({weight} / {TILE_SHINGLES}), count_if({chosen}))"
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        return similarity.confirm(tile)
-
-    grids = with_group_values(
-        stage(errands),
-        ["errand"],
-        ["node"],
-        "height > 0 AND size > 1",
-        height=tiles_for("probes"),
-        width=tiles_for("true"),
-        size="count(*)",
-    )
-    dealt = with_columns(grids, y="pmod(xxhash64(node, 0), height)", x="pmod(xxhash64(node, 1), width)")
-    own_column = "sequence(x, x + (height - 1) * width, width)"
-    own_row = "sequence(y * width, y * width + width - 1)"
-    tiles = project(
-        dealt.withColumn("tile", F.explode(F.expr(f"if(probes, array_union({own_column}, {own_row}), {own_column})"))),
-        ["errand", "tile", "node", "label"],
-        probes="probes AND tile div width = y",
-    )
-    return stage(tiles.join(sets, "node").groupBy("errand", "tile").applyInArrow(confirm, "a long, b long"))
+def _clusters(divided: DataFrame) -> DataFrame:
+    """Put each node into one ``cluster``, which holds all its divided buckets, so that no pair comes up twice."""
+    of_label = connected_components(project(divided, [], a="label", b="lowest")).toDF("label", "cluster")
+    return stage(with_group_facts(divided.drop("lowest").distinct(), of_label, ["label"], ["node"]))

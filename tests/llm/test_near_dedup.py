@@ -1,16 +1,17 @@
 """Near-duplicate groups against comparing all pairs in Python."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import near_dedup
+from riskloom.llm import prefix_join, tiles
 from riskloom.llm.components import connected_components
 from riskloom.llm.minmax import Similarity
-from riskloom.llm.near_dedup import find_near_duplicates
+from riskloom.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from riskloom.operators.frames import small_table
 from tests.helpers import rows
 from tests.llm.corpora import LONG_TEXT, in_any_order, no_documents, numbered, odd_documents, prose, words
@@ -39,7 +40,7 @@ def _edited(original, edits, seed):
 
 
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 9000)
+    monkeypatch.setattr(tiles, "TILE_SHINGLES", 9000)
     drifting, template, on_the_line = words(2, 200), words(3, 70), words(4, 102)
     texts = [
         *(_edited(words(1, 100), seed % 6, seed) for seed in range(240)),
@@ -60,6 +61,57 @@ def _is_linked(a, b):
     return bool(a) and 100 * len(a & b) >= 85 * len(a | b)
 
 
+def _variants(count):
+    """Copies of one text with four words replaced from a pool of five: all much alike, but few pairs enough so."""
+    chance, pool, texts = random.Random(5), words(6, 5), []
+    for _ in range(count):
+        edits = dict(zip(chance.sample(range(150), 4), chance.choices(pool, k=4)))
+        texts.append(" ".join(edits.get(place, word) for place, word in enumerate(words(5, 150))))
+    return texts
+
+
+def _alike_pairs(sets):
+    columns = {shingle: number for number, shingle in enumerate(set().union(*sets))}
+    holds = np.zeros((len(sets), len(columns)), np.float32)
+    for row, own in zip(holds, sets):
+        row[list(map(columns.get, own))] = 1
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    return np.argwhere(np.triu(100 * common >= 85 * (np.add.outer(sizes, sizes) - common), 1)).tolist()
+
+
+@pytest.mark.parametrize("tile_shingles", [20_000, 2500], ids=["one lane", "many lanes"])
+def test_a_crowd_of_variants_gets_the_groups_of_all_pairs(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(tiles, "TILE_SHINGLES", tile_shingles)
+    texts = _variants(1500)
+    root = _roots(range(len(texts)), _alike_pairs([_shingles(text, 3) for text in texts]))
+    assert 100 < len(set(root.values())) < len(texts) - 100
+    found = find_near_duplicates(numbered(spark, texts), Similarity(3, 85))
+    assert rows(found.select("doc_id", "component_id")) == sorted(root.items())
+
+
+def test_only_a_small_part_of_a_crowds_pairs_is_verified(monkeypatch):
+    sets, usual = [_shingles(text, 3) for text in _variants(1500)], _shingles(" ".join(words(5, 150)), 3)
+    by_rarity = reversed(Counter(mark for own in sets for mark in sorted(own ^ usual)).most_common())
+    numbers = {mark: number for number, (mark, _) in enumerate(by_rarity)}
+    marks = [sorted(map(numbers.get, own ^ usual)) for own in sets]
+    everyone = {"probes": True, "asks": True, "answers": True, "lanes": 1, "lane": 0}
+    tile = [
+        {"node": n, "label": n, "marks": marks[n], "excess": 185 * len(marks[n]) - 15 * len(own), **everyone}
+        for n, own in enumerate(sets)
+    ]
+    verified, count = [], prefix_join.common_marks
+    monkeypatch.setattr(prefix_join, "common_marks", lambda *given: verified.append(len(given[-1])) or count(*given))
+    links = prefix_join.link_tile(370, pa.Table.from_pylist(tile)).to_pandas().values.tolist()
+    assert _roots(range(len(sets)), links) == _roots(range(len(sets)), _alike_pairs(sets))
+    assert sum(verified) < 0.15 * len(sets) ** 2 / 2
+
+
+def test_linked_texts_that_share_the_smallest_id_are_both_marked_but_only_one_stays(spark):
+    docs = small_table(spark, [(1, prose(1)), (1, prose(1) + " end"), (2, prose(1))], "doc_id long, text string")
+    assert rows(find_near_duplicates(docs).select("doc_id", "kept")) == [(1, True), (1, True), (2, False)]
+    assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [1]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "node", "kept", "buckets", "fingerprint")
     more = small_table(spark, [(20, LONG_TEXT + " end"), (21, prose(9) + " end")], "doc_id long, text string")
