@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import aggregate, project
+from riskloom.operators.frames import aggregate, project, small_table
 from riskloom.operators.joins import null_safe_join, salted_left_join
 from riskloom.session import stage
 
@@ -46,11 +46,16 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def bounded_sample(docs: DataFrame, value: Column, max_texts: int, max_bytes: int) -> DataFrame:
     """Compute ``value`` for a uniform sample of the distinct texts, in one partition, to fit a model on.
 
-    The sample has at most ``max_texts`` whole texts and is thinned to about ``max_bytes`` of text.
-    A hash of the text decides, so the sample does not depend on the table's layout.
+    The sample holds as many whole texts as both bounds allow, however often a text is copied; one that no
+    longer fits ``max_bytes`` is passed over. A hash of the text decides, so the table's layout does not matter.
     """
-    rows, size = docs.selectExpr("count(text)", "coalesce(sum(octet_length(text)), 0)").first()
-    share = min(max_texts / max(rows, 1), max_bytes / max(size, 1))
-    drawn = project(docs.where("isnotnull(text)"), ["text"], draw="pmod(xxhash64(text), 1L << 52) / (1L << 52)")
-    sample = drawn.where(F.col("draw") < share).distinct().select("draw", value.alias("value"))
+    texts = project(docs.where("isnotnull(text)"), ["text"], draw="xxhash64(text)")
+    sizes = aggregate(texts, ["draw"], size="max(octet_length(text))").orderBy("draw").limit(max_texts)
+    chosen, room = [], max_bytes
+    for draw, size in sizes.collect():
+        if size <= room:
+            chosen.append(draw)
+            room -= size
+    drawn = texts.join(F.broadcast(small_table(docs.sparkSession, zip(chosen), "draw long")), "draw", "left_semi")
+    sample = drawn.distinct().select("draw", value.alias("value"))
     return sample.orderBy("draw").limit(max_texts).select("value").coalesce(1)

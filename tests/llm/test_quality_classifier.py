@@ -3,7 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.llm.documents import bounded_sample
 from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.llm.weak_labels import ABSTAIN, CLEAN, JUNK, LabelModel, votes
 from tests.llm.corpora import LONG_TEXT, in_any_order, no_documents, numbered, odd_documents, prose
@@ -54,6 +56,12 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
     assert QualityClassifier.fit(docs, max_examples=100).keep(docs).count() == 150
 
 
+def test_copies_do_not_thin_the_sample_and_both_of_its_bounds_are_strict(spark):
+    docs = spark.range(100_000).selectExpr("if(id < 2000, format_string('text %05d', id), 'the copied') AS text")
+    sizes = [(10_000, 2**24), (500, 2**24), (10_000, 1234)]
+    assert [bounded_sample(docs, F.col("text"), *bounds).distinct().count() for bounds in sizes] == [2001, 500, 123]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "score", "kept", "draw")
     classifier = QualityClassifier.fit(docs)
