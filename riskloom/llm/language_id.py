@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,11 @@ from riskloom.session import stage
 UNDETERMINED = "und"
 NGRAM_BYTES = (3, 5)
 
-# The look-ups of an n-gram are consecutive bit fields of one 64-bit hash.
 LOOKUPS = 3
-MAX_SLOT_BITS = 64 // LOOKUPS
+
+# Filters get at least this many slots for each n-gram of the largest language, which keeps false positives near 3%.
+SLOTS_PER_NGRAM = 8
+MIN_SLOT_BITS, MAX_SLOT_BITS = 16, 32
 
 # Row m holds the eight bits of the mask m.
 MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -57,8 +59,21 @@ def _all_ngrams(texts: pa.Array) -> np.ndarray:
 
 
 def _slots(grams: np.ndarray, slot_bits: int) -> list[np.ndarray]:
-    hashes = mix(grams)
-    return [(hashes >> (lookup * slot_bits) & (2**slot_bits - 1)).view(np.int64) for lookup in range(LOOKUPS)]
+    """The look-ups of each n-gram, by double hashing with the two halves of one 64-bit hash."""
+    first, stride = mix(grams).view(np.uint32).reshape(-1, 2).T
+    return [((first + lookup * stride) >> (MAX_SLOT_BITS - slot_bits)).astype(np.int64) for lookup in range(LOOKUPS)]
+
+
+def _slot_lists(slot_bits: int, grams: pa.ListArray) -> pa.Array:
+    held = Ragged.of_lists(grams)
+    return Ragged.side_by_side(list(map(held.holding, _slots(held.values.view(np.uint64), slot_bits)))).to_lists()
+
+
+def _filter_words(members: DataFrame, slot_bits: int) -> pa.Table:
+    """The non-zero 64-bit words of every language's filter. Tasks set their own bits, and Spark ORs them."""
+    slots = computed(members.sparkSession, partial(_slot_lists, slot_bits), "array<long>", "array(key)")
+    set_bits = with_columns(members.select("language", F.explode(slots).alias("slot")), word="int(slot >> 6)")
+    return aggregate(set_bits, ["language", "word"], bits="bit_or(1L << int(slot & 63))").toArrow()
 
 
 @dataclass(frozen=True)
@@ -74,44 +89,47 @@ class LanguageFilters:
     def fit(
         cls,
         docs: DataFrame,
-        min_share: float = 2e-6,
         min_ratio: float = 0.1,
-        slot_bits: int = 20,
+        slot_bits: int | None = None,
         max_languages: int = 512,
+        max_filter_bytes: int = 2**25,
     ) -> LanguageFilters:
-        """Learn from all of ``docs`` that have a ``lang``.
-
-        A language holds an n-gram that makes up at least ``min_share`` of its n-grams and at least
-        ``min_ratio`` of the share in the language where it is commonest. The first bounds a filter's
-        load, and the second keeps out quotations from other languages. More than ``max_languages``
-        languages are refused, which bounds the filters that every executor gets.
-        """
-        if not 3 <= slot_bits <= MAX_SLOT_BITS:
-            raise ValueError(f"slot_bits must lie between 3 and {MAX_SLOT_BITS}.")
+        """Learn from all n-grams of all of ``docs`` that have a ``lang``.
 
-        def build_filter(grams: pa.Table) -> pa.Table:
-            bits = np.zeros(2**slot_bits, bool)
-            bits[np.concatenate(_slots(grams["key"].to_numpy().view(np.uint64), slot_bits))] = True
-            return pa.table({"label": grams["label"][:1], "bits": [np.packbits(bits).tobytes()]})
+        Every n-gram, however rare, belongs to the language in which its share is largest, and to any other
+        in which it reaches ``min_ratio`` of that share; this keeps out quotations from other languages.
 
+        By default the filters are sized from the number of distinct n-grams. They stop growing at
+        ``max_filter_bytes``, which every executor gets, and then give more false positives to correct for.
+        More than ``max_languages`` languages are refused.
+        """
+        if slot_bits is not None and not 6 <= slot_bits <= MAX_SLOT_BITS:
+            raise ValueError(f"slot_bits must lie between 6 and {MAX_SLOT_BITS}.")
         counts = stage(count_keys(docs.where("isnotnull(lang)"), "string(lang)", _all_ngrams))
-        by_size = aggregate(counts, ["label"], total="sum(n)").orderBy(F.desc("total"), "label")
-        totals = by_size.limit(max_languages + 1).collect()
-        if len(totals) > max_languages:
+        by_size = aggregate(counts, ["label"], total="sum(n)", kinds="count(*)").orderBy(F.desc("total"), "label")
+        sizes = by_size.limit(max_languages + 1).collect()
+        if len(sizes) > max_languages:
             raise ValueError(f"The documents have more than {max_languages} languages.")
-        shares = counts.join(F.broadcast(small_table(docs.sparkSession, totals, "label string, total long")), "label")
-        common = shares.where(f"n / total >= {literal(min_share)}")
-        typical = with_columns(common, ratio="n / total / max(n / total) OVER (PARTITION BY key)")
-        members = typical.where(f"ratio >= {literal(min_ratio)}").select("label", "key")
-        filters = dict(members.groupBy("label").applyInArrow(build_filter, "label string, bits binary").collect())
-
-        languages = tuple(language for language, _ in totals if language in filters)
-        masks, load = np.zeros((-(-len(languages) // 8), 2**slot_bits), np.uint8), np.zeros(len(languages))
-        for number, language in enumerate(languages):
-            bits = np.unpackbits(np.frombuffer(filters[language], np.uint8))
+        planes = -(-len(sizes) // 8)
+        if slot_bits is None:
+            wanted = (SLOTS_PER_NGRAM * max((size.kinds for size in sizes), default=0)).bit_length()
+            affordable = (max_filter_bytes // max(planes, 1)).bit_length() - 1
+            slot_bits = max(min(wanted, affordable, MAX_SLOT_BITS), MIN_SLOT_BITS)
+
+        numbered = [(number, size.label, size.total) for number, size in enumerate(sizes)]
+        totals = F.broadcast(small_table(docs.sparkSession, numbered, "language int, label string, total long"))
+        typical = with_columns(counts.join(totals, "label"), ratio="n / total / max(n / total) OVER (PARTITION BY key)")
+        found = _filter_words(typical.where(f"ratio >= {literal(min_ratio)}"), slot_bits)
+        language, word, word_bits = (column.to_numpy() for column in found.columns)
+
+        masks, load = np.zeros((planes, 2**slot_bits), np.uint8), np.zeros(len(sizes))
+        for number in range(len(sizes)):
+            packed = np.zeros(2**slot_bits // 64, "<i8")
+            packed[word[language == number]] = word_bits[language == number]
+            bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
             masks[number // 8] |= bits << number % 8
             load[number] = bits.sum() / (len(bits) + 1)
-        return cls(languages, masks, load**LOOKUPS, slot_bits)
+        return cls(tuple(size.label for size in sizes), masks, load**LOOKUPS, slot_bits)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score`` from the whole text alone, replacing columns so named.
