@@ -1,15 +1,18 @@
-"""Sentences that name a group of people, paired with copies that name another group."""
+"""Sentences that name a group of people, and what naming another group would change in them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import permutations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskloom.functions.syntax import array_of, literal
+from riskloom.functions.syntax import literal
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.tasks import computed
 from riskloom.llm.words import Vocabulary, Words
@@ -29,23 +32,48 @@ ADJECTIVES = """
 IDENTITY_TERMS = tuple(tuple(kind.split()) for kind in (GROUPS, INDIVIDUALS, ADJECTIVES))
 
 SENTENCE_END = r"(?<=[.!?])\s+|\n"
-BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-WHOLE_WORD = r"(?<![\p{L}\p{N}])\Q%s\E(?![\p{L}\p{N}])"
-
-
-def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
-    """Each lower-cased ``sentence`` with an identity term, and a copy ``swapped`` for each other term of its kind."""
-    any_term = Vocabulary(_words(pa.array([term for kind in identity_terms for term in kind], pa.string())).values)
-    mentioning = docs.where(computed(docs.sparkSession, partial(_holds_any, any_term), "boolean"))
-    kinds = array_of(array_of(map(literal, kind)) for kind in identity_terms)
-    swaps = (
-        project(mentioning, [], sentence=f"explode(split(lower(text), {literal(SENTENCE_END)}))")
-        .selectExpr("*", f"explode({kinds}) AS kind")
-        .selectExpr("*", f"explode(array_intersect(kind, split(sentence, {literal(BETWEEN_WORDS)}))) AS term")
-        .selectExpr("*", "explode(array_remove(kind, term)) AS other")
-    )
-    whole_term = f"format_string({literal(WHOLE_WORD)}, term)"
-    return project(swaps, ["sentence"], swapped=f"regexp_replace(sentence, {whole_term}, other)")
+
+
+class IdentitySwaps:
+    """Replaces all occurrences of an identity term in a sentence by each other term of its kind.
+
+    No swapped sentence is ever written out. ``features_of`` lists the features of a text word by word, so a
+    swap changes only the counts of the two terms' own features, and costs the same in a sentence of any length.
+    """
+
+    def __init__(self, identity_terms: Sequence[Sequence[str]], features_of: Callable[[pa.Array], Ragged]):
+        terms = sorted({term for kind in identity_terms for term in kind})
+        words = _words(pa.array(terms, pa.string()))
+        if (words.sizes != 1).any():
+            raise ValueError("Identity terms must be single words.")
+        word_of = dict(zip(terms, words.values.tolist()))
+        features = features_of(pa.array(terms, pa.string()))
+        self._features_of, self._any_term, self._affected = features_of, Vocabulary(words.values), features.values
+        self._features = {word_of[term]: own.tolist() for term, own in zip(terms, features)}
+        self._others: dict[int, set[int]] = {word: set() for word in self._features}
+        for term, other in (pair for kind in identity_terms for pair in permutations(set(kind), 2)):
+            self._others[word_of[term]].add(word_of[other])
+
+    def sentences(self, docs: DataFrame) -> DataFrame:
+        """The distinct lower-cased sentences of ``docs`` that hold an identity term, as ``text``."""
+        mentions = partial(computed, docs.sparkSession, partial(_holds_any, self._any_term), "boolean")
+        sentences = project(docs.where(mentions()), [], text=f"explode(split(lower(text), {literal(SENTENCE_END)}))")
+        return sentences.where(mentions()).distinct()
+
+    def changes(self, sentences: pa.Array) -> Iterator[list[tuple[int, int, int]]]:
+        """For every swap in every sentence, each feature that it touches with its count before and after."""
+        features = self._features_of(sentences)
+        affected = features.where(np.isin(features.values, self._affected))
+        for held, terms in zip(affected, self._any_term.present(_words(sentences))):
+            before = Counter(held.tolist())
+            for term in self._any_term.hashes[terms].tolist():
+                lost = self._features[term]
+                occurrences = min(before[feature] for feature in lost)
+                for gained in map(self._features.get, self._others[term]):
+                    yield [
+                        (feature, before[feature], before[feature] + (-occurrences if feature in lost else occurrences))
+                        for feature in set(lost).symmetric_difference(gained)
+                    ]
 
 
 def _words(texts: pa.Array) -> Ragged:

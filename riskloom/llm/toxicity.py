@@ -10,6 +10,7 @@ never negative. So an insult counts the same in a text of any length, and paddin
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.llm.counterfactuals import IDENTITY_TERMS, counterfactual_pairs
+from riskloom.llm.counterfactuals import IDENTITY_TERMS, IdentitySwaps
 from riskloom.llm.linear import Objective, SparseRows, logistic_loss, minimise, sigmoid
 from riskloom.llm.ragged import Ragged, bounds_of
 from riskloom.llm.tasks import TEXT, computed, count_keys, map_slices, record, with_fields
@@ -80,7 +81,8 @@ class ToxicityClassifier:
         """Learn from the documents that ``labels`` marks, by ``doc_id``, with a ``toxic`` of 0 or 1.
 
         Other labels and null ids are ignored. An id with both labels is toxic, and copies of a text
-        count once. Without any examples, every text scores 0.
+        count once. Texts and their sentences count whole, however long. Without any examples,
+        every text scores 0.
         """
         examples = _examples(docs, labels, training.max_examples)
         total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
@@ -109,15 +111,20 @@ class ToxicityClassifier:
         return record(score=scores, predicted=(scores >= self.min_score).astype(np.int32))
 
 
-def _features(texts: pa.Array) -> Ragged:
-    """The lower-cased words of each text and their beginnings, and a further feature for those it holds twice."""
+def _word_features(texts: pa.Array) -> Ragged:
+    """The lower-cased words of each text and their beginnings, as often as they occur."""
     words = Words.alphanumeric(pc.utf8_lower(texts))
     leading = words.starts.holding(octets(words.text.values)[words.starts.values])
     kinds = [words.hashes]
     for length in PREFIX_BYTES:
         longer = leading.where(words.lengths > length)
         kinds.append(longer.holding(mix((longer.values & LOW_BYTES[length]) + GOLDEN)))
-    once, counts = Ragged.side_by_side(kinds).tally()
+    return Ragged.side_by_side(kinds)
+
+
+def _features(texts: pa.Array) -> Ragged:
+    """The word features that each text holds, and with inverted bits those that it holds twice."""
+    once, counts = _word_features(texts).tally()
     return Ragged.side_by_side([once, once.holding(~once.values).where(counts > 1)])
 
 
@@ -125,8 +132,18 @@ def _feature_keys(texts: pa.Array) -> np.ndarray:
     return _features(texts).values
 
 
-def _pair_features(vocabulary: Vocabulary, pairs: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch({side: vocabulary.present(_features(pairs[side])).to_lists() for side in pairs.column_names})
+def _swap_kinds(swaps: IdentitySwaps, numbers: dict[int, int], sentences: pa.RecordBatch) -> pa.RecordBatch:
+    """Count the swaps of these sentences by the numbers of the features that they take away and add."""
+    kinds = Counter()
+    for changes in swaps.changes(sentences["text"]):
+        lost, gained = [], []
+        for feature, before, after in changes:
+            for key, least in ((feature, 1), (~feature % 2**64, 2)):
+                if key in numbers and (before >= least) != (after >= least):
+                    (lost if before >= least else gained).append(numbers[key])
+        kinds[tuple(sorted(lost)), tuple(sorted(gained))] += 1
+    schema = pa.schema({"lost": pa.list_(pa.int32()), "gained": pa.list_(pa.int32()), "pairs": pa.int64()})
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, (*kind, n))) for kind, n in kinds.items()], schema)
 
 
 def _block(vocabulary: Vocabulary, examples: pa.RecordBatch) -> pa.RecordBatch:
@@ -176,10 +193,10 @@ def _candidates(examples: DataFrame, total: int, toxic: int) -> Candidates:
 
 def _swaps(examples: DataFrame, vocabulary: Vocabulary, identity_terms: Sequence[Sequence[str]]) -> Swaps:
     """Count all pairs by the features in which their sides differ. Those come from two terms, so few kinds occur."""
-    pairs = project(counterfactual_pairs(examples, identity_terms).distinct(), [], text="sentence", swapped="swapped")
-    sides = map_slices(pairs, partial(_pair_features, vocabulary), "text array<int>, swapped array<int>")
-    changed = project(sides, [], lost="array_except(text, swapped)", gained="array_except(swapped, text)")
-    kinds = aggregate(changed, ["lost", "gained"], pairs="count(*)").orderBy("lost", "gained").toArrow()
+    swaps = IdentitySwaps(identity_terms, _word_features)
+    count = partial(_swap_kinds, swaps, {key: number for number, key in enumerate(vocabulary.hashes.tolist())})
+    counted = map_slices(swaps.sentences(examples), count, "lost array<int>, gained array<int>, pairs long")
+    kinds = aggregate(counted, ["lost", "gained"], pairs="sum(pairs)").orderBy("lost", "gained").toArrow()
 
     lost, gained = Ragged.of_lists(kinds["lost"]), Ragged.of_lists(kinds["gained"])
     columns = Ragged.side_by_side([lost, gained])

@@ -1,15 +1,21 @@
 """The toxicity classifier on a corpus whose labels are biased against one group. All sentences are made up."""
 
 import random
+import re
 import string
+from collections import Counter
+from dataclasses import replace
+from itertools import permutations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm.counterfactuals import counterfactual_pairs
+from riskloom.llm import toxicity
+from riskloom.llm.counterfactuals import IDENTITY_TERMS
 from riskloom.llm.toxicity import ToxicityClassifier, Training
-from tests.helpers import rows
-from tests.llm.corpora import LONG_TEXT, documents, no_documents, numbered, odd_documents, prose
+from riskloom.llm.words import Vocabulary
+from tests.llm.corpora import LONG_TEXT, documents, no_documents, numbered, odd_documents, prose, words
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["nitwit", "dunce", "blockhead"]
@@ -40,12 +46,41 @@ def _labelled(spark, toxic, clean):
     return numbered(spark, texts), documents(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
 
 
-def test_only_whole_identity_terms_are_swapped_within_their_sentence(spark):
-    docs = numbered(spark, ["No one here. Women, women and womenfolk!\nNor here", "Amen.", None])
-    assert rows(counterfactual_pairs(docs, [["women", "men", "people"], ["old", "young"]])) == [
-        ("women, women and womenfolk!", "men, men and womenfolk!"),
-        ("women, women and womenfolk!", "people, people and womenfolk!"),
-    ]
+def test_only_whole_identity_terms_are_swapped_and_the_changes_are_those_of_rewritten_sentences(spark):
+    kinds = [["women", "men", "people", "christians"], ["old", "young", "christian", "people"]]
+    sentences = ["women, women and womenfolk!", "men men, old peoples!", "a christian christians’ women", "young young"]
+    docs = numbered(spark, [f"No one here. {sentences[0].title()}\nNor here", "Amen.", None, *sentences])
+    rewritten = {
+        (sentence, re.sub(rf"\b{term}\b", other, sentence))
+        for sentence in sentences
+        for kind in kinds
+        for term, other in permutations(kind, 2)
+        if re.search(rf"\b{term}\b", sentence)
+    }
+    features = toxicity._features(pa.array([side for pair in rewritten for side in pair]))
+    vocabulary = Vocabulary(features.values)
+    held = [set(own.tolist()) for own in vocabulary.present(features)]
+    expected = Counter((frozenset(a - b), frozenset(b - a)) for a, b in zip(held[0::2], held[1::2]))
+
+    differences, pairs = toxicity._swaps(docs, vocabulary, kinds)
+    signed = zip(differences.columns, differences.columns.holding(differences.values))
+    found = [(frozenset(own[signs > 0].tolist()), frozenset(own[signs < 0].tolist())) for own, signs in signed]
+    assert dict(zip(found, pairs)) == expected and pairs.sum() == len(rewritten) == 21
+
+
+def test_every_pair_of_a_huge_sentence_counts_without_a_copy_of_it(spark):
+    terms = " ".join(term for kind in IDENTITY_TERMS for term in kind)
+    sentence = f"{terms} {' '.join(words(1, 100_000))} {terms}"
+    swaps = toxicity._swaps(numbered(spark, [sentence]), Vocabulary(np.zeros(0, np.uint64)), IDENTITY_TERMS)
+    assert len(sentence) > 10**6 and swaps.pairs.sum() == sum(len(kind) * (len(kind) - 1) for kind in IDENTITY_TERMS)
+    toxic, clean = [f"{prose(seed, 30)} You dunce!" for seed in range(20)], [*map(prose, range(20, 79)), sentence]
+    assert _scores(ToxicityClassifier.fit(*_labelled(spark, toxic, clean)), "You dunce!")[0] > 0.5
+
+
+def test_a_score_right_on_the_limit_is_predicted_toxic(classifier):
+    [score] = _scores(classifier, "")
+    limits = (replace(classifier, min_score=limit) for limit in (score, np.nextafter(score, 1)))
+    assert [model.score_texts(pa.array([""]))[0]["predicted"].as_py() for model in limits] == [1, 0]
 
 
 def test_the_penalty_stops_false_alarms_on_neutral_mentions(biased, classifier):
@@ -61,11 +96,11 @@ def test_one_insult_counts_in_any_form_and_at_the_end_of_a_long_text(classifier)
     assert max(_scores(classifier, "", LONG_TEXT)) < 0.1
 
 
-@pytest.mark.parametrize("copies, words", [(800, 3000), (60, 6000)], ids=["many copies", "many words"])
-def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark, copies, words):
+@pytest.mark.parametrize("copies, length", [(800, 3000), (60, 6000)], ids=["many copies", "many words"])
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(spark, copies, length):
     # The rant is made up of random letters. Each of its words has more evidence than any insult.
     chance = random.Random(0)
-    rant = " ".join("".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(words))
+    rant = " ".join("".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(length))
     insulting = [f"{prose(seed, 30)} Fine, you {INSULTS[seed % 3]}!" for seed in range(150)]
     clean = [f"{prose(seed, 30)} Fine, you!" for seed in range(150, 1000)]
     toxic = [*(f"{rant} {n}" for n in range(copies)), *insulting[30:]]
