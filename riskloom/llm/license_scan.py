@@ -1,14 +1,16 @@
 """Finding licence notices: a paragraph classifier proposes families, and templates confirm them.
 
 The classifier is a multinomial logistic regression on the words and word pairs that a paragraph
-holds. It learns the families from notices built out of the known licence texts, and an ``unknown``
-class from the corpus's own paragraphs and from look-alikes. Held-out examples calibrate its temperature
-and the odds of ``unknown``. A prediction counts once the paragraph holds most of a template of its family.
+holds. It learns the families from their own clauses and from notices that name them. It learns an
+``unknown`` class from the corpus's own paragraphs, from look-alikes, and from sentences that only
+mention or deny a licence. Wordings that it has not seen calibrate its temperature and the odds of
+``unknown``. A prediction counts once a template of its family confirms it.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import cycle, islice
 
@@ -18,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskloom.llm.documents import bounded_sample
-from riskloom.llm.license_texts import LICENSES, LOOKALIKES, NOTICES, OTHER_TERMS, License
+from riskloom.llm.license_templates import CLAUSE, FORMULA, HEADING, MENTION, Match, Templates
+from riskloom.llm.license_texts import LICENSES, LOOKALIKES, MENTIONS, NOTICES, OTHER_TERMS
 from riskloom.llm.linear import SparseRows, minimise
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.tasks import computed
@@ -35,12 +38,15 @@ FINDING = {
     "license": ("string", pa.string()),
     "probability": ("double", pa.float64()),
     "similarity": ("double", pa.float64()),
+    "evidence": ("string", pa.string()),
     "confirmed": ("boolean", pa.bool_()),
 }
 ENDS_PARAGRAPH = byte_class(".!?\n")
 
-EXAMPLES_PER_FAMILY = 300
-HELD_OUT_SHARE = 0.2
+# How many examples of each family a sentence pattern yields, and which of the patterns calibrate.
+EXAMPLES_PER_NOTICE = 15
+EXAMPLES_PER_MENTION = 3
+HELD_OUT_EVERY = 4
 L2 = 0.3
 
 
@@ -63,30 +69,6 @@ def _word_ngrams(paragraphs: pa.Array) -> Ragged:
     return Ragged.side_by_side([words, ngrams(words, 2)])
 
 
-def _wordings(known: License) -> tuple[str, ...]:
-    return *known.clauses, f"SPDX-License-Identifier: {known.identifier}"
-
-
-class Templates:
-    """The names and clauses of the known licences, as sets of word pairs."""
-
-    def __init__(self) -> None:
-        self._by_family: dict[str, list[tuple[str, set[int]]]] = {}
-        for known in LICENSES:
-            words = _words(pa.array([*known.names, *_wordings(known)]))
-            for single, pairs in zip(words, ngrams(words, 2)):
-                template = set((pairs if len(pairs) else single).tolist())
-                self._by_family.setdefault(known.family, []).append((known.identifier, template))
-
-    def closest(self, family: str, held: set[int]) -> tuple[str, float]:
-        """The licence with the template of which ``held`` covers the largest share; on a tie, the longest one."""
-        identifier, template = max(self._by_family[family], key=lambda t: (len(t[1] & held) / len(t[1]), len(t[1])))
-        return identifier, len(template & held) / len(template)
-
-    def any_in(self, held: set[int]) -> bool:
-        return any(template <= held for templates in self._by_family.values() for _, template in templates)
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -102,20 +84,42 @@ def _cross_entropy(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.n
     return -np.sum(targets * np.log(np.maximum(probabilities, 1e-300))), probabilities - targets
 
 
-def _labelled_paragraphs(background: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """Shuffled examples of every class. Half of the notices stand inside a paragraph of the corpus."""
+def _part(items: Sequence[str], held_out: bool | None) -> list[str]:
+    """The items that calibrate the classifier, those that train it, or with ``None`` all."""
+    return [item for n, item in enumerate(items, start=1) if held_out in (None, n % HELD_OUT_EVERY == 0)]
+
+
+def labelled_paragraphs(background: list[str], held_out: bool | None = None) -> tuple[pa.Array, np.ndarray]:
+    """Shuffled examples of every class. Half of the notices stand inside a paragraph of the corpus.
+
+    Sentence patterns are held out as a whole, before they are filled in and repeated. Clauses are fixed
+    texts that have no unseen form, so they only train.
+    """
     chance = random.Random(0)
-    wordings = {UNKNOWN: [*LOOKALIKES * 3, *(notice.format(terms) for terms in OTHER_TERMS for notice in NOTICES)]}
+    notices, mentions, lookalikes, background = (
+        _part(items, held_out) for items in (NOTICES, MENTIONS, LOOKALIKES, background)
+    )
+    wordings, only_named = {family: [] for family in CLASSES}, {family: [] for family in CLASSES}
+    wordings[UNKNOWN] = [*lookalikes * 3, *(notice.format(terms) for terms in OTHER_TERMS for notice in notices)]
     for known in LICENSES:
-        named = (notice.format(name) for name in known.names for notice in NOTICES)
-        wordings.setdefault(known.family, []).extend([*named, *_wordings(known) * len(NOTICES)])
+        wordings[known.family] += [notice.format(name) for name in known.names for notice in notices]
+        only_named[known.family] += [mention.format(name) for name in known.names for mention in mentions]
+
+    def drawn(texts: list[str], count: int) -> Iterator[str]:
+        return islice(cycle(chance.sample(texts, len(texts))), count)
+
+    chosen = []
+    for number, family in enumerate(CLASSES):
+        chosen += [(text, number) for text in drawn(wordings[family], EXAMPLES_PER_NOTICE * len(notices))]
+        chosen += [(text, 0) for text in drawn(only_named[family], EXAMPLES_PER_MENTION * len(mentions))]
+    for known in [] if held_out else LICENSES:
+        chosen += [(text, CLASSES.index(known.family)) for text in (*known.clauses, known.tag)] * EXAMPLES_PER_NOTICE
 
     examples = [(paragraph, 0) for paragraph in background]
-    for family, texts in wordings.items():
-        for text in islice(cycle(chance.sample(texts, len(texts))), EXAMPLES_PER_FAMILY):
-            around = chance.choice(background).split() if background and chance.random() < 0.5 else []
-            around.insert(chance.randint(0, len(around)), text)
-            examples.append((" ".join(around), CLASSES.index(family)))
+    for text, number in chosen:
+        around = chance.choice(background).split() if background and chance.random() < 0.5 else []
+        around.insert(chance.randint(0, len(around)), text)
+        examples.append((" ".join(around), number))
     chance.shuffle(examples)
     texts, classes = zip(*examples)
     return pa.array(texts), np.eye(len(CLASSES))[list(classes)]
@@ -130,9 +134,8 @@ def _fit_weights(rows: SparseRows, targets: np.ndarray) -> np.ndarray:
     return minimise(loss, np.zeros(len(CLASSES) * (rows.width + 1)), tolerance=1e-3).reshape(len(CLASSES), -1)
 
 
-def _calibrated(weights: np.ndarray, rows: SparseRows, targets: np.ndarray) -> np.ndarray:
-    """Scale the weights and shift the bias of ``unknown`` to suit held-out rows, with Platt's softened targets."""
-    logits = _logits(rows, weights)
+def _calibration(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The scale of all logits and the shift of ``unknown`` that suit held-out rows, with Platt's softened targets."""
     doubt = 1 / (targets @ targets.sum(axis=0) + 2)[:, None]
     softened = targets * (1 - doubt) + doubt / len(CLASSES)
     only_unknown = np.eye(len(CLASSES))[0]
@@ -141,10 +144,7 @@ def _calibrated(weights: np.ndarray, rows: SparseRows, targets: np.ndarray) -> n
         value, errors = _cross_entropy(parameters[0] * logits + parameters[1] * only_unknown, softened)
         return value, np.array([np.sum(errors * logits), errors[:, 0].sum()])
 
-    sharpness, shift = minimise(loss, np.array([1.0, 0.0]))
-    scaled = sharpness * weights
-    scaled[0, -1] += shift
-    return scaled
+    return minimise(loss, np.array([1.0, 0.0]))
 
 
 @dataclass(frozen=True)
@@ -165,58 +165,102 @@ class LicenseScanner:
         sample = bounded_sample(docs, paragraphs_of, max_paragraphs, max_sample_bytes)
         sampled = sample.toArrow()["value"].combine_chunks().flatten()
         sampled = sampled.take(np.random.default_rng(0).permutation(len(sampled))[:max_paragraphs])
-        is_plain = [not templates.any_in(set(held.tolist())) for held in _word_ngrams(sampled)]
-        texts, targets = _labelled_paragraphs(sampled.filter(pa.array(is_plain, pa.bool_())).to_pylist())
-
+        plain = [
+            paragraph
+            for paragraph in sampled.to_pylist()
+            if all(match.similarity < cls.min_similarity for match in templates.matches(paragraph))
+        ]
         # Only the wording of notices gives features, so no amount of other text can outweigh a notice.
-        vocabulary = Vocabulary(_word_ngrams(_labelled_paragraphs([])[0]).values)
-        cut = int(len(texts) * HELD_OUT_SHARE)
-        held_out, train = (
-            SparseRows(vocabulary.present(_word_ngrams(part)), len(vocabulary)) for part in (texts[:cut], texts[cut:])
-        )
-        return cls(vocabulary, _calibrated(_fit_weights(train, targets[cut:]), held_out, targets[:cut]), templates)
+        vocabulary = Vocabulary(_word_ngrams(labelled_paragraphs([])[0]).values)
+
+        def examples(held_out: bool | None) -> tuple[SparseRows, np.ndarray]:
+            texts, targets = labelled_paragraphs(plain, held_out)
+            return SparseRows(vocabulary.present(_word_ngrams(texts)), len(vocabulary)), targets
+
+        unseen, targets = examples(held_out=True)
+        sharpness, shift = _calibration(_logits(unseen, _fit_weights(*examples(held_out=False))), targets)
+        weights = sharpness * _fit_weights(*examples(held_out=None))
+        weights[0, -1] += shift
+        return cls(vocabulary, weights, templates)
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Classify every paragraph of every whole text, and add three columns in place of any so named.
 
-        ``findings`` lists, in text order, the paragraphs that are likelier a notice than not: their
-        ``start`` and ``length`` in characters, the ``family`` and its ``probability``, the closest
-        ``license`` and its ``similarity``, and whether that ``confirmed`` it. ``licenses`` holds the
-        confirmed licences, sorted. ``license_family`` is the likeliest confirmed family, the later
-        by name on a tie, or ``unknown``.
+        ``findings`` lists, in text order, the paragraphs that are confirmed or likelier a notice than not:
+        their ``start`` and ``length`` in characters, the ``family`` and its ``probability``, the closest
+        ``license``, its ``similarity``, the kind of ``evidence`` and whether that ``confirmed`` it. "All rights
+        reserved" is not confirmed in a text that states an open licence. ``licenses`` holds the confirmed
+        licences, sorted.
+
+        ``license_family`` is the confirmed family with the most clauses and headings, since a licence's own
+        text also names others. Among equals it has the highest summed probability, and then the later name.
+        Without any it is ``unknown``.
 
         A null or empty text has no findings. Rows do not affect each other, so repeated rows, null
         ids and empty tables pass through as they are.
         """
         returns = f"array<struct<{', '.join(f'{name} {kind}' for name, (kind, _) in FINDING.items())}>>"
-        confirmed = "filter(findings, finding -> finding.confirmed)"
-        likeliest = f"array_max(arrays_zip({confirmed}.probability, {confirmed}.family))"
-        return with_columns(
-            docs.withColumn("findings", computed(docs.sparkSession, self.scan_texts, returns)),
-            licenses=f"array_sort(array_distinct({confirmed}.license))",
-            license_family=f"coalesce({likeliest}.family, '{UNKNOWN}')",
-        )
+        return with_verdicts(docs.withColumn("findings", computed(docs.sparkSession, self.scan_texts, returns)))
+
+    def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
+        """The calibrated probability of each of the ``CLASSES``, one matrix row per paragraph."""
+        held = SparseRows(self.vocabulary.present(_word_ngrams(paragraphs)), len(self.vocabulary))
+        return _softmax(_logits(held, self.weights))
 
     def scan_texts(self, texts: pa.Array) -> pa.Array:
         paragraphs = split_paragraphs(texts)
-        held = _word_ngrams(paragraphs.values)
-        probabilities = _softmax(_logits(SparseRows(self.vocabulary.present(held), len(self.vocabulary)), self.weights))
+        probabilities = self.probabilities(paragraphs.values)
         lengths = pc.utf8_length(paragraphs.values).to_numpy()
         starts, firsts = np.cumsum(lengths) - lengths, paragraphs.offsets.to_numpy()
         findings = [[] for _ in range(len(texts))]
-        for paragraph in np.flatnonzero(probabilities[:, 0] < 0.5):
+        for paragraph in np.flatnonzero(probabilities[:, 1:].max(axis=1) >= self.min_probability):
             text = np.searchsorted(firsts, paragraph, "right") - 1
-            span = starts[paragraph] - starts[firsts[text]], lengths[paragraph]
-            findings[text] += [(*span, *match) for match in self._matches(probabilities[paragraph], held[paragraph])]
+            span = {"start": starts[paragraph] - starts[firsts[text]], "length": lengths[paragraph]}
+            compared = self._compared(probabilities[paragraph], paragraphs.values[paragraph].as_py())
+            findings[text] += [span | finding for finding in compared]
+        for own in findings:
+            if len({finding["family"] for finding in own if finding["confirmed"]}) > 1:
+                for finding in own:
+                    finding["confirmed"] &= finding["evidence"] != FORMULA
         return pa.array(findings, pa.list_(pa.struct({name: kind for name, (_, kind) in FINDING.items()})))
 
-    def _matches(self, probabilities: np.ndarray, held: np.ndarray) -> list[tuple]:
-        """The likeliest family of a paragraph, confirmed or not, and any others that templates confirm."""
-        matches, held = [], set(held.tolist())
-        for number in np.argsort(-probabilities[1:], kind="stable") + 1:
+    def _compared(self, probabilities: np.ndarray, paragraph: str) -> Iterator[dict]:
+        """The predicted families that templates confirm, and the likeliest one anyway unless ``unknown`` prevails."""
+
+        def confirms(match: Match) -> bool:
+            return match.evidence != MENTION and match.similarity >= self.min_similarity
+
+        matches = self.templates.matches(paragraph)
+        for place, number in enumerate(np.argsort(-probabilities[1:], kind="stable") + 1):
             if probabilities[number] < self.min_probability:
-                break
-            identifier, similarity = self.templates.closest(CLASSES[number], held)
-            if (confirmed := similarity >= self.min_similarity) or not matches:
-                matches.append((CLASSES[number], identifier, probabilities[number], similarity, confirmed))
-        return matches
+                return
+            closest = max(
+                (match for match in matches if match.family == CLASSES[number]),
+                key=lambda match: (confirms(match), match.similarity, len(match.identifier)),
+                default=Match(CLASSES[number], CLASSES[number], MENTION, 0.0),
+            )
+            if confirms(closest) or (place == 0 and probabilities[0] < 0.5):
+                yield {
+                    "family": closest.family,
+                    "license": closest.identifier,
+                    "probability": probabilities[number],
+                    "similarity": closest.similarity,
+                    "evidence": closest.evidence,
+                    "confirmed": confirms(closest),
+                }
+
+
+def with_verdicts(docs: DataFrame) -> DataFrame:
+    """Add ``licenses`` and ``license_family`` from all of each document's ``findings``."""
+    confirmed = "filter(findings, finding -> finding.confirmed)"
+    own = "filter(findings, finding -> finding.confirmed AND finding.family = _family)"
+    standing = f"""named_struct(
+        'own_text', size(filter({own}.evidence, _kind -> _kind IN ('{CLAUSE}', '{HEADING}'))),
+        'probability', aggregate({own}.probability, 0D, (_sum, _p) -> _sum + _p),
+        'family', _family)"""
+    strongest = f"array_max(transform(array_distinct({confirmed}.family), _family -> {standing}))"
+    return with_columns(
+        docs,
+        licenses=f"array_sort(array_distinct({confirmed}.license))",
+        license_family=f"coalesce({strongest}.family, '{UNKNOWN}')",
+    )

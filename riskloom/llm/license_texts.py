@@ -13,6 +13,10 @@ class License(NamedTuple):
     names: tuple[str, ...]
     clauses: tuple[str, ...] = ()
 
+    @property
+    def tag(self) -> str:
+        return f"SPDX-License-Identifier: {self.identifier}"
+
 
 def _versioned(
     stem: str, family: str, names: tuple[str, ...], versions: tuple[str, ...], clauses: tuple[str, ...] = ()
@@ -21,7 +25,8 @@ def _versioned(
     licenses = [License(stem, family, names, clauses)]
     for version in versions:
         numbers = dict.fromkeys([version, version.removesuffix(".0")])
-        spellings = [f"{name}{joint}{n}" for name in names for joint in (", version ", " v", " ") for n in numbers]
+        joints = (", version ", ", v. ", " v", " ")
+        spellings = [f"{name}{joint}{n}" for name in names for joint in joints for n in numbers]
         licenses.append(License(f"{stem}-{version}", family, tuple(spellings)))
     return licenses
 
@@ -30,6 +35,9 @@ def _creative_commons(terms: str, title: str, family: str) -> list[License]:
     return _versioned(f"CC-{terms}", family, (f"CC {terms}", f"Creative Commons {title}"), ("3.0", "4.0"))
 
 
+# This formula also stands in the copyright line of many open licences.
+RESERVATION = "All rights reserved."
+
 LICENSES = (
     License(
         "MIT",
@@ -50,6 +58,8 @@ LICENSES = (
         (
             "Unless required by applicable law or agreed to in writing, software distributed under the License is "
             'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.',
+            "You may reproduce and distribute copies of the Work or Derivative Works thereof in any medium, with or "
+            "without modifications, and in Source or Object form.",
         ),
     ),
     License(
@@ -80,10 +90,54 @@ LICENSES = (
             "is hereby granted.",
         ),
     ),
-    *_versioned("GPL", "GPL", ("GNU General Public License", "GNU GPL"), ("2.0", "3.0")),
-    *_versioned("LGPL", "LGPL", ("GNU Lesser General Public License", "GNU LGPL"), ("2.1", "3.0")),
-    *_versioned("AGPL", "AGPL", ("GNU Affero General Public License", "GNU AGPL"), ("3.0",)),
-    *_versioned("MPL", "MPL", ("Mozilla Public License",), ("1.1", "2.0")),
+    *_versioned(
+        "GPL",
+        "GPL",
+        ("GNU General Public License", "GNU GPL"),
+        ("1.0", "2.0", "3.0"),
+        (
+            "You may copy and distribute verbatim copies of the Program's source code as you receive it.",
+            "Developers that use the GNU GPL protect your rights with two steps.",
+        ),
+    ),
+    *_versioned(
+        "LGPL",
+        "LGPL",
+        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"),
+        ("2.0", "2.1", "3.0"),
+        (
+            "A program that contains no derivative of any portion of the Library, but is designed to work with the "
+            'Library by being compiled or linked with it, is called a "work that uses the Library".',
+            'A "Combined Work" is a work produced by combining or linking an Application with the Library.',
+        ),
+    ),
+    *_versioned(
+        "AGPL",
+        "AGPL",
+        ("GNU Affero General Public License", "GNU AGPL"),
+        ("3.0",),
+        (
+            "Your modified version must prominently offer all users interacting with it remotely through a computer "
+            "network an opportunity to receive the Corresponding Source of your version.",
+        ),
+    ),
+    *_versioned(
+        "GFDL",
+        "GFDL",
+        ("GNU Free Documentation License", "GNU FDL", "GFDL"),
+        ("1.2", "1.3"),
+        ("You may copy and distribute the Document in any medium, either commercially or noncommercially.",),
+    ),
+    *_versioned(
+        "MPL",
+        "MPL",
+        ("Mozilla Public License",),
+        ("1.1", "2.0"),
+        (
+            "All distribution of Covered Software in Source Code Form, including any Modifications that You create "
+            "or to which You contribute, must be under the terms of this License.",
+        ),
+    ),
     *_versioned("EPL", "EPL", ("Eclipse Public License",), ("1.0", "2.0")),
     *_creative_commons("BY", "Attribution", "CC-BY"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike", "CC-BY-SA"),
@@ -91,7 +145,15 @@ LICENSES = (
     *_creative_commons("BY-NC", "Attribution-NonCommercial", "CC-BY-NC"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "CC-BY-NC"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "CC-BY-NC"),
-    License("CC0-1.0", "Public-Domain", ("CC0", "CC0 1.0 Universal", "Creative Commons Zero")),
+    License(
+        "CC0-1.0",
+        "Public-Domain",
+        ("CC0", "CC0 1.0 Universal", "Creative Commons Zero"),
+        (
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and "
+            "surrenders all of Affirmer's Copyright and Related Rights.",
+        ),
+    ),
     License(
         "Unlicense",
         "Public-Domain",
@@ -103,7 +165,7 @@ LICENSES = (
         "Proprietary",
         (),
         (
-            "All rights reserved.",
+            RESERVATION,
             "No part of this publication may be reproduced, distributed, or transmitted in any form or by any "
             "means without the prior written permission of the publisher.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
@@ -123,14 +185,50 @@ NOTICES = (
     "Use of this source code is governed by a {} that can be found in the LICENSE file.",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {}.",
     "Licensed under the {}; you may not use this file except in compliance with the License.",
+    "This Source Code Form is subject to the terms of the {}.",
+    "You should have received a copy of the {} along with this program.",
+    "The project is made available under the {}.",
+    "These files are covered by the {}.",
+    "Published under a {}, unless stated otherwise.",
+    "This repository uses the {}.",
+    "For details, read the {}.",
+    "Image credit: the author, {}",
+    "The data are provided in accordance with the {}.",
+    "Reuse is permitted by the {}.",
+)
+
+# Ways of naming a licence without granting it.
+MENTIONS = (
+    "This work is not licensed under the {}.",
+    "These files are not covered by the {}.",
+    "The code is no longer distributed under the {}.",
+    "It was never released under the {}.",
+    "The {} does not apply to the logo.",
+    "Unlike the {}, our terms forbid resale.",
+    "These terms are incompatible with the {}.",
+    "Choose a free licence, such as the {}.",
+    "Consider the {} instead.",
+    "Critics have long debated the {}.",
+)
+
+# Words near a licence's name that grant it, and words that deny it or only cite it. Denials prevail.
+GRANTS_BEFORE = (
+    *("under", "subject to", "governed by", "covered by", "allowed by", "permitted by", "terms of", "copy of"),
+    *("accordance with", "pursuant to", "comes with", "uses", "license", "licensed", "shared as", "for details"),
+)
+GRANTS_AFTER = ("applies", "for details", "for more details")
+DENIALS_BEFORE = (
+    *("not", "isn t", "aren t", "never", "no longer", "formerly", "unlike", "rather than", "instead of"),
+    *("such as", "for example", "compatible with", "incompatible with"),
 )
+DENIALS_AFTER = ("does not", "is not", "no longer", "instead")
 
 # Terms that belong to no known family, and sentences that only share words with licence notices.
 OTHER_TERMS = (
     "Open Government Licence v3.0",
     "Boost Software License, Version 1.0",
     "LaTeX Project Public License",
-    "GNU Free Documentation License",
+    "SIL Open Font License",
     "End User License Agreement",
     "Artistic License 2.0",
     "same terms as the original",
@@ -146,4 +244,9 @@ LOOKALIKES = (
     "The House of Commons debated attribution in the creative industries.",
     "Mozilla released a browser for BSD systems.",
     "Please reply by Monday and cc the ISC office.",
+    "Everyone is permitted to copy and distribute verbatim copies of this license document.",
+    "In no event shall the authors be liable for any claim, damages or other liability.",
+    "If any provision of this agreement is held to be unenforceable, the rest remains in force.",
+    "You may terminate your subscription at any time, with or without cause, by written notice.",
+    "The source code of the program and its documentation can be found in the library.",
 )
