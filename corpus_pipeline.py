@@ -2,6 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return rows of ``docs`` with their columns unchanged, and an empty table passes through them all.
+Every stage reads long texts whole, and ignores further columns, whatever they are called.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from riskloom.llm.exact_dedup import drop_exact_duplicates
 from riskloom.llm.near_dedup import drop_near_duplicates
 from riskloom.llm.quality_classifier import QualityClassifier
 from riskloom.llm.quality_rules import keep_by_rules
-from riskloom.llm.queries import sequence_manifest
+from riskloom.llm.queries import sequence_manifest, training_sequences
 from riskloom.queries.inputs import load
 from riskloom.session import fresh_folder, scratch
 from riskloom.sources.tables import table_path
@@ -57,6 +58,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is written as ``<stage>.parquet`` to ``output_dir``, which must not hold one yet and is by
     default a new folder in the shared one. A stage's intermediate tables are removed once it has finished.
+    The last result says where each piece lies; the token ids so laid out go to ``sequences.parquet``.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
     docs = load(spark, sf_dir, "documents")
@@ -64,4 +66,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with scratch(spark):
             apply(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
         docs = load(spark, output_dir, name)
+    cleaned = load(spark, output_dir, STAGES[-2][0])
+    training_sequences(cleaned, docs).write.parquet(table_path(output_dir, "sequences"))
     return docs

@@ -22,6 +22,7 @@ from riskloom.llm.segments import HashedNgrams
 from riskloom.llm.token_counts import TokenCounter, count_tokens
 from riskloom.llm.toxicity import ToxicityClassifier
 from riskloom.operators.frames import project, with_columns
+from riskloom.operators.joins import null_safe_join
 from riskloom.queries.inputs import load
 
 # The quarter of the documents that supervised models do not learn from, so that they can be tested on it.
@@ -61,11 +62,22 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityClassifier.fit(docs).score(docs).select("doc_id", "score", "kept")
 
 
-def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents lies in the training sequences, with a checksum of its ids."""
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = BytePairTokenizer(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     pieces = packing.tokenised_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(with_columns(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
+    return with_columns(pieces, ids_crc32="crc32(ids)")
+
+
+def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of these documents lies in the training sequences, with a checksum of its ids."""
+    return packing.pack(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, manifest: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each sequence that the :func:`sequence_manifest` of these documents lays out."""
+    identity = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    pieces = _pieces(docs, tokenizer_dir).dropDuplicates(identity)
+    return packing.assemble(null_safe_join(manifest, pieces, identity))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
