@@ -13,7 +13,8 @@ from riskloom.llm.tasks import prepare_workers
 from riskloom.operators.frames import aggregate, project
 from riskloom.session import stage
 
-# The most links that a task contracts at once.
+# How many links a task should get, so that contracting them is worth a round, and the most that it contracts at once.
+LINKS_PER_TASK = 100_000
 LINKS_IN_MEMORY = 1_000_000
 
 
@@ -21,12 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links between the integers ``a`` and ``b``, give each linked ``node`` its smallest ``root``.
 
     The number of links never grows, no node's neighbours have to meet in one task, and every round
-    is written to the shared folder.
+    is written to the shared folder. ``links`` is read twice, so pass a scan or a staged table.
     """
     prepare_workers(links.sparkSession)
-    edges = _contracted(project(links.where("a != b"), [], child="greatest(a, b)", parent="least(a, b)"))
+    tasks = 1 + links.count() // LINKS_PER_TASK
+    edges = _contracted(project(links.where("a != b"), [], child="greatest(a, b)", parent="least(a, b)"), tasks)
     while not _is_forest_of_stars(edges):
-        edges = _contracted(_small_star(_contracted(_large_star(edges))))
+        edges = _contracted(_small_star(_contracted(_large_star(edges), tasks)), tasks)
     return project(edges, [], node="explode(array(child, parent))", root="parent").distinct()
 
 
@@ -52,9 +54,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return project(around, [], child="if(parent = lowest, child, parent)", parent="lowest")
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, tasks: int) -> DataFrame:
     """Turn the edges that happen to share a task into stars, which saves rounds."""
-    return stage(edges.distinct().mapInArrow(_contract_batches, "child long, parent long"))
+    return stage(edges.distinct().coalesce(tasks).mapInArrow(_contract_batches, "child long, parent long"))
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import prefix_join, tiles
+from riskloom.llm import components, prefix_join, tiles
 from riskloom.llm.components import connected_components
 from riskloom.llm.minmax import Similarity
 from riskloom.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -141,7 +141,8 @@ def test_bands_are_as_long_as_the_allowed_miss_rate_permits():
         Similarity(min_percent=10)
 
 
-def test_components_of_paths_and_stars_spread_over_many_tasks(spark):
+def test_components_of_paths_and_stars_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
     nodes = random.Random(0).sample(range(-500, 500), 400)
     links = [*zip(nodes[:60], nodes[1:61]), *((nodes[100], node) for node in nodes[101:]), (nodes[1], nodes[0])]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
