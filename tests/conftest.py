@@ -1,29 +1,32 @@
 """One local Spark session and the folders of test tables, shared by all tests."""
 
+import multiprocessing
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
 from riskloom.operators import joins, ordered
+from tests.full_training import run_training_queries
+
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Far from UTC, so that any reliance on the session's time zone shows.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Test jobs are too short to repay the JVM's optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        # Far from UTC, so that any reliance on the session's time zone shows.
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
-    )
+    # Test jobs are too short to repay the JVM's optimising compiler.
+    quick_start = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    session = SparkSession.builder.config(map=SETTINGS | quick_start).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -38,6 +41,23 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def full_training(request):
+    """Start the selected training queries at once. They take minutes, so the other tests run meanwhile."""
+    names = [item.callspec.params["name"] for item in request.session.items if "trained" in item.fixturenames]
+    if not names:
+        yield None
+        return
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(run_training_queries, (names, request.getfixturevalue("data_dir"), SETTINGS))
+
+
+@pytest.fixture
+def trained(full_training, name):
+    """The result of the training query ``name``."""
+    return full_training.get(timeout=3600)[name]
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Make small tables take the paths that large ones take: many segments and salted joins."""

@@ -42,7 +42,8 @@ def test_scoring_reads_only_used_features_and_evaluates_the_trees_once_in_the_jv
     critical = score(load(spark, small_data_dir, "monitor_feed"), [bundle]).where("future_prob > 0.8")
     plan = physical_plan(critical.select("row_id", "future_prob", "future_margin"))
     assert _scanned_columns(plan) == {"row_id", *bundle.forest.used_features}
-    assert plan.count("UDF(") == len(["the vector", "the trees"])
+    # One JVM function builds the vector, and one walks the trees.
+    assert plan.count("UDF(") == 2
     assert not re.search("Exchange|Python", plan)
 
 
