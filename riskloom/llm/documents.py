@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.key_filter import KeyFilter
 from riskloom.operators.frames import aggregate, project, small_table
 from riskloom.operators.joins import null_safe_join, salted_left_join
 from riskloom.session import stage
@@ -20,13 +21,16 @@ def with_facts(docs: DataFrame, facts: DataFrame, extra_bytes: str = "0") -> Dat
     """Left-join staged ``facts`` on ``KEY``. The document's own columns come back packed in the struct ``row``.
 
     Facts that fit ``BROADCAST_BYTES``, with ``extra_bytes`` for each, are broadcast so that no text
-    moves. Beyond that the join is salted.
+    moves. Beyond that a Bloom filter of their keys picks the documents that enter a salted join, and
+    the others stay where they are.
     """
     rows = project(docs, [], row="struct(*)", **KEY)
-    [size] = facts.selectExpr(f"coalesce(sum({BYTES_PER_KEY} + {extra_bytes}), 0)").first()
+    count, size = facts.selectExpr("count(*)", f"coalesce(sum({BYTES_PER_KEY} + {extra_bytes}), 0)").first()
     if size <= BROADCAST_BYTES:
         return null_safe_join(rows, F.broadcast(facts), list(KEY), "left")
-    return salted_left_join(rows, facts, list(KEY))
+    marked = KeyFilter.of(facts, list(KEY), count).mark(rows, "may_match")
+    joined = salted_left_join(marked.where("may_match"), facts, list(KEY))
+    return joined.unionByName(marked.where("NOT may_match"), allowMissingColumns=True).drop("may_match")
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
