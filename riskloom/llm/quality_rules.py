@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.syntax import literal
+from riskloom.llm.documents import KEY
+from riskloom.llm.key_filter import KeyFilter
 from riskloom.llm.tasks import computed, record, with_fields
 from riskloom.llm.words import Words, byte_class, in_repeated_window
 from riskloom.operators.frames import aggregate, project, with_columns
@@ -115,20 +117,33 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules(), host_column: str = "sou
     A document without a host is judged by the base rules alone. Repeated rows each count, a null id
     is passed on, other columns are ignored, and an empty table gives no rows.
     """
-    return _judged(stage(_checked(docs, rules, host_column, doc_id="doc_id")), rules)
+    checked = _checked(docs, rules, host_column, doc_id="doc_id")
+    return _judged(checked, host_verdicts(checked, rules.max_host_failure_rate))
 
 
 def keep_by_rules(docs: DataFrame, rules: Rules = Rules(), host_column: str = "source") -> DataFrame:
-    """The rows that :func:`apply_rules` keeps, with their columns unchanged. Text is read twice and never stored."""
-    return _judged(_checked(docs, rules, host_column, row="struct(*)"), rules).where("kept").select("row.*")
+    """The rows that :func:`apply_rules` keeps, with their columns unchanged. Text is read twice and never stored.
+
+    The second reading measures only the texts that a Bloom filter of the failed ones suspects. That settles
+    them exactly, and no text has to be shuffled to meet its own verdict.
+    """
+    checked = _checked(docs, rules, host_column, text_hash=KEY["text_hash"])
+    failed = checked.where("base_failed")
+    rows = project(docs, [], row="struct(*)", host=_host(host_column), text_hash=KEY["text_hash"])
+    marked = KeyFilter.of(failed, ["text_hash"], failed.count()).mark(rows, "suspect")
+    measured = measure(with_columns(marked, text="if(suspect, row.text, NULL)"))
+    settled = project(measured, ["row", "host"], base_failed=f"suspect AND ({rules.base_failed})")
+    return _judged(settled, host_verdicts(checked, rules.max_host_failure_rate)).where("kept").select("row.*")
+
+
+def _host(column: str) -> str:
+    return f"nullif(trim(regexp_extract(lower(`{column}`), {literal(HOST_PATTERN)})), '')"
 
 
 def _checked(docs: DataFrame, rules: Rules, host_column: str, **carried: str) -> DataFrame:
-    host = f"nullif(trim(regexp_extract(lower(`{host_column}`), {literal(HOST_PATTERN)})), '')"
-    measured = measure(project(docs, ["text"], **carried, host=host)).drop("text")
-    return with_columns(measured, base_failed=rules.base_failed, rule_failed=rules.any_failed)
+    measured = measure(project(docs, ["text"], **carried, host=_host(host_column))).drop("text")
+    return stage(with_columns(measured, base_failed=rules.base_failed, rule_failed=rules.any_failed))
 
 
-def _judged(checked: DataFrame, rules: Rules) -> DataFrame:
-    joined = lookup_join(checked, host_verdicts(checked, rules.max_host_failure_rate), ["host"])
-    return with_columns(joined, kept="NOT base_failed AND host_rejected IS NOT TRUE")
+def _judged(checked: DataFrame, hosts: DataFrame) -> DataFrame:
+    return with_columns(lookup_join(checked, hosts, ["host"]), kept="NOT base_failed AND host_rejected IS NOT TRUE")
