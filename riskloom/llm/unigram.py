@@ -117,30 +117,38 @@ class UnigramTokenizer(ChunkTokenizer):
         return self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        return [array("i", self.best_split(chunk)).tobytes() for chunk in chunks]
+        return [self._best_path(chunk).tobytes() for chunk in chunks]
 
     def best_split(self, data: bytes) -> list[int]:
         """The ids on the best path through some UTF-8. Of equally good paths, the one with longer last pieces wins."""
+        return self._best_path(data).tolist()
+
+    def _best_path(self, data: bytes) -> array:
+        """Viterbi over a lattice in typed arrays, which take 16 bytes for each byte of text."""
         base, check, value, log_scores = self._trie.base, self._trie.check, self._trie.value, self.log_scores
         size = len(data)
-        best, arrival = [0.0] + [-math.inf] * size, [(0, NO_PIECE)] * (size + 1)
-        start = 0
+        best = array("d", [-math.inf]) * (size + 1)
+        origin, last_piece = array("i", [0]) * (size + 1), array("i", [NO_PIECE]) * (size + 1)
+        best[0], start = 0.0, 0
         while start < size:
             lead = data[start]
             next_start = start + (1 if lead < 0xC0 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
             if (score := best[start] + self.unknown_score) > best[next_start]:
-                best[next_start], arrival[next_start] = score, (start, NO_PIECE)
+                best[next_start], origin[next_start], last_piece[next_start] = score, start, NO_PIECE
             state, end = 0, start
             while end < size and check[target := base[state] + data[end]] == state:
                 state, end = target, end + 1
                 if (piece := value[state]) != NO_PIECE and (score := best[start] + log_scores[piece]) > best[end]:
-                    best[end], arrival[end] = score, (start, piece)
+                    best[end], origin[end], last_piece[end] = score, start, piece
             start = next_start
 
-        backwards, end = [], size
+        backwards, end = array("i"), size
         while end:
-            start, piece = arrival[end]
-            backwards += [piece] if piece != NO_PIECE else [self._byte_ids[byte] for byte in data[start:end][::-1]]
+            start, piece = origin[end], last_piece[end]
+            if piece == NO_PIECE:
+                backwards.extend(self._byte_ids[byte] for byte in reversed(data[start:end]))
+            else:
+                backwards.append(piece)
             end = start
         return backwards[::-1]
 
