@@ -6,7 +6,7 @@ from math import comb, isfinite
 import numpy as np
 import pytest
 
-from riskloom.models import calibration
+from riskloom.models import calibration, trees
 from riskloom.models.calibration import IsotonicMap, PlattScaling, fit_platt
 from riskloom.models.scoring import score
 from riskloom.models.stopping import best_round
@@ -56,6 +56,35 @@ def future_model(spark, small_data_dir):
     return load_model(spark, small_data_dir, "future")
 
 
+def _full_tree(depth, features, generator):
+    splits = 2**depth - 1
+    covers = [2.0 ** (depth + 1 - (i + 1).bit_length()) for i in range(splits)]
+    inner = [
+        Node(features[generator.integers(len(features))], generator.random(), 2 * i + 1, 2 * i + 2, None, cover)
+        for i, cover in enumerate(covers)
+    ]
+    return [*inner, *(Node(None, None, None, None, value, 1.0) for value in generator.random(splits + 1))]
+
+
+@pytest.mark.parametrize("depth", [2, 7])
+def test_rows_on_the_same_sides_of_all_splits_each_get_their_exact_values(depth):
+    generator = np.random.default_rng(5)
+    tree, batch = _full_tree(depth, "ab", generator), dict(zip("ab", generator.random((2, 300))))
+    batch[tree[0].feature][::3] = tree[0].threshold
+    for i, found in enumerate(Forest([tree]).shapley_values(batch, "ab").T):
+        expected = brute_force_shapley(tree, {name: values[i] for name, values in batch.items()})
+        assert found == pytest.approx([expected.get(name, 0) for name in "ab"], abs=1e-12)
+
+
+def test_each_leaf_is_solved_once_however_many_batches_are_explained(monkeypatch):
+    solved, solve, generator = [], trees._leaf_shapley, np.random.default_rng(6)
+    monkeypatch.setattr(trees, "_leaf_shapley", lambda *arguments: solved.append(1) or solve(*arguments))
+    forest = Forest([_full_tree(3, "ab", generator)])
+    for size in (50, 1, 0):
+        assert forest.shapley_values(dict(zip("ab", generator.random((2, size)))), "ab").shape == (2, size)
+    assert len(solved) == 8
+
+
 def test_shapley_values_equal_brute_force(future_model, small_data_dir):
     batch = _filled(read_pandas(small_data_dir, "training_cohort").head(3), future_model)
     stump = [Node(None, None, None, None, 0.3, 5.0)]
